@@ -24,9 +24,9 @@ from logtally.operators.ranking import top_per_group
 from logtally.sources.scratch import stage
 
 CROWD = 100
-_ANCHORS_PER_SET = 4
-_SETS_PER_TILE = 1_000
-_ITEMS_PER_CHUNK = 10_000
+ANCHORS_PER_SET = 4
+SETS_PER_TILE = 1_000
+ITEMS_PER_CHUNK = 10_000
 _SIGNATURE = tuple(f"bits_{word}" for word in range(4))
 _PROFILE = ("set_id", "size", *_SIGNATURE)
 
@@ -91,7 +91,7 @@ def _anchor_pairs(rare: DataFrame, threshold: Fraction) -> DataFrame:
         .where((F.col("set_id") != F.col("other.set_id")) & _may_be_similar(threshold))
         .select("set_id", "size", "other", "sets", "item")
     )
-    return top_per_group(pairs, ["set_id"], [F.desc("sets"), "item"], _ANCHORS_PER_SET, "_rank")
+    return top_per_group(pairs, ["set_id"], [F.desc("sets"), "item"], ANCHORS_PER_SET, "_rank")
 
 
 def _pairs_across_groups(rare: DataFrame, threshold: Fraction) -> DataFrame:
@@ -104,7 +104,7 @@ def _pairs_across_groups(rare: DataFrame, threshold: Fraction) -> DataFrame:
         rare.groupBy("item", "component")
         .count()
         .groupBy("item")
-        .agg(heaviest("component", "count").alias("largest"), F.ceil(F.sum("count") / _SETS_PER_TILE).alias("tiles"))
+        .agg(heaviest("component", "count").alias("largest"), F.ceil(F.sum("count") / SETS_PER_TILE).alias("tiles"))
     )
     rare = join_lookup(rare, crowds, ["item"])
     own_tile = F.pmod(F.xxhash64("set_id"), F.col("tiles"))
@@ -130,7 +130,7 @@ def _is_similar(sizes: Column, differences: Column, threshold: Fraction) -> Colu
 
 def _verified(pairs: DataFrame, items: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs that really are similar, as edges. A large set is compared chunk by chunk."""
-    chunks = F.ceil(F.col("size") / _ITEMS_PER_CHUNK)
+    chunks = F.ceil(F.col("size") / ITEMS_PER_CHUNK)
     pairs = pairs.select(
         F.col("set_id").alias("source"),
         F.col("other.set_id").alias("target"),

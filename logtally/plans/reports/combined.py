@@ -38,10 +38,12 @@ def totals_per_key(log: DataFrame, questions: Sequence[Question]) -> DataFrame:
 def keep_leaders(totals: DataFrame, questions: Sequence[Question]) -> DataFrame:
     """Cut the totals of each ranking down to its leaders. ``totals`` is read twice."""
     tops = {question.name: question.top for question in questions if question.top}
+    if not tops:
+        return totals
     is_ranking = F.col("report").isin(*tops)
     top = F.map_from_arrays(F.lit(list(tops)), F.lit(list(tops.values())))[F.col("report")]
     order = [F.desc("hits"), "report_key"]
-    leaders = top_per_group(totals.where(is_ranking), ["report"], order, max(tops.values(), default=1), "place")
+    leaders = top_per_group(totals.where(is_ranking), ["report"], order, max(tops.values()), "place")
     return totals.where(~is_ranking).unionByName(leaders.where(F.col("place") <= top).drop("place"))
 
 

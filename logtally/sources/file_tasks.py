@@ -92,12 +92,13 @@ def _file_blocks(file_id: int, name: str, content: bytes) -> Iterator[dict]:
             digest.update(block.encode())
             line_count += block.count("\n")
     except (EOFError, OSError, zlib.error):
-        return
-    yield {"file_id": file_id, "lines_before": line_count, "digest": digest.digest()}
+        yield {"file_id": file_id}
+    else:
+        yield {"file_id": file_id, "digest": digest.digest()}
 
 
 def unpack_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn files into blocks of text. A last row with a digest follows each that was read to its end."""
+    """Turn files into blocks of text. A closing row follows each, with a digest if it was read to its end."""
     for batch in batches:
         pending, size = [], 0
         for file in zip(batch["file_id"], batch["file_name"], batch["content"]):

@@ -47,9 +47,9 @@ def read_uploaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpack_uploads(uploads: DataFrame) -> DataFrame:
     """The lines of the uploads, for jobs that must get past damaged archives.
 
-    Each line is a row of ``file_id``, ``line_number`` and ``line``. A file that could be read to its end
-    has one more row, without a line, whose ``digest`` identifies its sequence of lines. The lines of a file
-    without such a row are incomplete.
+    Each line is a row of ``file_id``, ``line_number`` and ``line``. Every file has one more row, without
+    a line, whose ``digest`` identifies its sequence of lines. If that is null, the file could not be read to
+    its end and its lines are incomplete.
     """
     blocks = uploads.select("file_id", "file_name", "content").mapInArrow(
         unpack_files, "file_id bigint, lines_before bigint, text string, digest binary"

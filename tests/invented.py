@@ -85,7 +85,7 @@ def damaged(text, rng):
 _PAGES = ["/", "/shop/", "/shop/a-1.html", "/cart/", "/checkout/", "/checkout/done.html", "/é.html", "/😀/", "/！/"]
 _OTHER_PATHS = [
     *("/images/smilies/a.png", "/images/smilies", "/a//b/../c", "/a_b/x", "/a%b/", "?", "*", "http://other.test/"),
-    *("/search/?q=a&q=b&&=x&flag", "/search/?", "/search/?q=a=b?c", "/shop/?page=2"),
+    *("/search/?q=a&q=b&&=x&flag", "/search/?", "/search/?q=a=b?c", "/shop/?page=2", ""),
 ]
 _CLIENTS = [
     *("96.32.128.5", "198.51.100.5", "198.51.100.50", "9.0.0.1", "10.0.0.1", "10.64.3.9", "10.064.3.9"),
