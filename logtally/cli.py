@@ -19,6 +19,7 @@ from logtally.plans.reports.combined import write_all_reports
 from logtally.plans.text.counts import write_ngram_counts
 from logtally.session import build_session
 from logtally.sources.access_log import parse_log
+from logtally.sources.filesystem import few_listing_tasks
 from logtally.sources.reports import check_unused, new_output, write_report
 from logtally.sources.scratch import temporary_scratch
 from logtally.sources.store import Store
@@ -101,7 +102,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     run = options.pop("run")
     spark = build_session()
     try:
-        with temporary_scratch(spark):
+        with temporary_scratch(spark), few_listing_tasks(spark):
             run(spark, **options)
     except (OSError, RuntimeError, PySparkException, Py4JError) as error:
         print(f"logtally: {error}", file=sys.stderr)

@@ -8,7 +8,8 @@ Fields are found by position and each by its own rule, so a damaged line keeps w
 A piece between delimiters exists if it, or a later piece, is not empty. An absent field is null, whereas
 the empty string is a value. A backslash does not escape a quote, and nothing is decoded or case-folded.
 
-Every field is an independent expression that cannot fail, so Catalyst computes only those that a job uses.
+Parsing is most of the work of most jobs. Lines are therefore cut at single characters, and only damaged
+lines meet a regular expression that is longer than a few characters. No expression can fail.
 """
 
 from datetime import date
@@ -16,7 +17,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logtally.functions.strings import capture, literal_pattern, text_after
+from logtally.functions.periods import DAY_SECONDS
+from logtally.functions.strings import capture, text_after
 
 DEFAULT_SITE = "https://www.site.example"
 
@@ -29,49 +31,84 @@ COMBINED_FIELDS = ("user_name", "request_time", "protocol", "resource", "query_s
 
 # How web servers write dates and times.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
-DATE_FORMAT = "dd/MMM/yyyy"
-TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
-DATE_PATTERN = r"\d\d/[A-Z][a-z][a-z]/(?!0000)\d{4}"
-TIME_PATTERN = DATE_PATTERN + r":(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d [+-](?:(?:0\d|1[0-7])[0-5]\d|1800)"
+DATE_PATTERN = r"\d\d/.../(?!0000)\d\d\d\d"
+CLOCK_PATTERN = r"\d\d:[0-5]\d:[0-5]\d [+-]\d\d[0-5]\d"
 
-_TO_TIME = r"^[^\[\]]*\["
-_TO_REQUEST = r'^[^"]*"'
-_TO_TAIL = r'^[^"]*"[^"]*"(?="*[^"])[\x00-\x20]*+'
-_NEXT_WORD = r'(?= *[^ "])([^ "]*)'
 
+def parsing_steps(line: Column, site: str = DEFAULT_SITE) -> list[dict[str, Column]]:
+    """Columns to add step by step. The last step holds the fields, and the others the pieces that they share.
 
-def log_fields(line: Column, site: str = DEFAULT_SITE) -> dict[str, Column]:
-    """Every field of ``line`` by name. ``site`` is the origin whose pages count as referring pages."""
+    ``site`` is the origin whose pages count as referring pages.
+    """
+    pieces = {
+        "_quoted": F.split(line, '"', 4),
+        "_time": F.when(line.contains("]"), text_after(F.substring_index(line, "]", 1), "[")),
+    }
+    words = {
+        "_request": F.split(F.rtrim(F.get("_quoted", 1)), " ", 4),
+        "_response": F.split(_response_text(F.get("_quoted", 2), line), " ", 3),
+        "_headers": F.split(F.get("_quoted", 3), '"', 4),
+        "_day": F.when(F.col("_time").rlike(f"^{DATE_PATTERN}:"), written_date(F.col("_time"))),
+        **written_clock(F.col("_time")),
+    }
     unpadded = F.rtrim(line)
     has_tokens = (line == "") | (unpadded != "")
-    path = capture(line, _TO_REQUEST + r'[^ "]* ' + _NEXT_WORD)
-    tail = capture(line, _TO_TAIL + r'((?:[^"]*[^\x00-\x20"])?)')
-    size = capture(line, _TO_TAIL + r'[^ "]+ ([+-]?\d+)(?: |[\x00-\x20]*(?:"|\z))')
-    quoted = F.split(line, '"', 7)
-    referrer = F.get(quoted, 3)
-    return {
+    spaces = F.octet_length(unpadded) - F.octet_length(F.replace(line, F.lit(" ")))
+    method, path = F.get("_request", 0), F.get("_request", 1)
+    size, referrer = F.get("_response", 1), F.get("_headers", 0)
+    fields = {
         "client_ip": F.when(has_tokens, F.substring_index(line, " ", 1)),
-        "n_tokens": F.when(has_tokens, F.size(F.split(unpadded, " "))).otherwise(0),
-        "method": capture(line, _TO_REQUEST + r'(?= *[^ "]|"+[^"])([^ "]*)'),
+        "n_tokens": F.when(has_tokens, spaces + 1).otherwise(0),
+        "method": F.when((method != "") | line.rlike(r'^[^"]*"(?: *[^ "]|"+[^"])'), method),
         "path": path,
-        "status": F.substring_index(tail, " ", 1),
-        "bytes_raw": F.get(F.split(tail, " ", 3), 1),
-        "bytes": size.try_cast("bigint"),
-        "log_date": F.try_to_date(capture(line, rf"{_TO_TIME}({DATE_PATTERN}):[^\]]*\]"), DATE_FORMAT),
+        "status": F.get("_response", 0),
+        "bytes_raw": size,
+        "bytes": F.when(size.rlike(r"^[+-]?\d+\z"), size.try_cast("bigint")),
+        "log_date": F.col("_day"),
         "user_name": capture(line, r"^[^ ]* [^ ]* (?!- )([^ ]+) \["),
-        "request_time": parse_time(capture(line, rf"{_TO_TIME}({TIME_PATTERN})\]")),
-        "protocol": capture(line, _TO_REQUEST + r'[^ "]* [^ "]* ' + _NEXT_WORD),
+        "request_time": instant(),
+        "protocol": F.get("_request", 2),
         "resource": F.substring_index(path, "?", 1),
         "query_string": text_after(path, "?"),
         "referrer": unless_blank(referrer),
-        "agent": unless_blank(F.get(quoted, 5)),
-        "referring_page": capture(referrer, rf"^{literal_pattern(site)}(/[^?]*)"),
+        "agent": unless_blank(F.get("_headers", 2)),
+        "referring_page": F.when(
+            referrer.startswith(f"{site}/"), F.substring_index(F.substr(referrer, F.lit(len(site) + 1)), "?", 1)
+        ),
     }
+    return [pieces, words, fields]
+
 
+def _response_text(piece: Column, line: Column) -> Column:
+    """The piece after the request, less spaces and control characters at its ends."""
+    trimmed = capture(line, r'^[^"]*"[^"]*"(?="*[^"])[\x00-\x20]*+((?:[^"]*[^\x00-\x20"])?)')
+    return F.when(piece.rlike(r"^ \d\d\d (?:\d+|-) ?\z"), F.trim(piece)).otherwise(trimmed)
 
-def parse_time(text: Column) -> Column:
-    """The instant that a log's time text stands for, or null if there is no such time."""
-    return F.try_to_timestamp(text, F.lit(TIME_FORMAT))
+
+def written_date(text: Column) -> Column:
+    """The date of text that starts like ``09/Dec/2020``; null if there is no such day."""
+    numbers = F.str_to_map(F.lit(",".join(f"{name}:-{number}-" for number, name in enumerate(MONTHS, 1))))
+    return F.concat(text.substr(8, 4), numbers[text.substr(4, 3)], text.substr(1, 2)).try_cast("date")
+
+
+def written_clock(text: Column) -> dict[str, Column]:
+    """The numbers that :func:`instant` needs: 235959 and -700 for ``09/Dec/2020:23:59:59 -0700``."""
+    has_clock = text.substr(13, 15).rlike(rf"^{CLOCK_PATTERN}\z")
+    return {
+        "_clock": F.when(has_clock, F.replace(text.substr(13, 8), F.lit(":")).try_cast("int")),
+        "_offset": F.when(has_clock, text.substr(22, 5).try_cast("int")),
+    }
+
+
+def instant() -> Column:
+    """The instant that the columns ``_day``, ``_clock`` and ``_offset`` stand for; null if there is none."""
+
+    def seconds(digits: Column) -> Column:
+        return (digits / 10_000).cast("int") * 3_600 + (digits / 100).cast("int") % 100 * 60 + digits % 100
+
+    clock, offset = F.col("_clock"), F.col("_offset")
+    since_epoch = F.unix_date("_day").cast("bigint") * DAY_SECONDS + seconds(clock) - seconds(offset * 100)
+    return F.when((clock < 24_00_00) & (F.abs(offset) <= 18_00), F.timestamp_seconds(since_epoch))
 
 
 def unless_blank(text: Column) -> Column:
@@ -89,13 +126,14 @@ def is_on(day: date) -> Column:
     return F.col("log_date") == F.lit(day.isoformat()).cast("date")
 
 
+def is_page() -> Column:
+    """Whether a parsed line asks for a page, as opposed to an image or a script."""
+    return F.substring("resource", -5, 5).rlike(r"(?:/|\.html)\z")
+
+
 def serves_page() -> Column:
-    """Whether a parsed line is a successful GET of a page, as opposed to an image or a script."""
-    return (
-        F.col("resource").rlike(r"(?:/|\.html)\z")
-        & (F.col("method") == "GET")
-        & F.col("status").isin("200", "304")
-    )
+    """Whether a parsed line is a successful GET of a page."""
+    return is_page() & (F.col("method") == "GET") & F.col("status").isin("200", "304")
 
 
 def is_page_view() -> Column:

@@ -5,16 +5,15 @@ every iteration starts from a table in the shared folder.
 """
 
 from functools import reduce
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.operators.joins import as_lookup, join_lookup, lookup_joiner, with_group_totals
+from logtally.operators.graph_tasks import as_stars, spread_depths
+from logtally.operators.joins import join_lookup, lookup_joiner, with_group_totals
 from logtally.sources.scratch import stage
 
 _STEPS_PER_CHECK = 8
-_LEVELS_PER_TABLE = 16
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -22,11 +21,12 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the neighbour
     that hashes lowest, so the graph shrinks by a constant factor per iteration, even if it is one long chain.
+    Each task first joins what its own edges connect, which saves the many last iterations on a tiny graph.
     """
     merges = []
     edges = _simple_graph(edges)
     while not edges.isEmpty():
-        leaders = as_lookup(_lowest_neighbours(edges, seed=len(merges)))
+        leaders = stage(_lowest_neighbours(edges, seed=len(merges)))
         edges = _simple_graph(_follow(_follow(edges, "source", leaders), "target", leaders))
         merges.append(leaders)
     rows = rows.withColumn("component", F.col(node))
@@ -42,13 +42,13 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    lower_end = F.when(priority("source") < priority("target"), F.col("source")).otherwise(F.col("target"))
-    offers = edges.select(F.explode(F.array("source", "target")).alias("node"), lower_end.alias("leader"))
-    ranked = F.struct(priority("leader"), "leader")
-    return offers.groupBy("node").agg(F.min(ranked)["leader"].alias("leader"))
+    node_type = dict(edges.dtypes)["source"]
+    ranked = edges.withColumns({f"{end}_priority": priority(end) for end in ("source", "target")})
+    offers = ranked.mapInArrow(as_stars, f"node {node_type}, leader {node_type}")
+    return offers.groupBy("node").agg(F.min(F.struct(priority("leader"), "leader"))["leader"].alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -104,22 +104,25 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
 def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
     """Every ``node`` that can be reached from ``start``, with its ``depth`` in edges.
 
-    ``via`` is the smallest node one step nearer to the start that has an edge to it. The search goes level
-    by level and writes only the new level each time.
+    ``via`` is the smallest node one step nearer to the start that has an edge to it.
+
+    Depths are relaxed until none improves. An iteration gains at least one level everywhere, and follows the
+    edges within a task to their end. Edges are stored in order of their source, so a long chain of pages with
+    similar names costs a few iterations and not one per page.
     """
-    edges = stage(edges)
-    origin = F.lit(start).alias("node"), F.lit(None).cast("string").alias("via"), F.lit(0).alias("depth")
-    reached = level = edges.sparkSession.range(1, numPartitions=1).select(*origin)
-    for depth in count(1):
-        level = stage(
-            join_lookup(edges, level.select(F.col("node").alias("source")), ["source"], "left_semi")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.min("source").alias("via"))
-            .join(reached, "node", "left_anti")
-            .withColumn("depth", F.lit(depth))
+    edges = stage(edges.select("source", "target").dropna().repartitionByRange("source", "target"))
+    depths = edges.sparkSession.range(1, numPartitions=1).select(F.lit(start).alias("node"), F.lit(0).alias("depth"))
+    while True:
+        leaving = join_lookup(edges, depths.toDF("source", "depth"), ["source"], "left")
+        offers = leaving.mapInArrow(spread_depths, "node string, depth int")
+        best = stage(
+            offers.unionByName(depths.withColumn("before", F.col("depth")), allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.min("depth").alias("depth"), F.min("before").alias("before"))
         )
-        if level.isEmpty():
-            return reached
-        reached = reached.unionByName(level)
-        if depth % _LEVELS_PER_TABLE == 0:
-            reached = stage(reached)
+        if best.where(~F.col("depth").eqNullSafe(F.col("before"))).isEmpty():
+            break
+        depths = best.drop("before")
+    nearest = F.min(F.struct("depth", "source"))["source"].alias("via")
+    arrivals = leaving.where(F.col("depth").isNotNull() & (F.col("target") != start))
+    return depths.join(arrivals.groupBy(F.col("target").alias("node")).agg(nearest), "node", "left")

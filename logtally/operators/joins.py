@@ -17,18 +17,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def as_lookup(table: DataFrame) -> DataFrame:
-    """Leave a table that is known to be small as it is. Store any other, which also measures it."""
-    return table if fits_broadcast(table) else stage(table)
-
-
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with ``lookup``; null keys match each other. ``how`` must not keep unmatched lookup rows.
 
     A lookup that is small enough is broadcast. Otherwise the most frequent keys of ``rows`` are salted,
     which takes one more pass over ``rows``.
     """
-    lookup = as_lookup(lookup)
+    if not fits_broadcast(lookup):
+        lookup = stage(lookup)
     return lookup_joiner(rows, lookup, keys, how)(lookup)
 
 

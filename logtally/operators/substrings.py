@@ -6,6 +6,7 @@ same character wherever it occurs is not grown, because the string that starts o
 passage that is often repeated is therefore followed from one position, in a logarithmic number of passes.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from logtally.sources.scratch import stage
 
 _FIRST_LENGTH = 4
+_PIECE_BITS = 5
 _LINE_BREAK = "\n"
 
 # Bounds both what is collected between passes and the size of the filter that is built from it.
@@ -25,10 +27,11 @@ def maximal_frequent_substrings(texts: DataFrame, min_weight: int) -> DataFrame:
 
     A string is frequent if the texts that hold it, within one line, have a ``weight`` of ``min_weight`` or more.
     """
+    # With a line break in front, every position has a character before it; positions count from 0.
     texts = texts.where(F.col("text") != "").select(
-        F.translate("text", "\r", _LINE_BREAK).alias("text"),
+        F.concat(F.lit(_LINE_BREAK), F.replace("text", F.lit("\r"), F.lit(_LINE_BREAK))).alias("text"),
         "weight",
-        F.sequence(F.lit(1), F.length("text")).alias("starts"),
+        F.sequence(F.lit(0), F.length("text") - 1).alias("starts"),
     )
     found, known, reach = [], 0, _FIRST_LENGTH
     while True:
@@ -42,13 +45,21 @@ def maximal_frequent_substrings(texts: DataFrame, min_weight: int) -> DataFrame:
         known, reach = reach, 2 * reach
 
 
-def _with_characters(texts: DataFrame) -> DataFrame:
-    """Add the text as an array, which can be indexed. The generator keeps the split out of the lambdas."""
-    return texts.withColumn("characters", F.explode(F.array(F.split("text", ""))))
+def _indexed(texts: DataFrame, reach: int) -> tuple[DataFrame, Callable[[Column, int, int], Column]]:
+    """Add the text as overlapping pieces, since UTF-8 cannot be indexed, and return a way to cut from them.
 
+    That function gives some characters from a start, or with an offset of -1 from just before it.
+    """
+    bits = max(_PIECE_BITS, reach.bit_length())
+    stride = 1 << bits
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{1,{stride + reach}}})).{{1,{stride}}}"))
+
+    def cut(start: Column, offset: int, length: int) -> Column:
+        piece = F.col("pieces")[F.shiftright(start, bits)]
+        return F.substring(piece, start.bitwiseAND(stride - 1) + (offset + 2), length)
 
-def _text_from(start: Column, length: int) -> Column:
-    return F.array_join(F.slice("characters", start, length), "")
+    # Behind a generator, the pieces are made once per text and not inlined into the function of each start.
+    return texts.withColumn("pieces", F.explode(F.array(pieces))), cut
 
 
 def _slot(substring: Column, slots: int) -> Column:
@@ -57,32 +68,31 @@ def _slot(substring: Column, slots: int) -> Column:
 
 def _count_extensions(texts: DataFrame, known: int, reach: int) -> DataFrame:
     """Weigh the strings of more than ``known`` and at most ``reach`` characters at the texts' starts."""
+    texts, cut = _indexed(texts, reach)
 
     def window(start: Column) -> Column:
-        before = F.ascii(F.coalesce(F.get("characters", start - 2), F.lit(_LINE_BREAK)))
-        run = F.substring_index(_text_from(start, reach), _LINE_BREAK, 1)
-        return F.struct(run.alias("run"), before.alias("before"))
-
-    def adds_something(this: Column, index: Column) -> Column:
-        following = F.get("windows", index + 1)
-        is_clipped = F.length(this["run"]) < reach
-        repeated = following["run"].startswith(this["run"]) & (is_clipped | (following["before"] == this["before"]))
-        return ~F.coalesce(repeated, F.lit(False))
-
-    def with_previous(this: Column, index: Column) -> Column:
-        return this.withField("previous", F.get("windows", index - 1)["run"])
+        return F.concat(cut(start, 0, reach), F.lit(_LINE_BREAK), cut(start, -1, 1))
 
     # Sorted windows with a common beginning are neighbours, so each string is new in just one of them.
-    is_new = ~F.coalesce(F.col("previous").startswith(F.col("substring")), F.lit(False))
+    neighbours = F.arrays_zip("window", F.array_prepend("window", "").alias("previous"))
+    runs = (
+        texts.select("weight", F.sort_array(F.transform("starts", window)).alias("window"))
+        .select("weight", F.inline(neighbours))
+        .select(
+            "weight",
+            F.substring_index("window", _LINE_BREAK, 1).alias("run"),
+            F.substring_index("previous", _LINE_BREAK, 1).alias("previous"),
+            F.ascii(F.substring("window", -1, 1)).alias("before"),
+        )
+    )
+    run, longest = F.col("run"), F.length("run")
+    seen = F.greatest(F.when(run.startswith(F.col("previous")), F.length("previous")), F.lit(known))
+    lengths = F.when(longest > known, F.sequence(F.least(seen + 1, longest), longest))
+    is_new = ~F.col("previous").startswith(F.col("substring"))
     always_follows = (F.min("before") == F.max("before")) & (F.min("before") != ord(_LINE_BREAK))
     return (
-        _with_characters(texts)
-        .select("weight", F.sort_array(F.transform("starts", window)).alias("windows"))
-        .withColumn("windows", F.filter("windows", adds_something))
-        .select("weight", F.inline(F.transform("windows", with_previous)))
-        .where(F.length("run") > known)
-        .withColumn("length", F.explode(F.sequence(F.lit(known + 1), F.length("run"))))
-        .withColumn("substring", F.left("run", "length"))
+        runs.withColumn("length", F.explode(lengths))
+        .withColumn("substring", F.substring(run, 1, F.col("length")))
         .where(is_new | (F.col("length") == reach))
         .groupBy("substring")
         .agg(
@@ -100,12 +110,13 @@ def _keep_starts(texts: DataFrame, length: int, slots: list[int]) -> DataFrame:
     mask = bytearray(min(64 << len(slots).bit_length(), _MAX_FILTER_SLOTS))
     for slot in slots:
         mask[slot % len(mask)] = 1
+    texts, cut = _indexed(texts, length)
 
     def is_growing(start: Column) -> Column:
-        return F.substring(F.lit(mask), _slot(_text_from(start, length), len(mask)) + 1, 1) == F.lit(b"\x01")
+        return F.substring(F.lit(mask), _slot(cut(start, 0, length), len(mask)) + 1, 1) == F.lit(b"\x01")
 
     if_any = F.filter(F.array(F.filter("starts", is_growing)), lambda starts: F.size(starts) > 0)
-    return _with_characters(texts).select("text", "weight", F.explode(if_any).alias("starts"))
+    return texts.select("text", "weight", F.explode(if_any).alias("starts"))
 
 
 def _maximal(frequent: DataFrame) -> DataFrame:

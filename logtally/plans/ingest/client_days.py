@@ -8,10 +8,8 @@ from logtally.sources.access_log import having
 from logtally.sources.scratch import cached
 from logtally.sources.store import Load, Store, Table
 
-COUNTED = Table("counted_lines", "line_id bigint, period date", partition_by="period")
-TOTALS = Table(
-    "client_days", "log_date date, client_ip string, hits bigint, total_bytes bigint, period date", partition_by="period"
-)
+COUNTED = Table.by_period("counted_lines", "line_id bigint")
+TOTALS = Table.by_period("client_days", "log_date date, client_ip string, hits bigint, total_bytes bigint")
 
 
 def add_lines(store: Store, load: Load, log: DataFrame) -> None:

@@ -14,9 +14,7 @@ from logtally.sources.uploads import is_hidden, unpack_uploads
 
 # The state of an upload is "current", "superseded", or "set_aside" if it could not be read to its end.
 UPLOADS = Table("uploads", "file_id bigint, file_name string, delivered_at timestamp, state string")
-LINES = Table(
-    "file_lines", "file_id bigint, file_name string, line_number bigint, line string, period date", partition_by="period"
-)
+LINES = Table.by_period("file_lines", "file_id bigint, file_name string, line_number bigint, line string")
 
 
 def add_uploads(store: Store, uploads: DataFrame) -> None:

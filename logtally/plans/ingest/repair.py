@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.addresses import IPV4_PATTERN
-from logtally.functions.log_fields import DATE_FORMAT, TIME_PATTERN, parse_time, unless_blank
+from logtally.functions.log_fields import CLOCK_PATTERN, instant, unless_blank, written_clock, written_date
 from logtally.functions.strings import capture
 from logtally.operators.prefixes import longest_prefix_match
 from logtally.sources.scratch import stage
@@ -17,11 +17,12 @@ _ADDRESS = rf"{IPV4_PATTERN}|\p{{XDigit}}{{0,4}}(?::\p{{XDigit}}{{0,4}}){{2,7}}"
 _HOST = rf"(?:{_ADDRESS}|[\d.-]*[A-Za-z][\w.-]*)"
 _WORD = r'[^\s"\[\]]+'
 _LOOSE_DATE = r"\d\d?/[A-Za-z]{3}/(?!0000)\d{4}"
+_TIME = rf"\d\d/[A-Z][a-z][a-z]/\d{{4}}:{CLOCK_PATTERN}"
 _PROTOCOL = r"HTTP/\d(?:\.\d)?"
 
 # A request of one word or none is what the client sent, and no damage to the line.
 _INTACT = (
-    rf'^{_HOST} {_WORD} {_WORD} \[{TIME_PATTERN}\] "(?:[^ "]+ [^ "]+(?: {_PROTOCOL})?|[^ "]* ?)"'
+    rf'^{_HOST} {_WORD} {_WORD} \[{_TIME}\] "(?:[^ "]+ [^ "]+(?: {_PROTOCOL})?|[^ "]* ?)"'
     rf' {_WORD} {_WORD}(?: "[^"]*"| {_WORD})*+\z'
 )
 _AFTER_HOST = rf"(?= \S+ \S+ \[{_LOOSE_DATE})"
@@ -97,16 +98,19 @@ def _pieces(damaged: DataFrame, known_hosts: DataFrame) -> DataFrame:
 def _read_loosely(pieces: DataFrame) -> DataFrame:
     text = F.col("tidy")
     size_before = r'" \d{3} \+?(\d+|-)'
-    time_text = F.lpad(capture(text, rf"\[({_LOOSE_DATE}:\d\d:\d\d:\d\d [+-]\d{{4}})"), 26, "0")
+    date_text = F.lpad(capture(text, rf"\[({_LOOSE_DATE})"), 11, "0")
+    clock_text = capture(text, rf"\[{_LOOSE_DATE}(:{CLOCK_PATTERN})")
     return (
         pieces.withColumn("tidy", F.trim(F.regexp_replace("text", r"[ \t]+", " ")))
-        .withColumn("time_text", time_text)
+        .withColumn("date_text", F.overlay(date_text, F.initcap(date_text.substr(4, 3)), 4))
+        .withColumns({"_day": written_date(F.col("date_text")), "time_text": F.concat("date_text", clock_text)})
+        .withColumns(written_clock(F.col("time_text")))
         .withColumns(
             {
                 "client_ip": capture(text, rf'^({_HOST}) (?:\S+ \S+ \[|"[A-Z]+ )'),
                 "user_name": unless_blank(capture(text, r"^\S* ?\S+ (\S+) \[\d")),
-                "log_date": F.try_to_date(F.lpad(capture(text, rf"\[({_LOOSE_DATE})"), 11, "0"), DATE_FORMAT),
-                "request_time": parse_time(F.col("time_text")),
+                "log_date": F.col("_day"),
+                "request_time": instant(),
                 "method": capture(text, f"{_TO_METHOD}([A-Z]+) "),
                 "path": capture(text, rf'{_TO_METHOD}[A-Z]+ ([^"].*?){_END_OF_PATH}'),
                 "protocol": capture(text, rf'({_PROTOCOL}(?=")|HTTP/\d\.\d\z)'),
@@ -132,24 +136,25 @@ def _damage() -> Column:
     has_inner_quote = F.col("tidy").rlike(r'\\"|[^ ]"[^ ]')
     ends_in_quotes = F.col("tidy").rlike(r' "[^"]*\z')
     is_cut = F.col("client_ip").isNull() | F.col("size").isNull() | ends_in_quotes
+    has_space_in_path = text.rlike(rf'"[A-Z]+ [^" ]+ [^"]+ {_PROTOCOL}"')
+    was_only_padded = text.rlike(_INTACT)
     return (
         F.when(F.col("is_glued"), "glued")
         .when(is_cut, "cut")
         .when(has_inner_quote, "quoting")
-        .when((text != F.col("tidy")) | text.rlike(rf'"[A-Z]+ [^" ]+ [^"]+ {_PROTOCOL}"') | text.rlike(_INTACT), "spacing")
+        .when((text != F.col("tidy")) | has_space_in_path | was_only_padded, "spacing")
         .otherwise("format")
     )
 
 
 def _well_formed_line() -> Column:
     """The request in the usual format; null unless all fields up to the size are known."""
-    month = F.initcap(F.substring("time_text", 4, 3))
     required = ("client_ip", "request_time", "method", "path", "status", "size")
     line = F.format_string(
         '%s - %s [%s] "%s" %s %s "%s" "%s"',
         "client_ip",
         F.coalesce("user_name", F.lit("-")),
-        F.overlay("time_text", month, 4),
+        "time_text",
         F.concat_ws(" ", "method", "path", "protocol"),
         "status",
         "size",

@@ -52,7 +52,8 @@ def unusual_paths(log: DataFrame, n: int = 3) -> DataFrame:
     )
     training = explode_ngrams(paths.where(F.col("served") > 0).select("path", "served"), "path", n)
     model, alphabet_size = continuations(training.groupBy("ngram").agg(F.sum("served").alias("occurrences")))
-    grams = explode_ngrams(paths.select("path_id", "path"), "path", n).withColumn("context", F.substring("ngram", 1, n - 1))
+    grams = explode_ngrams(paths.select("path_id", "path"), "path", n)
+    grams = grams.withColumn("context", F.substring("ngram", 1, n - 1))
     grams = join_lookup(grams, model.select("ngram", "occurrences"), ["ngram"], "left")
     grams = join_lookup(grams, model.select("context", "context_total").distinct(), ["context"], "left").fillna(0)
     bits = F.log2((F.col("context_total") + alphabet_size + 1) / (F.col("occurrences") + 1))

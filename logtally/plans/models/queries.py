@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.plans.models import clusters, forecast, next_page, paths, robots
-from logtally.sources.access_log import read_log
+from logtally.sources.access_log import matching, read_log
 from logtally.sources.scratch import scratch_path, stage
 from logtally.sources.tables import read_table
 
@@ -47,4 +47,4 @@ def daily_hits_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_page_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three pages worth prefetching from each page."""
     log = read_log(spark, data_dir)
-    return next_page.likely_next_pages(log.where(F.col("log_date") < NEXT_PAGE_TRAINING_BEFORE))
+    return next_page.likely_next_pages(matching(log, F.col("log_date") < NEXT_PAGE_TRAINING_BEFORE))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logtally.functions.measures import heaviest
 from logtally.operators.joins import join_lookup
 from logtally.operators.ordering import window_in_blocks
-from logtally.sources.access_log import having
+from logtally.sources.access_log import having, matching
 from logtally.sources.scratch import stage
 
 # How the site answers a login.
@@ -40,12 +40,9 @@ def peak_rates(log: DataFrame, span_seconds: int = 60) -> DataFrame:
 
 def logins_after_failures(log: DataFrame, span_seconds: int = 600, min_failures: int = 5) -> DataFrame:
     """Accepted logins that follow at least ``min_failures`` refused ones of the same client within the span."""
-    is_login = (
-        (F.col("method") == "POST")
-        & (F.col("resource") == LOGIN_RESOURCE)
-        & F.col("status").isin(LOGIN_ACCEPTED, LOGIN_REFUSED)
-    )
-    logins = having(log.where(is_login), "request_time").select("line_id", "client_ip", "request_time", "status")
+    is_login = (F.col("method") == "POST") & F.col("status").isin(LOGIN_ACCEPTED, LOGIN_REFUSED)
+    logins = having(matching(log.where(F.col("resource") == LOGIN_RESOURCE), is_login), "request_time")
+    logins = logins.select("line_id", "client_ip", "request_time", "status")
     logins = stage(logins.distinct().withColumn("second", F.unix_seconds("request_time")))
     is_refused = F.col("status") == LOGIN_REFUSED
     per_second = logins.groupBy("client_ip", "second").agg(F.count_if(is_refused).alias("refused"))

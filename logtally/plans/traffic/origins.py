@@ -12,7 +12,7 @@ from logtally.functions.periods import month_start
 from logtally.functions.strings import ascii_lower, capture
 from logtally.operators.joins import with_group_totals
 from logtally.operators.prefixes import longest_prefix_match
-from logtally.sources.access_log import having, page_views
+from logtally.sources.access_log import having, matching, page_views
 from logtally.sources.scratch import stage
 
 
@@ -31,11 +31,8 @@ def network_traffic(log: DataFrame, blocks: DataFrame) -> DataFrame:
 def referrer_hosts(log: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
     """Per outside host that sends visitors: page views, clients, and the page that most of them land on."""
     host = F.col("referrer_host")
-    arrivals = (
-        page_views(log)
-        .withColumn("referrer_host", ascii_lower(capture("referrer", "^https?://([^/?#:]+)")))
-        .where(host != urlsplit(site).hostname)
-    )
+    views = page_views(log).withColumn("referrer_host", ascii_lower(capture("referrer", "^https?://([^/?#:]+)")))
+    arrivals = matching(views, host != urlsplit(site).hostname)
     by_client_and_by_page = arrivals.groupingSets(
         [["referrer_host", "client_ip"], ["referrer_host", "resource"]], "referrer_host", "client_ip", "resource"
     ).count()

@@ -123,7 +123,8 @@ def funnel(log: DataFrame, stages: Sequence[str] = CHECKOUT_STAGES, gap_seconds:
     table = F.transform(F.sequence(F.lit(0), F.lit(len(stages))), passed_after)
     effect = F.struct(F.get("steps", 0)["position"].alias("position"), table.alias("passed"))
     stretches = stretches.withColumn("effect", F.when(F.size("steps") > 0, effect)).drop("steps")
-    visits = merge_spans(stretches, ["client_ip"], gap_seconds, [F.sort_array(F.collect_list("effect")).alias("effects")])
+    effects = F.sort_array(F.collect_list("effect")).alias("effects")
+    visits = merge_spans(stretches, ["client_ip"], gap_seconds, [effects])
     progress = F.aggregate("effects", F.lit(0), lambda passed, stretch: stretch["passed"][passed])
     return (
         visits.groupBy(month_start(utc_date("session_start")).alias("utc_month"), progress.alias("passed"))

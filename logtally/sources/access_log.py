@@ -1,18 +1,29 @@
 """Raw log lines as the typed log that all jobs share."""
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.log_fields import DEFAULT_SITE, log_fields, serves_page
+from logtally.functions.log_fields import DEFAULT_SITE, is_page, is_page_view, parsing_steps
 from logtally.sources.tables import read_table
 
 
 def parse_log(lines: DataFrame, line_column: str = "line", site: str = DEFAULT_SITE) -> DataFrame:
-    """Add every log field to a batch or a stream of lines. No line is dropped, and none fails the job."""
-    return lines.withColumns(log_fields(F.col(line_column), site))
+    """Add every log field to a batch or a stream of lines. No line is dropped, and none fails the job.
+
+    Catalyst computes only the fields that a job goes on to use.
+    """
+    *shared, fields = _steps(line_column, site)
+    for step in (*shared, fields):
+        lines = lines.withColumns(step)
+    return lines.drop(*(name for step in shared for name in step))
+
+
+@cache
+def _steps(line_column: str, site: str) -> list[dict[str, Column]]:
+    return parsing_steps(F.col(line_column), site)
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,24 +31,27 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_log(read_table(spark, data_dir, "access_log"))
 
 
-def having(log: DataFrame, *fields: str) -> DataFrame:
-    """Keep the rows that have all of ``fields``.
+def matching(log: DataFrame, condition: Column) -> DataFrame:
+    """Keep the rows that meet a condition on parsed fields.
 
-    Catalyst would push an ordinary filter below the parsing, and so parse each of these fields twice for a
-    test that almost every line passes. Exploding an array of one element or none has the same effect as
-    the filter but stays where it is written.
+    Catalyst would push an ordinary filter below the parsing, and so parse a line anew for each mention of a
+    field. Exploding an array of one element or none has the same effect but stays where it is written.
     """
-    present = reduce(and_, (F.col(field).isNotNull() for field in fields))
-    return log.withColumn("_present", F.explode(F.when(present, F.array(F.lit(True))))).drop("_present")
+    return log.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
+def having(log: DataFrame, *fields: str) -> DataFrame:
+    """Keep the rows that have all of ``fields``."""
+    return matching(log, reduce(and_, (F.col(field).isNotNull() for field in fields)))
 
 
 def page_views(log: DataFrame) -> DataFrame:
-    """The rows that serve a page at a known time."""
-    return having(log.where(serves_page()), "request_time")
+    """The rows that serve a page at a known time. Most others are dismissed by their resource alone."""
+    return matching(log.where(is_page()), is_page_view())
 
 
 def page_moves(log: DataFrame) -> DataFrame:
     """How often visitors followed a link from one page of the site, ``source``, to another, ``target``."""
-    moves = page_views(log.where(F.col("referring_page") != F.col("resource")))
+    moves = matching(page_views(log), F.col("referring_page") != F.col("resource"))
     ends = F.col("referring_page").alias("source"), F.col("resource").alias("target")
     return moves.groupBy(*ends).agg(F.count("*").alias("weight"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logtally.sources.filesystem import FileSystem
+from logtally.sources.filesystem import FileSystem, few_listing_tasks
 from logtally.sources.scratch import cached
 
 # Spark's folder name for the partition of null values.
@@ -32,6 +32,11 @@ class Table(NamedTuple):
     schema: str
     partition_by: str | None = None
 
+    @classmethod
+    def by_period(cls, name: str, schema: str) -> "Table":
+        """A table with one more column, ``period``: the first day of the calendar partition of each row."""
+        return cls(name, f"{schema}, period date", "period")
+
 
 class Load(NamedTuple):
     """Identifies a delivery of rows. Numbered loads of one source must come in rising order."""
@@ -86,7 +91,8 @@ class Store:
         schema = StructType.fromDDL(table.schema)
         if not paths:
             return self.spark.range(0).limit(0).to(schema)
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
+        with few_listing_tasks(self.spark):
+            return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
 
     @contextmanager
     def unseen(self, table: Table, rows: DataFrame, key: str) -> Iterator[DataFrame]:

@@ -11,14 +11,8 @@ from logtally.sources.scratch import cached
 from logtally.sources.store import Store, Table, Writer, partitions_of
 from logtally.streaming.sink import write_batches
 
-MISSES = Table(
-    "misses", "client_ip string, window_start timestamp, resource string, hits bigint, period date", partition_by="period"
-)
-ALERTS = Table(
-    "alerts",
-    "client_ip string, window_start timestamp, resource_count bigint, hits bigint, period date",
-    partition_by="period",
-)
+MISSES = Table.by_period("misses", "client_ip string, window_start timestamp, resource string, hits bigint")
+ALERTS = Table.by_period("alerts", "client_ip string, window_start timestamp, resource_count bigint, hits bigint")
 
 
 def alert_on_scans(
@@ -49,5 +43,5 @@ def alert_on_scans(
             writer.replace(ALERTS, windows.where(F.col("resource_count") >= min_resources), touched)
 
     missing = having(log.where(F.col("status") == "404"), "resource", "request_time")
-    in_windows = missing.select("client_ip", F.window("request_time", window, slide).start.alias("window_start"), "resource")
-    return write_batches(in_windows, store, ALERTS.name, write, every)
+    window_start = F.window("request_time", window, slide).start.alias("window_start")
+    return write_batches(missing.select("client_ip", window_start, "resource"), store, ALERTS.name, write, every)

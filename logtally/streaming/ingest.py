@@ -8,9 +8,7 @@ from logtally.functions.periods import period_start, utc_date
 from logtally.sources.store import Store, Table, Writer
 from logtally.streaming.sink import write_batches
 
-LINES = Table(
-    "lines", f"line_id bigint, collected_at timestamp, {COMMON_FIELDS_SCHEMA}, period date", partition_by="period"
-)
+LINES = Table.by_period("lines", f"line_id bigint, collected_at timestamp, {COMMON_FIELDS_SCHEMA}")
 
 
 def ingest_lines(log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logtally.plans.reports.questions import standard_questions
 from logtally.sources.access_log import parse_log
 from logtally.sources.backfill import BATCHES, store_for, stream_table
+from logtally.sources.filesystem import few_listing_tasks
 from logtally.sources.scratch import scratch_path
 from logtally.sources.store import Store
 from logtally.sources.tables import read_spread
@@ -56,7 +57,8 @@ def stream_daily_bytes_from_files(spark: SparkSession, data_dir: str) -> DataFra
     folder, store = scratch_path(spark, "log-files"), store_for(spark, data_dir, "log_files")
     file_count = export_uploads(read_spread(spark, data_dir, "log_files").where(~is_hidden()), folder)
     lines = stream_lines(spark, folder, files_per_batch=ceil(file_count / BATCHES))
-    totals.total_daily_status(parse_log(lines), store).awaitTermination()
+    with few_listing_tasks(spark):
+        totals.total_daily_status(parse_log(lines), store).awaitTermination()
     return store.read(totals.DAILY).drop("period")
 
 

@@ -13,13 +13,9 @@ from logtally.sources.store import Store, Table, Writer
 from logtally.sources.tables import SCHEMAS
 from logtally.streaming.sink import write_batches
 
-DAILY = Table(
-    "daily_status", "log_date date, status string, hits bigint, total_bytes bigint, period date", partition_by="period"
-)
-HOURLY = Table(
-    "hourly_status",
-    "hour_start timestamp, status string, hits bigint, total_bytes bigint, late_hits bigint, period date",
-    partition_by="period",
+DAILY = Table.by_period("daily_status", "log_date date, status string, hits bigint, total_bytes bigint")
+HOURLY = Table.by_period(
+    "hourly_status", "hour_start timestamp, status string, hits bigint, total_bytes bigint, late_hits bigint"
 )
 LATE_LINES = Table("late_lines", SCHEMAS["access_log"])
 
@@ -33,7 +29,8 @@ def total_daily_status(log: DataFrame, store: Store, every: str | None = None) -
     keys = ["log_date", "status"]
 
     def write(writer: Writer, batch: DataFrame) -> None:
-        totals = batch.groupBy(*keys).agg(*hits_and_bytes()).withColumn("period", period_start("log_date", store.period))
+        totals = batch.groupBy(*keys).agg(*hits_and_bytes())
+        totals = totals.withColumn("period", period_start("log_date", store.period))
         writer.merge(DAILY, totals, keys, sums("hits", "total_bytes"))
 
     return write_batches(having(log, *keys).select(*keys, "bytes"), store, DAILY.name, write, every)

@@ -1,12 +1,16 @@
 """Comparing results, and running SQL beside Spark."""
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
+from io import StringIO
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 
+from logtally.sources.filesystem import FileSystem
 from logtally.sources.tables import SCHEMAS, table_path
 
 
@@ -68,3 +72,18 @@ def as_if_large(spark):
 
 def utc(*parts):
     return datetime(*parts, tzinfo=timezone.utc)
+
+
+def final_plan(rows):
+    """Run a query and return the physical plan that it ended up with."""
+    rows.toArrow()
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue().rpartition("\n+- == Initial Plan ==")[0] or text.getvalue()
+
+
+@contextmanager
+def stopped_before_commit():
+    """Expect a block to be stopped when it has written its data and is about to publish it."""
+    with patch.object(FileSystem, "publish", side_effect=OSError("stopped")), pytest.raises(Exception, match="stopped"):
+        yield

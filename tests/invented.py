@@ -63,7 +63,7 @@ def log_of(spark, lines):
 def damaged(text, rng):
     """The line with one random fault."""
     cut, other = sorted(rng.randrange(len(text) + 1) for _ in range(2))
-    stray = rng.choice([" ", "  ", "\t", '"', '""', "[", "]", "\\", "?", "\x00", "é", "😀", " ", "\x85", "-", "9"])
+    stray = rng.choice([*' \t"[]\\?\x00\x85é😀-9', "  ", '""', "\N{LINE SEPARATOR}"])
     return rng.choice(
         [
             text[:cut],
@@ -155,7 +155,8 @@ def _awkward_files(rng, lines):
 
 
 def _awkward_texts(rng):
-    words = ["ba", "nana", "été", "é", "😀", "！", '"', "\\", "\t", " ", " ", "\xa0", "﻿", "\r\n", "\n"]
+    words = ["ba", "nana", "été", "😀", "！", '"', "\\", "\t", " ", "\r\n", "\n"]
+    words += ["e\N{COMBINING ACUTE ACCENT}", "\N{LINE SEPARATOR}", "\N{NO-BREAK SPACE}", "\N{BYTE ORDER MARK}"]
     texts = ["".join(rng.choices(words, k=rng.randrange(12))) for _ in range(300)]
     passage = "".join(rng.choices("abcdefgh ", k=300))
     return texts + [None, "", "x", "-" * 70, "-" * 90] * 5 + [f"{n}{passage[n:]}{n}" for n in range(8)]

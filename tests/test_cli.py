@@ -98,7 +98,8 @@ def test_a_second_run_finishes_only_the_missing_reports(run, logs, tmp_path, mon
     for _ in range(2):
         assert run("all_reports_from_files", logs, out) == 0
     assert all(path.stat().st_mtime_ns == time for path, time in finished.items())
-    assert {path.name: report(path) for path in out.iterdir()} == {j: as_text(r) for j, r in WELL_FORMED_ANSWERS.items()}
+    expected = {job: as_text(rows) for job, rows in WELL_FORMED_ANSWERS.items()}
+    assert {path.name: report(path) for path in out.iterdir()} == expected
 
 
 def test_watching_counts_each_file_once(spark, run, logs, tmp_path):

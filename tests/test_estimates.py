@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtally.catalog import QUERIES
+from logtally.operators.sketches import CountMin, frequent_items, quantiles
 from logtally.plans.estimates import summaries
 from logtally.plans.ingest.sampling import sample_clients
-from logtally.operators.sketches import CountMin, frequent_items, quantiles
 from logtally.sources.access_log import read_log
 from tests.brute_force import ngrams, parsed_rows, table_rows
 from tests.helpers import assert_same_rows, rows_of
@@ -88,7 +88,8 @@ def test_items_exactly_at_the_threshold_survive_a_long_tail(spark):
 def test_client_hits(spark, data_dir):
     hits = Counter(row.client_ip for row in parsed_rows(data_dir) if row.client_ip is not None)
     found = rows_of(QUERIES["approx_client_hits"](spark, data_dir))
-    assert [row[0] for row in found] == sorted({row.client_ip for row in table_rows(data_dir, "watched_clients")} - {None})
+    watched = {row.client_ip for row in table_rows(data_dir, "watched_clients")} - {None}
+    assert [row[0] for row in found] == sorted(watched)
     excess = [estimate - hits[client] for client, estimate in found]
     assert min(excess) >= 0
     assert sum(over > math.ceil(hits.total() / 50_000) for over in excess) <= len(found) / 100

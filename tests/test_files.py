@@ -79,9 +79,9 @@ def test_upload_names_cannot_leave_the_folder(spark, tmp_path):
 def test_report_keeps_keys_and_order_across_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(reports, "LINES_PER_FILE", 2)
     keys = ["", "\t", " a", '"q"', "\\", "a ", "a\N{LINE SEPARATOR}", f"{BOM}a", f"{BOM}b", "！", "😀"]
-    folder = str(tmp_path / "report")
+    rows, folder = invented.frame(spark, [(k, 1) for k in reversed(keys)], "k string, n int"), str(tmp_path / "report")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        reports.write_report(invented.frame(spark, [(k, 1) for k in keys[::-1]], "k string, n int").orderBy("k"), folder)
+        reports.write_report(rows.orderBy("k"), folder)
     written = b"".join(path.read_bytes() for path in sorted(Path(folder).glob("part-*")))
     assert written.decode() == "".join(f"{key}\t1\n" for key in keys)
     assert rows_of(reports.read_report(spark, folder)) == [(n, f"{key}\t1") for n, key in enumerate(keys, 1)]

@@ -101,6 +101,7 @@ def test_no_link_between_sets_is_missed(spark, monkeypatch, threshold):
     sets |= {f"crowd{n}": set(rng.sample(range(500, 520), 16)) for n in range(150)}
     sets |= {f"copy{n}": set(range(600, 612)) for n in range(200)}
     sets |= {"half": set(range(1000, 1400)), "whole": set(range(1000, 1800)), "under": set(range(1401, 1800))}
-    members = frame(spark, [(owner, str(i)) for owner, items in sets.items() for i in items], "owner string, item string")
+    rows = [(owner, str(item)) for owner, items in sets.items() for item in items]
+    members = frame(spark, rows, "owner string, item string")
     found = similar_sets.similar_set_groups(members, threshold).select("owner", "component")
     assert groups_of(found) == brute_force.similar_set_components(sets, threshold)
