@@ -17,9 +17,8 @@ from logtally.catalog import QUERIES
 from logtally.plans.reports import questions
 from logtally.plans.reports.combined import write_all_reports
 from logtally.plans.text.counts import write_ngram_counts
-from logtally.session import build_session
+from logtally.session import build_session, few_listing_tasks
 from logtally.sources.access_log import parse_log
-from logtally.sources.filesystem import few_listing_tasks
 from logtally.sources.reports import check_unused, new_output, write_report
 from logtally.sources.scratch import temporary_scratch
 from logtally.sources.store import Store

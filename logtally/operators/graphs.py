@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from logtally.operators.graph_tasks import as_stars, spread_depths
 from logtally.operators.joins import join_lookup, lookup_joiner, with_group_totals
+from logtally.operators.ordering import with_position
 from logtally.sources.scratch import stage
 
+EDGES_PER_BLOCK = 100_000
+
 _STEPS_PER_CHECK = 8
 
 
@@ -69,7 +72,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     each of them, so their spread bounds the relative error at every node, and tells when to stop.
     """
     edges = with_group_totals(edges, ["source"], F.sum("weight").alias("outflow"))
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
+    nodes = stage(edges.select(F.explode(F.array("source", "target")).alias("source")).distinct())
     # An edge without a share from each node to itself keeps the node, and its previous rank, in every step.
     links = stage(
         edges.select("source", "target", (F.col("weight") / F.col("outflow")).alias("share")).unionByName(
@@ -77,8 +80,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         )
     )
     is_own = F.col("share").isNull()
-    with_ranks = lookup_joiner(links, links, ["source"])
-    ranks = links.where(is_own).select("source", F.lit(1.0).alias("rank"))
+    with_ranks = lookup_joiner(links, nodes, ["source"])
+    ranks = nodes.withColumn("rank", F.lit(1.0))
     while True:
         for _ in range(_STEPS_PER_CHECK):
             flows = (
@@ -102,27 +105,34 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
 
 
 def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
-    """Every ``node`` that can be reached from ``start``, with its ``depth`` in edges.
+    """Every ``node`` that can be reached from ``start`` along distinct edges, with its ``depth``.
 
     ``via`` is the smallest node one step nearer to the start that has an edge to it.
 
-    Depths are relaxed until none improves. An iteration gains at least one level everywhere, and follows the
-    edges within a task to their end. Edges are stored in order of their source, so a long chain of pages with
-    similar names costs a few iterations and not one per page.
+    The edges are cut into blocks in order of their source. Each iteration takes the blocks in which a depth
+    has improved and follows their edges as far as they go. That gains at least one level, and a long chain of
+    pages with similar names, such as a paginated list, costs a few iterations instead of one per page.
     """
-    edges = stage(edges.select("source", "target").dropna().repartitionByRange("source", "target"))
-    depths = edges.sparkSession.range(1, numPartitions=1).select(F.lit(start).alias("node"), F.lit(0).alias("depth"))
-    while True:
-        leaving = join_lookup(edges, depths.toDF("source", "depth"), ["source"], "left")
-        offers = leaving.mapInArrow(spread_depths, "node string, depth int")
+    numbered = with_position(edges.select("source", "target").dropna(), ["source", "target"])
+    edges = numbered.select(F.floor(F.col("position") / EDGES_PER_BLOCK).alias("block"), "source", "target")
+    homes = stage(edges.select("block", "source").distinct())
+    origin = F.lit(start).alias("node"), F.lit(0).alias("depth")
+    depths = improved = edges.sparkSession.range(1, numPartitions=1).select(*origin)
+    while not improved.isEmpty():
+        seeds = homes.join(improved.toDF("source", "depth"), "source").withColumn("target", F.col("source"))
+        offers = (
+            edges.join(seeds.select("block").distinct(), "block", "left_semi")
+            .unionByName(seeds, allowMissingColumns=True)
+            .groupBy("block")
+            .applyInArrow(spread_depths, "node string, depth int")
+        )
         best = stage(
             offers.unionByName(depths.withColumn("before", F.col("depth")), allowMissingColumns=True)
             .groupBy("node")
             .agg(F.min("depth").alias("depth"), F.min("before").alias("before"))
         )
-        if best.where(~F.col("depth").eqNullSafe(F.col("before"))).isEmpty():
-            break
         depths = best.drop("before")
+        improved = best.where(~F.col("depth").eqNullSafe(F.col("before"))).drop("before")
+    arrivals = join_lookup(edges.where(F.col("target") != start), depths.toDF("source", "depth"), ["source"])
     nearest = F.min(F.struct("depth", "source"))["source"].alias("via")
-    arrivals = leaving.where(F.col("depth").isNotNull() & (F.col("target") != start))
     return depths.join(arrivals.groupBy(F.col("target").alias("node")).agg(nearest), "node", "left")

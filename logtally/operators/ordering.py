@@ -28,7 +28,7 @@ def with_running_sum(rows: DataFrame, order: Sequence[Column | str], weight: str
     slices = _sorted_slices(rows, order)
     rows_before, weight_before = _totals_before_slices(slices, F.count("*"), F.sum(weight))
     so_far = Window.partitionBy("_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
-    return slices.select(
+    return slices.repartitionById(len(rows_before) - 1, F.col("_slice")).select(
         *rows.columns,
         (_of_own_slice(rows_before) + F.col("_row") + 1).alias("position"),
         (_of_own_slice(weight_before) + F.sum(weight).over(so_far)).alias("running_sum"),

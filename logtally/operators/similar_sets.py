@@ -24,6 +24,7 @@ from logtally.operators.ranking import top_per_group
 from logtally.sources.scratch import stage
 
 CROWD = 100
+ANCHORS_PER_CROWD = 32
 ANCHORS_PER_SET = 4
 SETS_PER_TILE = 1_000
 ITEMS_PER_CHUNK = 10_000
@@ -43,9 +44,14 @@ def similar_set_groups(members: DataFrame, threshold: Fraction, min_size: int =
     owners = stage(_profiles(members).where(F.col("size") >= min_size))
     items = stage(join_lookup(members, owners, ["owner"]).drop("owner").distinct())
     rare = stage(_rarest_items(items, threshold))
-    links = stage(_verified(_anchor_pairs(rare, threshold), items, threshold))
-    open_pairs = _pairs_across_groups(with_component(rare, "set_id", links), threshold)
-    links = links.union(_verified(open_pairs, items, threshold))
+    crowds = _crowds(rare)
+    if crowds.isEmpty():
+        open_pairs = _pairs_across_groups(rare.withColumn("component", F.col("set_id")), threshold)
+        links = _verified(open_pairs, items, threshold)
+    else:
+        links = stage(_verified(_anchor_pairs(rare, crowds, threshold), items, threshold))
+        open_pairs = _pairs_across_groups(stage(with_component(rare, "set_id", links)), threshold)
+        links = links.union(_verified(open_pairs, items, threshold))
     return with_component(owners, "set_id", links).select("owner", "size", "component")
 
 
@@ -82,16 +88,28 @@ def _rarest_items(items: DataFrame, threshold: Fraction) -> DataFrame:
     return join_lookup(items, cuts, ["set_id"]).where(needed).select("item", *_PROFILE)
 
 
-def _anchor_pairs(rare: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pair each set with a random member of a few of the crowds of sets that share an item with it."""
-    anchor = F.min(F.struct(F.xxhash64("item", "set_id"), *_PROFILE))
-    crowds = rare.groupBy("item").agg(anchor.alias("other"), F.count("*").alias("sets"))
+def _crowds(rare: DataFrame) -> DataFrame:
+    """The items that many sets share, each with a fixed number of those sets, drawn at random, as ``anchors``."""
+    draw = F.xxhash64("item", "set_id")
+    return (
+        rare.groupBy("item", F.pmod(draw, F.lit(ANCHORS_PER_CROWD)))
+        .agg(F.min_by(F.struct(*_PROFILE), draw).alias("anchor"), F.count("*").alias("sets"))
+        .groupBy("item")
+        .agg(F.collect_list("anchor").alias("anchors"), F.sum("sets").alias("sets"))
+        .where(F.col("sets") >= CROWD)
+    )
+
+
+def _anchor_pairs(rare: DataFrame, crowds: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pair each set with the most promising anchors of its crowds. Any link that this misses is found later."""
     pairs = (
-        join_lookup(rare, crowds.where(F.col("sets") >= CROWD), ["item"])
+        join_lookup(rare, crowds, ["item"])
+        .withColumn("other", F.explode("anchors"))
         .where((F.col("set_id") != F.col("other.set_id")) & _may_be_similar(threshold))
-        .select("set_id", "size", "other", "sets", "item")
+        .select("set_id", "size", "other", _least_differences().alias("differences"))
     )
-    return top_per_group(pairs, ["set_id"], [F.desc("sets"), "item"], ANCHORS_PER_SET, "_rank")
+    order = ["differences", F.xxhash64("set_id", "other.set_id")]
+    return top_per_group(pairs, ["set_id"], order, ANCHORS_PER_SET, "_rank")
 
 
 def _pairs_across_groups(rare: DataFrame, threshold: Fraction) -> DataFrame:
@@ -117,11 +135,14 @@ def _pairs_across_groups(rare: DataFrame, threshold: Fraction) -> DataFrame:
     return outsiders.join(everyone, ["item", "tile_row", "tile_column"]).where(once & _may_be_similar(threshold))
 
 
-def _may_be_similar(threshold: Fraction) -> Column:
+def _least_differences() -> Column:
     """Two sets differ in at least as many items as their sizes do, and as their signatures do in bits."""
     bits = reduce(add, (F.bit_count(F.col(name).bitwiseXOR(F.col(f"other.{name}"))) for name in _SIGNATURE))
-    differences = F.greatest(bits, F.abs(F.col("size") - F.col("other.size")))
-    return _is_similar(F.col("size") + F.col("other.size"), differences, threshold)
+    return F.greatest(bits, F.abs(F.col("size") - F.col("other.size")))
+
+
+def _may_be_similar(threshold: Fraction) -> Column:
+    return _is_similar(F.col("size") + F.col("other.size"), _least_differences(), threshold)
 
 
 def _is_similar(sizes: Column, differences: Column, threshold: Fraction) -> Column:

@@ -22,6 +22,11 @@ def error_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return servers.error_spikes(read_log(spark, data_dir))
 
 
+def collection_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each server's lines take to be collected, and whether its clock runs ahead."""
+    return servers.collection_delays(read_log(spark, data_dir))
+
+
 def server_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's three longest gaps in collection, during which totals may be too low."""
     return servers.longest_silences(read_table(spark, data_dir, "access_log"))

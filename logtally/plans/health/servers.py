@@ -1,11 +1,12 @@
-"""Server errors and outages."""
+"""Server errors, delays and outages."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.periods import slot_number
+from logtally.functions.periods import seconds_between, slot_number
 from logtally.operators.joins import join_lookup
 from logtally.operators.ordering import window_in_blocks
+from logtally.operators.percentiles import exact_percentiles
 from logtally.operators.ranking import top_per_group
 from logtally.sources.access_log import having
 from logtally.sources.scratch import stage
@@ -40,6 +41,22 @@ def error_spikes(log: DataFrame, baseline_days: int = 28, factor: int = 3, min_e
     )
 
 
+def collection_delays(log: DataFrame) -> DataFrame:
+    """Per server, the exact spread of the seconds from a request to the collection of its line.
+
+    The upper percentiles tell how long totals stay incomplete. If most lines seem to be collected before
+    their request, the server's clock is ahead.
+    """
+    delay = seconds_between("request_time", "collected_at").alias("delay")
+    delays = having(log.dropna(subset="server_name"), "request_time").select("server_name", delay)
+    percents = {"min_seconds": 0, "p50_seconds": 50, "p95_seconds": 95, "p99_seconds": 99, "max_seconds": 100}
+    return (
+        exact_percentiles(delays, ["server_name"], "delay", percents)
+        .withColumnRenamed("count", "line_count")
+        .withColumn("clock_is_ahead", F.col("p50_seconds") < 0)
+    )
+
+
 def longest_silences(lines: DataFrame, k: int = 3) -> DataFrame:
     """Each server's ``k`` longest stretches between two collected lines.
 

@@ -1,5 +1,7 @@
 """Kinds of clients, found without labels."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -7,14 +9,16 @@ from pyspark.sql import functions as F
 
 from logtally.functions.log_fields import is_page_view
 from logtally.functions.measures import share_of
+from logtally.session import concurrently
 from logtally.sources.access_log import having
 from logtally.sources.scratch import stage
 
 
-def behaviour_clusters(log: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
+def behaviour_clusters(log: DataFrame, k: int = 5, seeds: Sequence[int] = (1, 2, 3)) -> DataFrame:
     """Each client's hits, its shares of 404s, posts, page views and referred requests, and its cluster.
 
     The clusters come from k-means on the logarithm of the hits and the four shares, each standardised.
+    A start can end in a poor local optimum, so the most compact result of several ``seeds`` is kept.
     """
     shares = {
         "not_found_share": F.col("status") == "404",
@@ -33,5 +37,6 @@ def behaviour_clusters(log: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     if not coordinates:
         return clients.withColumn("cluster_id", F.lit(0))
     points = clients.withColumn("features", array_to_vector(F.array(*coordinates)))
-    model = KMeans(k=k, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features")
+    starts = [KMeans(k=k, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster_id") for seed in seeds]
+    models = concurrently(log.sparkSession, lambda start: start.fit(points), starts)
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -10,7 +10,7 @@ from logtally.operators.joins import join_lookup
 from logtally.operators.ngrams import explode_ngrams
 from logtally.plans.models import classifier
 from logtally.plans.text.character_model import continuations
-from logtally.sources.access_log import having, parse_log
+from logtally.sources.access_log import having
 from logtally.sources.scratch import stage
 
 PROBE_NGRAM_SIZES = (2, 3, 4)
@@ -23,11 +23,11 @@ def _with_terms(paths: DataFrame) -> DataFrame:
     return paths.withColumn("terms", F.concat(*(ngrams(marked, n) for n in PROBE_NGRAM_SIZES)))
 
 
-def train_probe_model(lines: DataFrame, labels: DataFrame, folder: str) -> None:
+def train_probe_model(log: DataFrame, labels: DataFrame, folder: str) -> None:
     """Learn from the paths of the labelled lines that are not held out, and save the model."""
     verdicts = classifier.training_verdicts(labels, "line_id", "is_probe")
-    labelled = having(parse_log(join_lookup(lines.select("line_id", "line"), verdicts, ["line_id"])), "path")
-    paths = labelled.select("line_id", "path", "yes", "no").distinct().groupBy("path").agg(*sums("yes", "no"))
+    labelled = having(join_lookup(log.select("line_id", "path"), verdicts, ["line_id"]), "path")
+    paths = labelled.distinct().groupBy("path").agg(*sums("yes", "no"))
     features = HashingTF(inputCol="terms", outputCol="features", numFeatures=PROBE_FEATURES, binary=True)
     classifier.train(_with_terms(paths).drop("path"), features, 0.3, folder)
 

@@ -1,15 +1,14 @@
 """Many questions in one pass over the log."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.measures import checked_bigint, sum_or_zero, widened
 from logtally.operators.ranking import top_per_group
 from logtally.plans.reports.questions import Question
+from logtally.session import concurrently
 from logtally.sources.reports import check_unused, is_complete, write_report
 from logtally.sources.scratch import stage
 
@@ -36,15 +35,15 @@ def totals_per_key(log: DataFrame, questions: Sequence[Question]) -> DataFrame:
 
 
 def keep_leaders(totals: DataFrame, questions: Sequence[Question]) -> DataFrame:
-    """Cut the totals of each ranking down to its leaders. ``totals`` is read twice."""
+    """Cut the totals of each ranking down to its leaders. Other keys compete with nothing, and so all stay."""
     tops = {question.name: question.top for question in questions if question.top}
     if not tops:
         return totals
-    is_ranking = F.col("report").isin(*tops)
     top = F.map_from_arrays(F.lit(list(tops)), F.lit(list(tops.values())))[F.col("report")]
+    contests = totals.withColumn("contest", F.when(top.isNull(), F.col("report_key")))
     order = [F.desc("hits"), "report_key"]
-    leaders = top_per_group(totals.where(is_ranking), ["report"], order, max(tops.values()), "place")
-    return totals.where(~is_ranking).unionByName(leaders.where(F.col("place") <= top).drop("place"))
+    leaders = top_per_group(contests, ["report", "contest"], order, max(tops.values()), "place")
+    return leaders.where(F.col("place") <= F.coalesce(top, F.lit(1))).drop("contest", "place")
 
 
 def as_answers(leaders: DataFrame, questions: Sequence[Question]) -> DataFrame:
@@ -63,7 +62,7 @@ def as_answers(leaders: DataFrame, questions: Sequence[Question]) -> DataFrame:
 
 def answer_all(log: DataFrame, questions: Sequence[Question]) -> DataFrame:
     """All answers as rows of ``report``, ``report_key``, ``hits`` and ``total_bytes``."""
-    return as_answers(keep_leaders(stage(totals_per_key(log, questions)), questions), questions)
+    return as_answers(keep_leaders(totals_per_key(log, questions), questions), questions)
 
 
 def write_all_reports(log: DataFrame, questions: Sequence[Question], folder: str) -> DataFrame | None:
@@ -80,14 +79,12 @@ def write_all_reports(log: DataFrame, questions: Sequence[Question], folder: str
         check_unused(spark, f"{folder}/{question.name}")
     answers = stage(answer_all(log, missing))
 
-    @inheritable_thread_target(spark)
     def write(question: Question) -> None:
         own = answers.where(F.col("report") == question.name)
         own = own.select(F.col("report_key").alias(question.key_name), *question.measures)
         write_report(question.in_report_order(own), f"{folder}/{question.name}")
 
-    with ThreadPoolExecutor(len(missing)) as pool:
-        list(pool.map(write, missing))
+    concurrently(spark, write, missing)
     return answers
 
 

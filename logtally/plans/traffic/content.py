@@ -9,7 +9,7 @@ from logtally.functions.strings import capture, literal_pattern, text_after
 from logtally.operators.joins import join_lookup
 from logtally.operators.prefixes import longest_prefix_match
 from logtally.operators.ranking import top_per_group
-from logtally.sources.access_log import having
+from logtally.sources.access_log import having, matching
 from logtally.sources.scratch import stage
 
 # Up to this many prefixes are matched by one pattern during the scan; more are matched by a join.
@@ -79,6 +79,29 @@ def trending_resources(log: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def repeated_downloads(log: DataFrame) -> DataFrame:
+    """Per resource, the full responses that a browser cache would have saved, and their bytes.
+
+    A repeat is a successful GET of a path that the client got at the same size on the same day. Resent lines
+    are no repeats.
+    """
+    is_download = (F.col("method") == "GET") & (F.col("status") == "200") & (F.col("bytes") > 0)
+    copies = F.col("copies")
+    return (
+        having(matching(log, is_download), "path", "log_date")
+        .groupBy("resource", "query_string", "client_ip", "log_date", "bytes")
+        .agg(F.count_distinct("line_id").alias("copies"))
+        .groupBy("resource")
+        .agg(
+            F.sum(copies).alias("downloads"),
+            F.sum(copies * F.col("bytes")).alias("total_bytes"),
+            F.sum(copies - 1).alias("repeats"),
+            F.sum((copies - 1) * F.col("bytes")).alias("repeated_bytes"),
+        )
+        .where(F.col("repeats") > 0)
+    )
+
+
 def parameter_usage(log: DataFrame) -> DataFrame:
     """Per resource and query parameter: how often it occurs, how many values it takes, and its commonest."""
     pieces = log.select("resource", F.explode(F.split("query_string", "&")).alias("piece"))

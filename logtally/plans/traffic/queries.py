@@ -22,6 +22,11 @@ def monthly_peak_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.peak_bandwidth(read_log(spark, data_dir))
 
 
+def weekly_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How busy each hour of the week is, for placing maintenance and planning capacity."""
+    return volume.weekly_profile(read_log(spark, data_dir))
+
+
 def response_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median, upper percentiles and maximum of the response size per status."""
     return volume.size_percentiles(read_log(spark, data_dir))
@@ -72,6 +77,11 @@ def trending_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.trending_resources(read_log(spark, data_dir))
 
 
+def repeated_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The resources that clients fetch again unchanged within a day, and the bytes that this wastes."""
+    return content.repeated_downloads(read_log(spark, data_dir))
+
+
 def query_parameter_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which query parameters each resource gets, and how much their values vary."""
     return content.parameter_usage(read_log(spark, data_dir))

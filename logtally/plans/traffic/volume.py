@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.measures import heaviest, hits_and_bytes, percentile_position, sums
-from logtally.functions.periods import DAY_SECONDS, month_start, slot_start, utc_date
-from logtally.operators.joins import with_group_totals
-from logtally.operators.ordering import with_running_sum
+from logtally.functions.periods import DAY_SECONDS, HOUR_SECONDS, month_start, slot_number, slot_start, utc_date
+from logtally.operators.percentiles import exact_percentiles
 from logtally.sources.access_log import having
 
 BILLING_SLOT_SECONDS = 300
@@ -69,22 +68,19 @@ def peak_bandwidth(log: DataFrame) -> DataFrame:
     )
 
 
-def size_percentiles(log: DataFrame, percents: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
-    """Exact nearest-rank percentiles of the response size per status.
-
-    They are read off a histogram of sizes whose running sum is split between tasks, so the sizes of the
-    commonest status are never sorted in one place.
-    """
-    histogram = having(log, "bytes").groupBy("status", "bytes").count()
-    cumulative = with_group_totals(
-        with_running_sum(histogram, ["status", "bytes"], "count").drop("position", "grand_total"),
-        ["status"],
-        F.min(F.col("running_sum") - F.col("count")).alias("before_status"),
-        F.sum("count").alias("responses"),
-    )
-    reached = F.col("running_sum") - F.col("before_status")
-    percentiles = (
-        F.min(F.when(reached >= percentile_position(F.col("responses"), p), F.col("bytes"))).alias(f"p{p}_bytes")
-        for p in percents
+def weekly_profile(log: DataFrame) -> DataFrame:
+    """Hits and bytes per UTC weekday, from 1 for Monday, and hour, with the most hits that one such hour had."""
+    hours = having(log, "request_time").groupBy(slot_start("request_time", HOUR_SECONDS).alias("hour"))
+    weekday = (F.weekday(utc_date("hour")) + 1).alias("utc_weekday")
+    hour_of_day = F.pmod(slot_number("hour", HOUR_SECONDS), F.lit(24)).cast("int").alias("utc_hour")
+    return (
+        hours.agg(*hits_and_bytes())
+        .groupBy(weekday, hour_of_day)
+        .agg(*sums("hits", "total_bytes"), F.max("hits").alias("peak_hits"))
     )
-    return cumulative.groupBy("status", "responses").agg(*percentiles, F.max("bytes").alias("max_bytes"))
+
+
+def size_percentiles(log: DataFrame, percents: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
+    """Exact nearest-rank percentiles and the maximum of the response size per status."""
+    names = {f"p{percent}_bytes": percent for percent in percents} | {"max_bytes": 100}
+    return exact_percentiles(having(log, "bytes"), ["status"], "bytes", names).withColumnRenamed("count", "responses")

@@ -1,7 +1,10 @@
 """A Spark session with settings that suit these jobs. The jobs give the same results in any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -21,3 +24,29 @@ SETTINGS = {
 def build_session(name: str = "logtally", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master, memory and shared folder come from ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings during a block, except those that the user has chosen."""
+    ours = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in ours:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in ours:
+            spark.conf.unset(key)
+
+
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """During a block, have Spark list many paths with a task per core instead of a task per path."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return unless_set(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
+def concurrently(spark: SparkSession, action: Callable, items: Sequence) -> list:
+    """Run the Spark jobs of ``action`` for a few items side by side, in the caller's job group."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in futures]

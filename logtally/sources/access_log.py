@@ -1,6 +1,6 @@
 """Raw log lines as the typed log that all jobs share."""
 
-from functools import cache, reduce
+from functools import lru_cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,14 +15,15 @@ def parse_log(lines: DataFrame, line_column: str = "line", site: str = DEFAULT_S
 
     Catalyst computes only the fields that a job goes on to use.
     """
-    *shared, fields = _steps(line_column, site)
+    *shared, fields = _steps(lines.sparkSession, line_column, site)
     for step in (*shared, fields):
         lines = lines.withColumns(step)
     return lines.drop(*(name for step in shared for name in step))
 
 
-@cache
-def _steps(line_column: str, site: str) -> list[dict[str, Column]]:
+@lru_cache(maxsize=8)
+def _steps(session: SparkSession, line_column: str, site: str) -> list[dict[str, Column]]:
+    """The parsing expressions, built once per session, since that takes hundreds of calls into the JVM."""
     return parsing_steps(F.col(line_column), site)
 
 

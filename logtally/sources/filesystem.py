@@ -7,20 +7,6 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-@contextmanager
-def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
-    """During a block, have Spark list many paths with a task per core instead of a task per path."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    is_ours = spark.conf.get(setting, None) is None
-    if is_ours:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        if is_ours:
-            spark.conf.unset(setting)
-
-
 class FileSystem:
     """The Hadoop file system that holds ``location``, with the session's settings and credentials."""
 

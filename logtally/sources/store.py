@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logtally.sources.filesystem import FileSystem, few_listing_tasks
+from logtally.session import few_listing_tasks
+from logtally.sources.filesystem import FileSystem
 from logtally.sources.scratch import cached
 
 # Spark's folder name for the partition of null values.
@@ -77,14 +78,14 @@ class Store:
         return load.number < self.next_load(load.source).number
 
     def partitions(self, table: Table) -> set[str]:
-        return set(self._latest()["tables"].get(table.name, {}))
+        return set(self._folders(table))
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some partitions of it, as of the last finished load."""
         base = f"{self.folder}/{table.name}"
         paths = [
             f"{base}/{folder}"
-            for partition, folders in self._latest()["tables"].get(table.name, {}).items()
+            for partition, folders in self._folders(table).items()
             if partitions is None or partition in partitions
             for folder in folders
         ]
@@ -117,6 +118,24 @@ class Store:
         self.files.publish(draft, self._commit_path(version))
         self._version, self._commit = version, commit
 
+    def compact(self, table: Table) -> None:
+        """Rewrite the partitions that several loads have appended to, so that each is one folder again."""
+        scattered = [partition for partition, folders in self._folders(table).items() if len(folders) > 1]
+        if scattered:
+            with self.loading(self.next_load("compaction")) as writer:
+                writer.replace(table, self.read(table, scattered), scattered)
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """The folders of replaced partitions and stopped loads, which the current table does not need."""
+        base = f"{self.folder}/{table.name}"
+        found = self.files.names(base) if self.files.exists(base) else []
+        if table.partition_by:
+            found = [f"{write}/{name}" for write in found for name in self.files.names(f"{base}/{write}")]
+        return sorted(f"{base}/{folder}" for folder in set(found).difference(*self._folders(table).values()))
+
+    def _folders(self, table: Table) -> dict[str, list[str]]:
+        return self._latest()["tables"].get(table.name, {})
+
     def _commit_path(self, version: int) -> str:
         return f"{self.folder}/_commits/{version:010}.json"
 

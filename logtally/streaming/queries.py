@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logtally.plans.reports.questions import standard_questions
+from logtally.session import few_listing_tasks
 from logtally.sources.access_log import parse_log
 from logtally.sources.backfill import BATCHES, store_for, stream_table
-from logtally.sources.filesystem import few_listing_tasks
 from logtally.sources.scratch import scratch_path
 from logtally.sources.store import Store
 from logtally.sources.tables import read_spread

@@ -8,12 +8,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logtally.plans.reports.combined import as_answers, keep_leaders, totals_per_key
 from logtally.plans.reports.questions import Question
-from logtally.sources.scratch import cached
+from logtally.session import unless_set
 from logtally.sources.store import Store, Table, Writer
 from logtally.streaming.sink import write_batches
 
 LEADERS = Table("answers", "report string, report_key string, hits bigint, total_bytes decimal(38,0)")
 
+# There is a total for every path and client ever seen, which is too much to keep on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def keep_answers_current(
     log: DataFrame, store: Store, questions: Sequence[Question], every: str | None = None
@@ -25,14 +33,14 @@ def keep_answers_current(
     """
 
     def write(writer: Writer, changed: DataFrame) -> None:
-        with cached(changed):
-            candidates = store.read(LEADERS).unionByName(changed)
-            newest = candidates.groupBy("report", "report_key").agg(
-                F.max("hits").alias("hits"), F.max_by("total_bytes", "hits").alias("total_bytes")
-            )
-            writer.replace(LEADERS, keep_leaders(newest, questions))
-
-    return write_batches(totals_per_key(log, questions), store, LEADERS.name, write, every, "update")
+        candidates = store.read(LEADERS).unionByName(changed)
+        newest = candidates.groupBy("report", "report_key").agg(
+            F.max("hits").alias("hits"), F.max_by("total_bytes", "hits").alias("total_bytes")
+        )
+        writer.replace(LEADERS, keep_leaders(newest, questions))
+
+    with unless_set(log.sparkSession, STATE_ON_DISK):
+        return write_batches(totals_per_key(log, questions), store, LEADERS.name, write, every, "update")
 
 
 def current_answers(store: Store, questions: Sequence[Question]) -> DataFrame:

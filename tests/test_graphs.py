@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 
@@ -55,7 +56,8 @@ def test_click_depth(spark, data_dir):
     assert_same_rows(QUERIES["click_depth"](spark, data_dir), expected)
 
 
-def test_shortest_paths_along_a_deep_ladder(spark):
+def test_shortest_paths_along_a_deep_ladder(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "EDGES_PER_BLOCK", 20)
     rng = random.Random(0)
     steps = [(n, n + rng.choice([1, 1, 2, 0, -3])) for n in range(25) for _ in range(6)]
     links = {(f"{rng.choice('ab')}{n}", f"{rng.choice('ab')}{m}") for n, m in steps} | {("island", "a0")}
@@ -64,6 +66,16 @@ def test_shortest_paths_along_a_deep_ladder(spark):
     assert_same_rows(found, [(node, *path) for node, path in brute_force.shortest_paths(links, "a0").items()])
 
 
+def test_a_long_paginated_list_takes_few_iterations(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "EDGES_PER_BLOCK", 2_000)
+    monkeypatch.setattr(graphs, "stage", Mock(wraps=graphs.stage))
+    pages = [f"/list/{n}/" for n in range(3_000)]
+    with as_if_large(spark):
+        found = graphs.shortest_paths(frame(spark, list(pairwise(pages)), EDGES), pages[0])
+        assert_same_rows(found, zip(pages, range(3_000), [None, *pages]))
+    assert graphs.stage.call_count < 15
+
+
 def test_identity_groups(spark, data_dir):
     rows = [row for row in brute_force.parsed_rows(data_dir) if row.client_ip]
     hits = Counter(row.client_ip for row in rows)

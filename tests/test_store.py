@@ -49,6 +49,18 @@ def test_readers_see_nothing_of_an_unfinished_load(spark, reopen):
     assert rows_of(reader.read(COUNTS)) == [("a", 1, 1)] and reader.has(Load("first"))
 
 
+def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, reopen):
+    for rows in ([("a", 1, 1), ("b", 1, 2)], [("c", 1, 1)]):
+        with reopen().loading(reopen().next_load("feed")) as writer:
+            writer.append(COUNTS, frame(spark, rows, COUNTS.schema))
+    assert reopen().unused_folders(COUNTS) == []
+    reopen().compact(COUNTS)
+    table, unused = reopen().read(COUNTS), [Path(folder) for folder in reopen().unused_folders(COUNTS)]
+    assert rows_of(table) == [("a", 1, 1), ("b", 1, 2), ("c", 1, 1)] and len(table.inputFiles()) == 2
+    assert [folder.name for folder in unused] == ["part=1", "part=1"]
+    assert not any(f"{folder.parent.name}/part=1" in file for folder in unused for file in table.inputFiles())
+
+
 def test_a_load_cannot_be_taken_twice_or_over_another(reopen):
     with pytest.raises(FileExistsError), reopen().loading(Load("slow")):
         add(reopen(), Load("quick"), [("a", 1, 1)])
