@@ -87,7 +87,7 @@ def _response_text(piece: Column, line: Column) -> Column:
 
 def written_date(text: Column) -> Column:
     """The date of text that starts like ``09/Dec/2020``; null if there is no such day."""
-    numbers = F.str_to_map(F.lit(",".join(f"{name}:-{number}-" for number, name in enumerate(MONTHS, 1))))
+    numbers = F.map_from_arrays(F.lit(list(MONTHS)), F.lit([f"-{number}-" for number in range(1, 13)]))
     return F.concat(text.substr(8, 4), numbers[text.substr(4, 3)], text.substr(1, 2)).try_cast("date")
 
 

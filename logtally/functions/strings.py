@@ -1,6 +1,9 @@
 """String expressions that Spark's built-ins almost, but not quite, provide."""
 
 import string
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,8 +17,13 @@ def capture(text: Column | str, pattern: str) -> Column:
     return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
 
 
+def contains_any(text: Column, pieces: Iterable[str]) -> Column:
+    """Whether the text holds any of ``pieces``, which is much cheaper to find out than with a pattern."""
+    return reduce(or_, (text.contains(piece) for piece in pieces))
+
+
 def text_after(text: Column | str, delimiter: str) -> Column:
-    """What follows the first ``delimiter``, or null if there is none."""
+    """What follows the first ``delimiter``, which is one punctuation mark, or null if there is none."""
     return F.get(F.split(text, "\\" + delimiter, 2), 1)
 
 

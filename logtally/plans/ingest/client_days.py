@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from logtally.functions.measures import hits_and_bytes, sums
-from logtally.functions.periods import period_start
+from logtally.functions.periods import period_start, utc_date
 from logtally.sources.access_log import having
 from logtally.sources.scratch import cached
 from logtally.sources.store import Load, Store, Table
@@ -16,13 +16,15 @@ def add_lines(store: Store, load: Load, log: DataFrame) -> None:
     """Add the lines that were never counted to the totals of their own days.
 
     The ids of counted lines are stored in the same commit as the totals, so each counts once whichever
-    loads it comes in. Only the periods that the load's lines fall in are read or written.
+    loads it comes in. They are kept by time of collection, where a load that comes in order finds only the
+    newest partition to check against, however late its lines are.
     """
     if store.has(load):
         return
-    period = period_start("log_date", store.period).alias("period")
-    lines = having(log, "log_date", "client_ip").select("line_id", "log_date", "client_ip", "bytes", period)
     keys = ["log_date", "client_ip"]
+    collected = period_start(utc_date("collected_at"), store.period).alias("period")
+    lines = having(log, *keys).select("line_id", *keys, "bytes", collected)
     with store.loading(load) as writer, store.unseen(COUNTED, lines, "line_id") as new, cached(new):
         writer.append(COUNTED, new)
-        writer.merge(TOTALS, new.groupBy("period", *keys).agg(*hits_and_bytes()), keys, sums("hits", "total_bytes"))
+        totals = new.groupBy(*keys).agg(*hits_and_bytes()).withColumn("period", period_start("log_date", store.period))
+        writer.merge(TOTALS, totals, keys, sums("hits", "total_bytes"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.log_fields import COMBINED_FIELDS, COMMON_FIELDS
+from logtally.sources.filesystem import FileSystem
 from logtally.sources.reports import new_output
 
 
@@ -33,7 +34,8 @@ def split_log(log: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     )
     with new_output(spark, folder) as draft:
         rows.write.partitionBy("state").parquet(draft)
-        read, written = log.count(), spark.read.schema(rows.schema).parquet(draft).count()
+        parts = [f"{draft}/{name}" for name in FileSystem(spark, draft).names(draft)]
+        read, written = log.count(), spark.read.schema(rows.schema).parquet(*parts).count()
         if read != written:
             raise RuntimeError(f"{read} lines were read, but {written} clean and bad rows were written")
     stored = spark.read.schema(rows.schema).parquet(folder)

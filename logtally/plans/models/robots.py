@@ -9,19 +9,20 @@ from pyspark.sql import functions as F
 from logtally.functions.log_fields import serves_page
 from logtally.functions.measures import share_of
 from logtally.functions.periods import DAY_SECONDS
+from logtally.functions.strings import contains_any
 from logtally.plans.models import classifier
 from logtally.sources.access_log import having
 
-# Endings of what a browser fetches along with a page, and words by which tools name themselves.
-EMBEDDED_RESOURCE = r"\.(?:css|js|woff2?|png|jpe?g|gif|svg|ico)\z"
-TOOL_AGENT = "(?i)bot|crawl|spider|http|curl|wget|probe|scan|watch|monitor"
+# Extensions of what a browser fetches along with a page, and words by which tools name themselves.
+EMBEDDED_EXTENSIONS = ("css", "js", "woff", "woff2", "png", "jpg", "jpeg", "gif", "svg", "ico")
+TOOL_WORDS = ("bot", "crawl", "spider", "http", "curl", "wget", "probe", "scan", "watch", "monitor")
 
 
 def client_behaviour(log: DataFrame) -> DataFrame:
     """Per client, its ``hits`` and numbers that describe its requests, all from one aggregation."""
     habits = {
         "pages": serves_page(),
-        "embedded": F.col("resource").rlike(EMBEDDED_RESOURCE),
+        "embedded": F.substring_index("resource", ".", -1).isin(*EMBEDDED_EXTENSIONS),
         "robots_file": F.col("resource") == "/robots.txt",
         "posts": F.col("method") == "POST",
         "heads": F.col("method") == "HEAD",
@@ -30,7 +31,7 @@ def client_behaviour(log: DataFrame) -> DataFrame:
         "referred": F.col("referrer").isNotNull(),
         "unreferred": F.col("referrer").isNull() & F.col("agent").isNotNull(),
         "signed_in": F.col("user_name").isNotNull(),
-        "tool_agent": F.col("agent").rlike(TOOL_AGENT),
+        "tool_agent": contains_any(F.col("agent"), TOOL_WORDS),
     }
     second = F.unix_seconds("request_time")
     time_of_day = second % DAY_SECONDS * (tau / DAY_SECONDS)
@@ -42,6 +43,7 @@ def client_behaviour(log: DataFrame) -> DataFrame:
     }
     return (
         having(log, "client_ip")
+        .withColumn("agent", F.lower("agent"))
         .groupBy("client_ip")
         .agg(
             F.count("*").alias("hits"),

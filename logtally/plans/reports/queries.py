@@ -1,4 +1,7 @@
-"""The standard questions, asked of the tables in a data folder."""
+"""The standard questions, asked of the tables in a data folder.
+
+``logtally.cli`` asks the same questions of raw log files and writes each answer as a report.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -9,13 +9,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.log_fields import date_text, is_on
 from logtally.functions.measures import checked_bigint, sum_or_zero, widened
+from logtally.functions.strings import contains_any
 from logtally.sources.access_log import having, parse_log
 
 # What the questions ask about unless told otherwise.
@@ -66,7 +66,7 @@ class Question:
     def answer_lines(self, lines: DataFrame) -> DataFrame:
         """Answer from raw lines."""
         if self.clues:
-            lines = lines.where(reduce(or_, (F.col("line").contains(clue) for clue in self.clues)))
+            lines = lines.where(contains_any(F.col("line"), self.clues))
         return self.answer(parse_log(lines))
 
     def in_report_order(self, answer: DataFrame) -> DataFrame:

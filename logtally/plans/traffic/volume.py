@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logtally.functions.measures import heaviest, hits_and_bytes, percentile_position, sums
 from logtally.functions.periods import DAY_SECONDS, HOUR_SECONDS, month_start, slot_number, slot_start, utc_date
 from logtally.operators.percentiles import exact_percentiles
-from logtally.sources.access_log import having
+from logtally.sources.access_log import having, matching
 
 BILLING_SLOT_SECONDS = 300
 
@@ -46,8 +46,7 @@ def traffic_cube(log: DataFrame) -> DataFrame:
 def peak_bandwidth(log: DataFrame) -> DataFrame:
     """Each UTC month's total, peak and 95th percentile of bytes per five minutes. Idle slots count as 0."""
     slots = (
-        having(log, "request_time")
-        .where(F.col("bytes") > 0)
+        matching(log, F.col("request_time").isNotNull() & (F.col("bytes") > 0))
         .groupBy(slot_start("request_time", BILLING_SLOT_SECONDS).alias("slot"))
         .agg(F.sum("bytes").alias("volume"))
         .withColumn("utc_month", month_start(utc_date("slot")))

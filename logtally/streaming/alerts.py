@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logtally.functions.measures import sums
 from logtally.functions.periods import period_start, utc_date
+from logtally.operators.joins import join_lookup
 from logtally.sources.access_log import having
 from logtally.sources.scratch import cached
 from logtally.sources.store import Store, Table, Writer, partitions_of
@@ -26,21 +27,25 @@ def alert_on_scans(
     """Store an alert as soon as a client has ``min_resources`` different 404s in a window, and update it.
 
     The resources of each window are kept as rows and not as a set per client, so even a flood is spread
-    over many tasks, and a late line can still complete an old window.
+    over many tasks, and a late line can still complete an old window. A batch recounts only its own windows.
     """
+    keys = ["period", "client_ip", "window_start"]
 
     def write(writer: Writer, batch: DataFrame) -> None:
         misses = batch.groupBy(*batch.columns).agg(F.count("*").alias("hits"))
         with cached(misses.withColumn("period", period_start(utc_date("window_start"), store.period))) as new:
             touched = partitions_of(MISSES, new)
-            windows = (
-                store.read(MISSES, touched)
-                .unionByName(new)
-                .groupBy("period", "client_ip", "window_start")
+            earlier = join_lookup(store.read(MISSES, touched), new.select(keys).distinct(), keys, "left_semi")
+            raised = (
+                earlier.unionByName(new)
+                .groupBy(keys)
                 .agg(F.count_distinct("resource").alias("resource_count"), *sums("hits"))
+                .where(F.col("resource_count") >= min_resources)
             )
+            # Both counts only grow, so the larger is the newer.
+            newest = (F.max(name).alias(name) for name in ("resource_count", "hits"))
+            writer.replace(ALERTS, store.read(ALERTS, touched).unionByName(raised).groupBy(keys).agg(*newest), touched)
             writer.append(MISSES, new)
-            writer.replace(ALERTS, windows.where(F.col("resource_count") >= min_resources), touched)
 
     missing = having(log.where(F.col("status") == "404"), "resource", "request_time")
     window_start = F.window("request_time", window, slide).start.alias("window_start")

@@ -8,20 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logtally.plans.reports.questions import standard_questions
-from logtally.session import few_listing_tasks
+from logtally.session import few_listing_tasks, unless_set
 from logtally.sources.access_log import parse_log
 from logtally.sources.backfill import BATCHES, store_for, stream_table
 from logtally.sources.scratch import scratch_path
 from logtally.sources.store import Store
-from logtally.sources.tables import read_spread
+from logtally.sources.tables import read_spread, table_bytes
 from logtally.sources.text_files import stream_lines
 from logtally.sources.uploads import export_uploads, is_hidden
 from logtally.streaming import alerts, ingest, reports, sessions, totals
 
+BYTES_PER_TASK = 1 << 30
+
 
 def _catch_up(job: Callable[[DataFrame, Store], StreamingQuery], spark: SparkSession, data_dir: str) -> Store:
     store = store_for(spark, data_dir, "access_log")
-    job(parse_log(stream_table(spark, data_dir, "access_log")), store).awaitTermination()
+    # Partitions of stream state are not adapted to the data as those of a batch job are.
+    tasks = max(spark.sparkContext.defaultParallelism, table_bytes(spark, data_dir, "access_log") // BYTES_PER_TASK)
+    with unless_set(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        job(parse_log(stream_table(spark, data_dir, "access_log")), store).awaitTermination()
     return store
 
 

@@ -5,6 +5,7 @@ import gzip
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JError
 from pyspark.errors import AnalysisException, PySparkException
@@ -76,6 +77,13 @@ def test_upload_names_cannot_leave_the_folder(spark, tmp_path):
         export_uploads(uploads, str(tmp_path / "out"))
 
 
+def test_a_retried_export_task_leaves_one_whole_file(tmp_path):
+    batch = pa.record_batch({"path": [f"file:{tmp_path}/a b/1.log.gz"], "content": [b"as it is"]})
+    for _ in range(2):
+        list(file_tasks.write_files([batch]))
+    assert [(path.name, path.read_bytes()) for path in (tmp_path / "a b").iterdir()] == [("1.log.gz", b"as it is")]
+
+
 def test_report_keeps_keys_and_order_across_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(reports, "LINES_PER_FILE", 2)
     keys = ["", "\t", " a", '"q"', "\\", "a ", "a\N{LINE SEPARATOR}", f"{BOM}a", f"{BOM}b", "！", "😀"]
