@@ -44,29 +44,33 @@ def parsing_steps(line: Column, site: str = DEFAULT_SITE) -> list[dict[str, Colu
         "_quoted": F.split(line, '"', 4),
         "_time": F.when(line.contains("]"), text_after(F.substring_index(line, "]", 1), "[")),
     }
+    clock, offset = written_clock(F.col("_time"))
     words = {
         "_request": F.split(F.rtrim(F.get("_quoted", 1)), " ", 4),
         "_response": F.split(_response_text(F.get("_quoted", 2), line), " ", 3),
         "_headers": F.split(F.get("_quoted", 3), '"', 4),
         "_day": F.when(F.col("_time").rlike(f"^{DATE_PATTERN}:"), written_date(F.col("_time"))),
-        **written_clock(F.col("_time")),
+        "_clock": clock,
+        "_offset": offset,
     }
     unpadded = F.rtrim(line)
     has_tokens = (line == "") | (unpadded != "")
     spaces = F.octet_length(unpadded) - F.octet_length(F.replace(line, F.lit(" ")))
     method, path = F.get("_request", 0), F.get("_request", 1)
     size, referrer = F.get("_response", 1), F.get("_headers", 0)
+    # A request of nothing but spaces has no method, and an empty one is absent unless more text follows.
+    has_method = (method != "") | line.rlike(r'^[^"]*"(?: *[^ "]|"+[^"])')
     fields = {
         "client_ip": F.when(has_tokens, F.substring_index(line, " ", 1)),
         "n_tokens": F.when(has_tokens, spaces + 1).otherwise(0),
-        "method": F.when((method != "") | line.rlike(r'^[^"]*"(?: *[^ "]|"+[^"])'), method),
+        "method": F.when(has_method, method),
         "path": path,
         "status": F.get("_response", 0),
         "bytes_raw": size,
         "bytes": F.when(size.rlike(r"^[+-]?\d+\z"), size.try_cast("bigint")),
         "log_date": F.col("_day"),
         "user_name": capture(line, r"^[^ ]* [^ ]* (?!- )([^ ]+) \["),
-        "request_time": instant(),
+        "request_time": instant(F.col("_day"), F.col("_clock"), F.col("_offset")),
         "protocol": F.get("_request", 2),
         "resource": F.substring_index(path, "?", 1),
         "query_string": text_after(path, "?"),
@@ -80,7 +84,7 @@ def parsing_steps(line: Column, site: str = DEFAULT_SITE) -> list[dict[str, Colu
 
 
 def _response_text(piece: Column, line: Column) -> Column:
-    """The piece after the request, less spaces and control characters at its ends."""
+    """The piece after the request, less spaces and control characters at its ends. Usually these are spaces."""
     trimmed = capture(line, r'^[^"]*"[^"]*"(?="*[^"])[\x00-\x20]*+((?:[^"]*[^\x00-\x20"])?)')
     return F.when(piece.rlike(r"^ \d\d\d (?:\d+|-) ?\z"), F.trim(piece)).otherwise(trimmed)
 
@@ -91,23 +95,20 @@ def written_date(text: Column) -> Column:
     return F.concat(text.substr(8, 4), numbers[text.substr(4, 3)], text.substr(1, 2)).try_cast("date")
 
 
-def written_clock(text: Column) -> dict[str, Column]:
-    """The numbers that :func:`instant` needs: 235959 and -700 for ``09/Dec/2020:23:59:59 -0700``."""
+def written_clock(text: Column) -> tuple[Column, Column]:
+    """Time of day and offset of text like ``09/Dec/2020:23:59:59 -0700``, as the numbers 235959 and -700."""
     has_clock = text.substr(13, 15).rlike(rf"^{CLOCK_PATTERN}\z")
-    return {
-        "_clock": F.when(has_clock, F.replace(text.substr(13, 8), F.lit(":")).try_cast("int")),
-        "_offset": F.when(has_clock, text.substr(22, 5).try_cast("int")),
-    }
+    clock, offset = F.replace(text.substr(13, 8), F.lit(":")), text.substr(22, 5)
+    return F.when(has_clock, clock.try_cast("int")), F.when(has_clock, offset.try_cast("int"))
 
 
-def instant() -> Column:
-    """The instant that the columns ``_day``, ``_clock`` and ``_offset`` stand for; null if there is none."""
+def instant(day: Column, clock: Column, offset: Column) -> Column:
+    """The instant of a :func:`written_date` and a :func:`written_clock`; null if there is no such time."""
 
     def seconds(digits: Column) -> Column:
         return (digits / 10_000).cast("int") * 3_600 + (digits / 100).cast("int") % 100 * 60 + digits % 100
 
-    clock, offset = F.col("_clock"), F.col("_offset")
-    since_epoch = F.unix_date("_day").cast("bigint") * DAY_SECONDS + seconds(clock) - seconds(offset * 100)
+    since_epoch = F.unix_date(day).cast("bigint") * DAY_SECONDS + seconds(clock) - seconds(offset * 100)
     return F.when((clock < 24_00_00) & (F.abs(offset) <= 18_00), F.timestamp_seconds(since_epoch))
 
 

@@ -1,12 +1,12 @@
 """Positions, running sums and neighbours in one total order, without a task that sees all rows."""
 
-import json
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from logtally.functions.arrays import integer_array
 from logtally.sources.scratch import stage
 
 BLOCK_SIZE = 4_096
@@ -77,4 +77,4 @@ def _totals_before_slices(slices: DataFrame, *totals: Column) -> list[list[int]]
 
 
 def _of_own_slice(values: list[int]) -> Column:
-    return F.get(F.from_json(F.lit(json.dumps(values)), "array<bigint>"), "_slice")
+    return F.get(integer_array(values), "_slice")

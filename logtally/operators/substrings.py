@@ -12,8 +12,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtally.functions.arrays import integer_array
 from logtally.sources.scratch import stage
 
+# From this length on, it pays to find out first which lengths are worth counting.
+LONG_STRING = 2_048
+
 _FIRST_LENGTH = 4
 _PIECE_BITS = 5
 _LINE_BREAK = "\n"
@@ -35,7 +39,7 @@ def maximal_frequent_substrings(texts: DataFrame, min_weight: int) -> DataFrame:
     )
     found, known, reach = [], 0, _FIRST_LENGTH
     while True:
-        frequent = stage(_count_extensions(texts, known, reach).where(F.col("weight") >= min_weight))
+        frequent = stage(_count_extensions(_runs(texts, reach), known, reach).where(F.col("weight") >= min_weight))
         found.append(frequent)
         growing = frequent.where((F.length("substring") == reach) & ~F.col("is_covered"))
         slots = growing.select(_slot(F.col("substring"), _MAX_FILTER_SLOTS)).distinct().collect()
@@ -66,16 +70,20 @@ def _slot(substring: Column, slots: int) -> Column:
     return F.pmod(F.hash(substring), F.lit(slots))
 
 
-def _count_extensions(texts: DataFrame, known: int, reach: int) -> DataFrame:
-    """Weigh the strings of more than ``known`` and at most ``reach`` characters at the texts' starts."""
+def _runs(texts: DataFrame, reach: int) -> DataFrame:
+    """Per start: the ``run`` of up to ``reach`` characters from it, and the code of the one ``before`` it.
+
+    ``previous`` is the run that sorts before it in the same text. Runs with a common beginning are neighbours
+    in that order, so each string of a text is new in just one of them.
+    """
     texts, cut = _indexed(texts, reach)
 
     def window(start: Column) -> Column:
         return F.concat(cut(start, 0, reach), F.lit(_LINE_BREAK), cut(start, -1, 1))
 
-    # Sorted windows with a common beginning are neighbours, so each string is new in just one of them.
-    neighbours = F.arrays_zip("window", F.array_prepend("window", "").alias("previous"))
-    runs = (
+    shifted = F.slice(F.array_prepend("window", ""), 1, F.size("window"))
+    neighbours = F.arrays_zip("window", shifted.alias("previous"))
+    return (
         texts.select("weight", F.sort_array(F.transform("starts", window)).alias("window"))
         .select("weight", F.inline(neighbours))
         .select(
@@ -85,9 +93,32 @@ def _count_extensions(texts: DataFrame, known: int, reach: int) -> DataFrame:
             F.ascii(F.substring("window", -1, 1)).alias("before"),
         )
     )
+
+
+def _parting_lengths(runs: DataFrame, known: int, reach: int) -> list[int]:
+    """The lengths at which some run ends or two runs part. A string of any other length can be extended.
+
+    Runs are compared within the group of their ``known`` beginning, after copies have been dropped.
+    """
+    other = F.lag("run").over(Window.partitionBy(F.substring("run", 1, known)).orderBy("run"))
+    steps = F.lit([1 << bit for bit in reversed(range(reach.bit_length()))])
+
+    def if_shared(length: Column, step: Column) -> Column:
+        return F.when(F.left("run", length + step) == F.left("other", length + step), length + step).otherwise(length)
+
+    lengths = F.array(F.length("run"), F.aggregate(steps, F.lit(0), if_shared))
+    found = runs.select("run").distinct().withColumn("other", other).select(F.explode(lengths)).distinct()
+    return sorted(length for (length,) in found.collect() if length > known)
+
+
+def _count_extensions(runs: DataFrame, known: int, reach: int) -> DataFrame:
+    """Weigh the beginnings of runs that have more than ``known`` and at most ``reach`` characters."""
     run, longest = F.col("run"), F.length("run")
     seen = F.greatest(F.when(run.startswith(F.col("previous")), F.length("previous")), F.lit(known))
     lengths = F.when(longest > known, F.sequence(F.least(seen + 1, longest), longest))
+    if known >= LONG_STRING:
+        parting = integer_array(_parting_lengths(runs, known, reach))
+        lengths = F.filter(lengths, lambda length: F.array_contains(parting, length))
     is_new = ~F.col("previous").startswith(F.col("substring"))
     always_follows = (F.min("before") == F.max("before")) & (F.min("before") != ord(_LINE_BREAK))
     return (
@@ -126,7 +157,11 @@ def _maximal(frequent: DataFrame) -> DataFrame:
 
 
 def _without_prefixes(strings: DataFrame, key: Column) -> DataFrame:
-    """Frequent strings of one length number at most the weighted characters over the least weight."""
+    """Drop the rows whose ``key`` is the beginning of another's.
+
+    The window stays small: with a threshold of 1% of the texts, the frequent strings of one length number
+    at most a hundred times the mean length of a text, however many texts there are.
+    """
     following = F.lead(key).over(Window.partitionBy(F.substring(key, 1, 1)).orderBy(key))
     flagged = strings.withColumn("_is_prefix", F.coalesce(following.startswith(key), F.lit(False)))
     return flagged.where(~F.col("_is_prefix")).drop("_is_prefix")

@@ -38,9 +38,9 @@ def repair_lines(lines: DataFrame) -> DataFrame:
     ``spacing`` or ``format``. Where client, time, request and response all survive, ``repaired_line`` is a
     well-formed line that every log job reads correctly.
     """
-    is_intact = F.col("line").rlike(_INTACT)
+    # One scan yields both the damaged lines and the clients of the intact ones.
     sorted_out = stage(
-        lines.withColumn("is_intact", is_intact)
+        lines.withColumn("is_intact", F.col("line").rlike(_INTACT))
         .select(
             F.when(F.col("is_intact"), F.substring_index("line", " ", 1)).alias("known_host"),
             *(F.when(~F.col("is_intact"), F.col(name)).alias(name) for name in ("line_id", "line")),
@@ -96,34 +96,33 @@ def _pieces(damaged: DataFrame, known_hosts: DataFrame) -> DataFrame:
 
 
 def _read_loosely(pieces: DataFrame) -> DataFrame:
-    text = F.col("tidy")
-    size_before = r'" \d{3} \+?(\d+|-)'
-    date_text = F.lpad(capture(text, rf"\[({_LOOSE_DATE})"), 11, "0")
-    clock_text = capture(text, rf"\[{_LOOSE_DATE}(:{CLOCK_PATTERN})")
+    """Add the fields of each piece, found in its ``tidy`` text, which has single spaces only."""
+
+    def find(pattern: str) -> Column:
+        return capture("tidy", f"(?s){pattern}")
+
+    any_case = F.lpad(find(rf"\[({_LOOSE_DATE})"), 11, "0")
+    date_text, time_text = F.col("date_text"), F.col("time_text")
+    size = r'" \d{3} \+?(\d+|-)'
+    path = find(rf'{_TO_METHOD}[A-Z]+ ([^"].*?){_END_OF_PATH}')
+    fields = {
+        "client_ip": find(rf'^({_HOST}) (?:\S+ \S+ \[|"[A-Z]+ )'),
+        "user_name": unless_blank(find(r"^(?:\S+ )?\S+ (\S+) \[\d")),
+        "log_date": written_date(date_text),
+        "request_time": instant(written_date(date_text), *written_clock(time_text)),
+        "method": find(f"{_TO_METHOD}([A-Z]+) "),
+        "path": F.replace(_escaped(path), F.lit(" "), F.lit("%20")),
+        "protocol": find(rf'({_PROTOCOL}(?=")|HTTP/\d\.\d\z)'),
+        "status": find(r'" (\d{3})(?: |\z)'),
+        "size": F.when(F.col("is_last"), find(rf"{size}(?: |\z)")).otherwise(find(f"{size} ")),
+        "referrer": _escaped(unless_blank(find(rf'{_RESPONSE} "(.*?)"(?: "|\z)'))),
+        "agent": _escaped(unless_blank(find(rf'{_RESPONSE} "(?>.*?" ")(.*?)(?<!\\)"(?: ["\d]|\z)'))),
+    }
     return (
         pieces.withColumn("tidy", F.trim(F.regexp_replace("text", r"[ \t]+", " ")))
-        .withColumn("date_text", F.overlay(date_text, F.initcap(date_text.substr(4, 3)), 4))
-        .withColumns({"_day": written_date(F.col("date_text")), "time_text": F.concat("date_text", clock_text)})
-        .withColumns(written_clock(F.col("time_text")))
-        .withColumns(
-            {
-                "client_ip": capture(text, rf'^({_HOST}) (?:\S+ \S+ \[|"[A-Z]+ )'),
-                "user_name": unless_blank(capture(text, r"^\S* ?\S+ (\S+) \[\d")),
-                "log_date": F.col("_day"),
-                "request_time": instant(),
-                "method": capture(text, f"{_TO_METHOD}([A-Z]+) "),
-                "path": capture(text, rf'{_TO_METHOD}[A-Z]+ ([^"].*?){_END_OF_PATH}'),
-                "protocol": capture(text, rf'({_PROTOCOL}(?=")|HTTP/\d\.\d\z)'),
-                "status": capture(text, r'" (\d{3})(?: |\z)'),
-                "size": F.when(F.col("is_last"), capture(text, rf"{size_before}(?: |\z)")).otherwise(
-                    capture(text, f"{size_before} ")
-                ),
-                "referrer": unless_blank(capture(text, rf'{_RESPONSE} "(.*?)"(?: "|\z)')),
-                "agent": unless_blank(capture(text, rf'{_RESPONSE} "(?>.*?" ")(.*?)(?<!\\)"(?: ["\d]|\z)')),
-            }
-        )
-        .withColumns({name: _escaped(F.col(name)) for name in ("referrer", "agent")})
-        .withColumn("path", F.replace(_escaped(F.col("path")), F.lit(" "), F.lit("%20")))
+        .withColumn("date_text", F.overlay(any_case, F.initcap(any_case.substr(4, 3)), 4))
+        .withColumn("time_text", F.concat(date_text, find(rf"\[{_LOOSE_DATE}(:{CLOCK_PATTERN})")))
+        .withColumns(fields)
     )
 
 

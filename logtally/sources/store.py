@@ -111,7 +111,7 @@ class Store:
         if self.has(load):
             raise ValueError(f"{load} is already in {self.folder}")
         version, commit = self._version + 1, copy.deepcopy(self._commit)
-        yield Writer(self, commit["tables"])
+        yield Writer(self, version, commit["tables"])
         commit["loads"][load.source] = load.number
         draft = f"{self.folder}/_commits/.draft-{uuid4().hex}"
         self.files.write_text(draft, json.dumps(commit))
@@ -155,8 +155,9 @@ class Store:
 class Writer:
     """The writes of one load. Reads of the store do not see them until the load is finished."""
 
-    def __init__(self, store: Store, tables: dict[str, dict[str, list[str]]]):
+    def __init__(self, store: Store, version: int, tables: dict[str, dict[str, list[str]]]):
         self.store = store
+        self._version = version
         self._tables = tables
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -165,7 +166,7 @@ class Writer:
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Put ``rows`` in the place of these partitions, or of the whole table."""
-        folder = f"write={uuid4().hex}"
+        folder = f"write=v{self._version}-{uuid4().hex}"
         path = f"{self.store.folder}/{table.name}/{folder}"
         schema = StructType.fromDDL(table.schema)
         rows = rows.select(*schema.names).to(schema)

@@ -1,5 +1,7 @@
 """Every query that has SQL must return exactly what the SQL states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from logtally.catalog import QUERIES, sql_files, sql_for
@@ -8,27 +10,49 @@ from tests.helpers import as_if_large, assert_same_rows, rows_of, run_sql
 STATED = [name for name in QUERIES if name in sql_files()]
 
 
-def check(spark, data_dir, name):
-    result, expected = QUERIES[name](spark, data_dir), run_sql(data_dir, sql_for(name))
-    assert result.columns == expected.column_names
+def run_selected(request, spark, data_dir):
+    """Run the queries of the tests that use a fixture. On little data they mostly plan, so several run at once."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, medium_dir):
+    return run_selected(request, spark, medium_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    with as_if_large(spark):
+        return run_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
+def check(results, data_dir, name):
+    result, expected = results[name].result(), run_sql(data_dir, sql_for(name))
+    assert result.column_names == expected.column_names
     assert_same_rows(result, rows_of(expected))
     return expected.num_rows
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, medium_dir, name):
-    assert check(spark, medium_dir, name) > 0
+def test_on_sample_tables(sample_results, medium_dir, name):
+    assert check(sample_results, medium_dir, name) > 0
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, name):
-    with as_if_large(spark):
-        assert check(spark, awkward_dir, name) > 0
+def test_on_awkward_tables_without_broadcasts(awkward_results, awkward_dir, name):
+    assert check(awkward_results, awkward_dir, name) > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
+def test_on_empty_tables(empty_results, empty_dir, name):
     if name in STATED:
-        check(spark, empty_dir, name)
+        check(empty_results, empty_dir, name)
     else:
-        assert_same_rows(QUERIES[name](spark, empty_dir), [("/", 0, None)] if name == "click_depth" else [])
+        assert_same_rows(empty_results[name].result(), [("/", 0, None)] if name == "click_depth" else [])

@@ -79,6 +79,12 @@ def test_round_trip_of_a_line_glued_to_another_at_every_position(spark):
     assert all(value in (None, true) for row in rescued for value, true in zip(row, original))
 
 
+def test_very_long_lines_are_repaired_whole(spark):
+    words = "/" + " a" * 100_000
+    lines = [line(path=words), "9" * 300_000, '"' * 300_000, f"{line()} {words}"]
+    assert repaired(spark, lines, "path") == [(words.replace(" ", "%20"),)]
+
+
 def test_repaired_lines_of_the_tables_read_back_the_same(spark, medium_dir):
     complete = QUERIES["repair_damaged_lines"](spark, medium_dir).dropna(subset="repaired_line")
     expected = rows_of(complete.select(*FIELDS))

@@ -7,6 +7,7 @@ from fractions import Fraction
 import pytest
 
 from logtally.catalog import QUERIES
+from logtally.operators import substrings
 from logtally.plans.text import counts
 from tests.brute_force import maximal_substrings, ngrams, table_rows
 from tests.helpers import assert_same_rows, rows_of
@@ -60,8 +61,9 @@ def test_frequent_substrings_of_tables(spark, request, folder):
     assert_same_rows(QUERIES["frequent_substrings"](spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_frequent_substrings_of_overlapping_and_periodic_text(spark, seed):
+@pytest.mark.parametrize("seed, long_string", [(0, 1_000), (1, 1_000), (2, 1_000), (0, 4), (3, 8)])
+def test_frequent_substrings_of_overlapping_and_periodic_text(spark, monkeypatch, seed, long_string):
+    monkeypatch.setattr(substrings, "LONG_STRING", long_string)
     rng = random.Random(seed)
     sources = ["".join(rng.choices("ab", k=70)), "ab" * 30, "a" * 40, "abc\tabc\x00" * 6]
     texts = [
