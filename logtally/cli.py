@@ -14,6 +14,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from logtally.catalog import QUERIES
+from logtally.plans.ingest.quarantine import split_log
+from logtally.plans.ingest.sampling import DEFAULT_FRACTION, sample_clients
 from logtally.plans.reports import questions
 from logtally.plans.reports.combined import write_all_reports
 from logtally.plans.text.counts import write_ngram_counts
@@ -43,6 +45,16 @@ def char_ngram_counts(spark: SparkSession, source: str, output: str, n: int) ->
     write_ngram_counts(read_lines(spark, source), n, output)
 
 
+def quarantine_bad_lines(spark: SparkSession, source: str, output: str) -> None:
+    """Write the clean lines of log files as a typed table and the bad ones, with a reason, beside it."""
+    split_log(parse_log(read_lines(spark, source)), output)
+
+
+def sample_log_by_client(spark: SparkSession, source: str, output: str, **options) -> None:
+    """Write all lines of a repeatable share of the clients as a smaller log."""
+    write_report(sample_clients(parse_log(read_lines(spark, source)), **options).select("line"), output)
+
+
 def watch_daily_bytes(spark: SparkSession, source: str, output: str, every: str | None = None) -> None:
     """Take up new log files from a folder and keep a store of hits and bytes per day and status."""
     total_daily_status(parse_log(stream_lines(spark, source)), Store(spark, output), every).awaitTermination()
@@ -91,6 +103,10 @@ def build_parser() -> ArgumentParser:
     option(with_status, "--status", questions.DEFAULT_SUCCESS_STATUS)
     job(all_reports_from_files)
     job(char_ngram_counts).add_argument("n", metavar="N", type=positive_integer, help="characters per n-gram")
+    job(quarantine_bad_lines)
+    sample = job(sample_log_by_client)
+    option(sample, "--fraction", DEFAULT_FRACTION, type=float)
+    option(sample, "--seed", 0, type=int)
     option(job(watch_daily_bytes), "--every", "stop once the files that are there have been read", metavar="INTERVAL")
     job(query).add_argument("name", metavar="NAME", choices=sorted(QUERIES), help="one of: %(choices)s")
     return parser
@@ -103,7 +119,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with temporary_scratch(spark), few_listing_tasks(spark):
             run(spark, **options)
-    except (OSError, RuntimeError, PySparkException, Py4JError) as error:
+    except (OSError, RuntimeError, ValueError, PySparkException, Py4JError) as error:
         print(f"logtally: {error}", file=sys.stderr)
         return 1
     return 0

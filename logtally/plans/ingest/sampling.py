@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+DEFAULT_FRACTION = 0.1
+
 _DRAWS = 1 << 32
 
 
-def sample_clients(log: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
+def sample_clients(log: DataFrame, fraction: float = DEFAULT_FRACTION, seed: int = 0) -> DataFrame:
     """All rows of about this ``fraction`` of the clients, so that their sessions and totals stay whole.
 
     A client is chosen by a hash of its address and the ``seed``. The choice needs no shuffle, and is the

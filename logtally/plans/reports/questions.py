@@ -31,7 +31,7 @@ DEFAULT_TOP_CLIENTS = 3
 FOLLOWED_CLIENTS = (DEFAULT_CLIENT, "198.51.100.5")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Question:
     """Totals of the lines that have the fields in ``needs`` and pass the tests, per ``key``.
 

@@ -48,8 +48,14 @@ def successive_loads(rows: DataFrame, arrival: str, count: int = BATCHES) -> lis
     ]
 
 
+def files_per_batch(file_count: int, batches: int = BATCHES) -> int:
+    """How many files a batch may take so that there are no fewer than ``batches``, if the files suffice."""
+    even_share = ceil(file_count / batches)
+    return max(even_share if even_share * (batches - 1) < file_count else file_count // batches, 1)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
-    """A table as a stream of about ``batches`` batches.
+    """A table as a stream of ``batches`` or a few more batches.
 
     A table of many files is streamed where it lies. One of too few is first cut into more files.
     """
@@ -61,4 +67,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int = B
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         file_count = len(FileSystem(spark, path).names(path))
     reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", ceil(file_count / batches)).parquet(path)
+    return reader.option("maxFilesPerTrigger", files_per_batch(file_count, batches)).parquet(path)

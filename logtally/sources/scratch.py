@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakSet
 
@@ -14,6 +15,7 @@ from logtally.sources.filesystem import FileSystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 _staged: WeakSet[DataFrame] = WeakSet()
 
 
@@ -26,17 +28,21 @@ def shared_folder(spark: SparkSession) -> str | None:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that does not exist yet, in this run's own part of the shared folder."""
+    return f"{_temporary_folder.get() or _run_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+def _run_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared is None:
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     if shared not in _run_folders:
         _run_folders[shared] = FileSystem(spark, shared).new_folder(shared)
-    return f"{_run_folders[shared]}/{purpose}-{uuid4().hex}"
+    return _run_folders[shared]
 
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """Keep the intermediate results of a block in a folder of their own that is removed afterwards.
+    """Keep what this thread stages during a block in a new folder that is removed afterwards.
 
     Jobs return DataFrames that read these results, so save or collect them inside the block.
     """
@@ -44,14 +50,12 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     if shared is None:
         yield
         return
-    outer = dict(_run_folders)
     with FileSystem(spark, shared).temporary_folder(shared) as folder:
-        _run_folders[shared] = folder
+        outer = _temporary_folder.set(folder)
         try:
             yield
         finally:
-            del _run_folders[shared]
-            _run_folders.update(outer)
+            _temporary_folder.reset(outer)
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from functools import partial
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from logtally.plans.reports.questions import standard_questions
 from logtally.session import few_listing_tasks, unless_set
 from logtally.sources.access_log import parse_log
-from logtally.sources.backfill import BATCHES, store_for, stream_table
-from logtally.sources.scratch import scratch_path
+from logtally.sources.backfill import files_per_batch, store_for, stream_table
+from logtally.sources.scratch import scratch_path, temporary_scratch
 from logtally.sources.store import Store
 from logtally.sources.tables import read_spread, table_bytes
 from logtally.sources.text_files import stream_lines
@@ -25,7 +24,7 @@ def _catch_up(job: Callable[[DataFrame, Store], StreamingQuery], spark: SparkSes
     store = store_for(spark, data_dir, "access_log")
     # Partitions of stream state are not adapted to the data as those of a batch job are.
     tasks = max(spark.sparkContext.defaultParallelism, table_bytes(spark, data_dir, "access_log") // BYTES_PER_TASK)
-    with unless_set(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+    with temporary_scratch(spark), unless_set(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
         job(parse_log(stream_table(spark, data_dir, "access_log")), store).awaitTermination()
     return store
 
@@ -59,10 +58,11 @@ def stream_not_found_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_bytes_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals per day and status over a watched folder of log files."""
-    folder, store = scratch_path(spark, "log-files"), store_for(spark, data_dir, "log_files")
-    file_count = export_uploads(read_spread(spark, data_dir, "log_files").where(~is_hidden()), folder)
-    lines = stream_lines(spark, folder, files_per_batch=ceil(file_count / BATCHES))
-    with few_listing_tasks(spark):
+    store = store_for(spark, data_dir, "log_files")
+    with temporary_scratch(spark), few_listing_tasks(spark):
+        folder = scratch_path(spark, "log-files")
+        file_count = export_uploads(read_spread(spark, data_dir, "log_files").where(~is_hidden()), folder)
+        lines = stream_lines(spark, folder, files_per_batch(file_count))
         totals.total_daily_status(parse_log(lines), store).awaitTermination()
     return store.read(totals.DAILY).drop("period")
 
@@ -70,5 +70,6 @@ def stream_daily_bytes_from_files(spark: SparkSession, data_dir: str) -> DataFra
 def stream_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of character pairs for each text collection."""
     store = store_for(spark, data_dir, "text_lines")
-    totals.count_ngrams(stream_table(spark, data_dir, "text_lines"), store, n=2).awaitTermination()
+    with temporary_scratch(spark):
+        totals.count_ngrams(stream_table(spark, data_dir, "text_lines"), store, n=2).awaitTermination()
     return store.read(totals.ngram_table(2))

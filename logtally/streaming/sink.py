@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from logtally.sources.scratch import temporary_scratch
 from logtally.sources.store import Load, Store, Writer
 
 
@@ -26,7 +27,7 @@ def write_batches(
     def deliver(batch: DataFrame, number: int) -> None:
         expected = store.next_load(name).number
         if number == expected:
-            with store.loading(Load(name, number)) as writer:
+            with temporary_scratch(store.spark), store.loading(Load(name, number)) as writer:
                 write(writer, batch)
         elif number == expected - 1:
             # Spark saves its own state only for rows that are consumed.

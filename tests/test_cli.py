@@ -102,6 +102,26 @@ def test_a_second_run_finishes_only_the_missing_reports(run, logs, tmp_path, mon
     assert {path.name: report(path) for path in out.iterdir()} == expected
 
 
+def test_a_question_without_an_answer_gets_an_empty_report(run, logs, tmp_path):
+    assert run("all_reports_from_files", logs / "*.gz", tmp_path / "out") == 0
+    assert report(tmp_path / "out" / "hits_for_client") == ""
+
+
+def test_a_sample_is_a_log_that_the_jobs_can_read(run, logs, tmp_path):
+    assert run("sample_log_by_client", logs, tmp_path / "sample", "--fraction", 1) == 0
+    assert run("hits_by_method", tmp_path / "sample", tmp_path / "out") == 0
+    assert report(tmp_path / "out") == as_text(WELL_FORMED_ANSWERS["hits_by_method"])
+    assert run("sample_log_by_client", logs, tmp_path / "other", "--fraction", 2) == 1
+
+
+def test_bad_lines_of_files_are_set_aside(run, logs, tmp_path):
+    (logs / "c.log").write_text("no log line")
+    assert run("quarantine_bad_lines", logs, tmp_path / "out") == 0
+    assert pq.read_table(tmp_path / "out" / "state=clean").num_rows == len(WELL_FORMED)
+    bad = pq.read_table(tmp_path / "out" / "state=quarantine", columns=["reason", "line"])
+    assert rows_of(bad) == [("bad_time", "no log line")]
+
+
 def test_watching_counts_each_file_once(spark, run, logs, tmp_path):
     assert run("watch_daily_bytes", logs, tmp_path / "store") == 0
     (logs / "c.log").write_text(WELL_FORMED[0])

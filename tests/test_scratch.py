@@ -1,5 +1,6 @@
 """Intermediate results go to the folder that the session names."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -35,3 +36,9 @@ def test_temporary_scratch_removes_only_its_own_folder(spark):
         assert stage(spark.range(5)).count() == 5
     assert set(Path(shared_folder(spark)).rglob("*")) == before
     assert earlier.count() == 3
+
+
+def test_temporary_scratch_spares_what_other_threads_stage(spark):
+    with temporary_scratch(spark), ThreadPoolExecutor() as pool:
+        theirs = pool.submit(stage, spark.range(3)).result()
+    assert theirs.count() == 3
