@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.operators.graph_tasks import as_stars, spread_depths
-from logtally.operators.joins import join_lookup, lookup_joiner, with_group_totals
+from logtally.operators.joins import join_lookup, lookup_joiner
 from logtally.operators.ordering import with_position
 from logtally.sources.scratch import stage
 
@@ -71,37 +71,40 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     Any vector solves the system exactly for some other constants in place of the 1. The solution grows with
     each of them, so their spread bounds the relative error at every node, and tells when to stop.
     """
-    edges = with_group_totals(edges, ["source"], F.sum("weight").alias("outflow"))
-    nodes = stage(edges.select(F.explode(F.array("source", "target")).alias("source")).distinct())
-    # An edge without a share from each node to itself keeps the node, and its previous rank, in every step.
-    links = stage(
-        edges.select("source", "target", (F.col("weight") / F.col("outflow")).alias("share")).unionByName(
-            nodes.withColumn("target", F.col("source")), allowMissingColumns=True
-        )
-    )
-    is_own = F.col("share").isNull()
+    nodes, links = _numbered_links(edges)
     with_ranks = lookup_joiner(links, nodes, ["source"])
-    ranks = nodes.withColumn("rank", F.lit(1.0))
+    ranks = nodes.select(F.col("id").alias("source"), F.lit(1.0).alias("rank"))
+    inflow = F.coalesce(damping * F.sum(F.col("rank") * F.col("share")), F.lit(0.0)).alias("inflow")
+    previous = F.sum(F.when(F.col("share").isNull(), F.col("rank"))).alias("previous")
+    constant = F.col("previous") - F.col("inflow")
     while True:
         for _ in range(_STEPS_PER_CHECK):
-            flows = (
-                with_ranks(ranks)
-                .groupBy(F.col("target").alias("source"))
-                .agg(
-                    F.coalesce(damping * F.sum(F.col("rank") * F.col("share")), F.lit(0.0)).alias("inflow"),
-                    F.sum(F.when(is_own, F.col("rank"))).alias("previous"),
-                )
-            )
+            flows = with_ranks(ranks).groupBy(F.col("target").alias("source")).agg(inflow, previous)
             ranks = flows.select("source", (F.col("inflow") + 1).alias("rank"))
         flows = stage(flows)
-        constant = F.col("previous") - F.col("inflow")
-        low, high, mean, total = flows.agg(
-            F.min(constant), F.max(constant), F.avg(constant), F.sum("previous")
-        ).first()
+        low, high, mean, total = flows.agg(F.min(constant), F.max(constant), F.avg(constant), F.sum("previous")).first()
         if total is None or high <= low * (1 + tolerance):
-            rank = (F.col("inflow") + mean) / total
-            return flows.select(F.col("source").alias("node"), rank.alias("rank"))
+            break
+        # Scaling the constants to a mean of 1 removes the part of the error that shrinks most slowly.
         ranks = flows.select("source", (F.col("inflow") / mean + 1).alias("rank"))
+    ranks = flows.select(F.col("source").alias("id"), ((F.col("inflow") + mean) / total).alias("rank"))
+    return nodes.join(ranks, "id").select("node", "rank")
+
+
+def _numbered_links(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes with an ``id``, which is cheaper to shuffle than a name, and links between ids.
+
+    A link has its ``share`` of its source's weight. One more without a share, from each node to itself, keeps
+    the node and its previous rank in every step.
+    """
+    edges = stage(edges)
+    outflows = edges.select("source", "weight").union(edges.select("target", F.lit(0))).toDF("node", "weight")
+    nodes = outflows.groupBy("node").agg(F.sum("weight").alias("outflow"))
+    nodes = stage(nodes.withColumn("id", F.monotonically_increasing_id()))
+    edges = join_lookup(edges, nodes.toDF("source", "outflow", "source_id"), ["source"])
+    edges = join_lookup(edges, nodes.drop("outflow").toDF("target", "target_id"), ["target"])
+    links = edges.select("source_id", "target_id", F.col("weight") / F.col("outflow"))
+    return nodes, stage(links.union(nodes.select("id", "id", F.lit(None))).toDF("source", "target", "share"))
 
 
 def shortest_paths(edges: DataFrame, start: str) -> DataFrame:

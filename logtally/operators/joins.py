@@ -6,17 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.sources.scratch import stage
+from logtally.sources.sizing import fits_broadcast
 
 # Any key outside the most frequent thousand holds less than a thousandth of the rows.
 HOT_KEYS = 1_000
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether stored data, or a summary of stored data, is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with ``lookup``; null keys match each other. ``how`` must not keep unmatched lookup rows.
 

@@ -12,6 +12,7 @@ from logtally.plans.models import classifier
 from logtally.plans.text.character_model import continuations
 from logtally.sources.access_log import having
 from logtally.sources.scratch import stage
+from logtally.sources.sizing import spread
 
 PROBE_NGRAM_SIZES = (2, 3, 4)
 PROBE_FEATURES = 1 << 16
@@ -34,8 +35,8 @@ def train_probe_model(log: DataFrame, labels: DataFrame, folder: str) -> None:
 
 def score_paths(log: DataFrame, folder: str) -> DataFrame:
     """Each path's hits and its ``probe_score`` from 0 to 1, by the saved model."""
-    paths = having(log, "path").groupBy("path").agg(F.count("*").alias("hits"))
-    return classifier.score(_with_terms(paths), folder, "probe_score").drop("terms")
+    paths = stage(having(log, "path").groupBy("path").agg(F.count("*").alias("hits")))
+    return classifier.score(_with_terms(spread(paths, "path")), folder, "probe_score").drop("terms")
 
 
 def unusual_paths(log: DataFrame, n: int = 3) -> DataFrame:

@@ -13,6 +13,7 @@ from logtally.operators.ranking import top_per_group
 from logtally.operators.substrings import maximal_frequent_substrings
 from logtally.sources.reports import write_report
 from logtally.sources.scratch import stage
+from logtally.sources.sizing import spread
 
 
 def ngram_counts(texts: DataFrame, text: str = "line", n: int = 2, by: Sequence[str] = ()) -> DataFrame:
@@ -65,7 +66,7 @@ def frequent_substrings(
     """
     distinct = stage(texts.dropna(subset=text).groupBy(F.col(text).alias("text")).agg(F.count("*").alias("weight")))
     row_count = distinct.agg(F.sum("weight")).first()[0] or 0
-    found = maximal_frequent_substrings(distinct, max(min_lines, ceil(row_count * min_share)))
+    found = maximal_frequent_substrings(spread(distinct, "text"), max(min_lines, ceil(row_count * min_share)))
     return found.select(
         F.col("substring").alias("ngram"), F.length("substring").alias("n"), F.col("weight").alias("line_count")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.sources.filesystem import FileSystem
+from logtally.sources.sizing import spread
 
 SCHEMAS = {
     "access_log": "line_id bigint, server_name string, collected_at timestamp, line string",
@@ -16,9 +17,6 @@ SCHEMAS = {
     "address_blocks": "cidr string, network_name string",
 }
 
-# The usual size of a Parquet row group, which is the smallest unit that one task can read.
-ROW_GROUP_BYTES = 128 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -35,13 +33,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table for work that is heavy per row, such as cutting text into n-grams.
-
-    A table too small to give every core a row group is spread over the cores by its id column.
-    A larger one is not shuffled.
-    """
+    """Read a table and :func:`spread` it by its id, which is its first column."""
     table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if table_bytes(spark, data_dir, name) >= cores * ROW_GROUP_BYTES:
-        return table
-    return table.repartition(cores, table.columns[0])
+    return spread(table, table.columns[0])
