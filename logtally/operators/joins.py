@@ -40,7 +40,8 @@ def lookup_joiner(
         flagged = side.join(F.broadcast(hot), key_hash == F.col("_hot"), "left")
         return flagged.withColumn("_salt", salt).drop("_hot")
 
-    scattered = salted(rows, F.pmod(F.hash(*rows.columns), salts))
+    # The partition's number parts even identical rows, and unlike a random salt is the same in a retried task.
+    scattered = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
 
     def join(lookup: DataFrame) -> DataFrame:

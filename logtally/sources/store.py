@@ -63,8 +63,7 @@ class Store:
         self.spark = spark
         self.files = FileSystem(spark, folder)
         self.folder = self.files.qualify(folder)
-        self._version = 0
-        self._commit = {"period": period, "loads": {}, "tables": {}}
+        self._commit = {"version": 0, "period": period, "loads": {}, "tables": {}}
 
     @property
     def period(self) -> str:
@@ -110,13 +109,14 @@ class Store:
         """Collect the writes of a load, and publish them together if the block succeeds."""
         if self.has(load):
             raise ValueError(f"{load} is already in {self.folder}")
-        version, commit = self._version + 1, copy.deepcopy(self._commit)
-        yield Writer(self, version, commit["tables"])
+        commit = copy.deepcopy(self._latest())
+        commit["version"] += 1
         commit["loads"][load.source] = load.number
+        yield Writer(self, commit["version"], commit["tables"])
         draft = f"{self.folder}/_commits/.draft-{uuid4().hex}"
         self.files.write_text(draft, json.dumps(commit))
-        self.files.publish(draft, self._commit_path(version))
-        self._version, self._commit = version, commit
+        self.files.publish(draft, self._commit_path(commit["version"]))
+        self._commit = commit
 
     def compact(self, table: Table) -> None:
         """Rewrite the partitions that several loads have appended to, so that each is one folder again."""
@@ -141,15 +141,16 @@ class Store:
 
     def _latest(self) -> dict:
         """The newest commit. Versions have no gaps, so doubling steps find it without listing them all."""
-        version, step = self._version, 1
+        commit = self._commit
+        version, step = commit["version"], 1
         while step:
             if self.files.exists(self._commit_path(version + step)):
                 version, step = version + step, step * 2
             else:
                 step //= 2
-        if version != self._version:
-            self._version, self._commit = version, json.loads(self.files.read_text(self._commit_path(version)))
-        return self._commit
+        if version != commit["version"]:
+            self._commit = commit = json.loads(self.files.read_text(self._commit_path(version)))
+        return commit
 
 
 class Writer:

@@ -45,6 +45,13 @@ def test_a_large_lookup_spreads_hot_keys_over_all_tasks(spark):
         assert rows_of(joined.groupBy("size").count()) == [(1, 20_000), (20_000, 40_000)]
 
 
+def test_even_identical_rows_are_spread(spark):
+    copies = spark.range(0, 60_000, 1, 64).select((F.col("id") / 60_000).cast("bigint").alias("key"))
+    with as_if_large(spark):
+        joined = join_lookup(copies, spark.range(10).toDF("key"), ["key"])
+        assert largest_share(joined) < 0.35 and joined.count() == 60_000
+
+
 def test_positions_and_running_sums_cross_slices(spark):
     rng = random.Random(0)
     rows = [(rng.choice(["hot", "hot", str(n)]), n, rng.randrange(-5, 10**12)) for n in range(3_000)]
