@@ -1,12 +1,21 @@
-"""Array expressions."""
+"""Constants and local values in expressions over arrays."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(value: object, data_type: str) -> Column:
+    """A nested constant, sent as one string. ``lit`` would make a call into the JVM for each element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def integer_array(values: Sequence[int]) -> Column:
-    """A constant array, sent as one string. ``lit`` would make a call into the JVM for each element."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
+    return constant(list(values), "array<bigint>")
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once per row even if a lambda reads it for every element."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]

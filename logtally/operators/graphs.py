@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.operators.graph_tasks import as_stars, spread_depths
-from logtally.operators.joins import join_lookup, lookup_joiner
+from logtally.operators.joins import hot_keys, join_lookup
 from logtally.operators.ordering import with_position
-from logtally.sources.scratch import stage
+from logtally.session import shuffle_partitions
+from logtally.sources.scratch import cached_by_key, stage, staged_size
 
 EDGES_PER_BLOCK = 100_000
 
@@ -28,7 +29,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """
     merges = []
     edges = _simple_graph(edges)
-    while not edges.isEmpty():
+    while staged_size(edges).rows:
         leaders = stage(_lowest_neighbours(edges, seed=len(merges)))
         edges = _simple_graph(_follow(_follow(edges, "source", leaders), "target", leaders))
         merges.append(leaders)
@@ -70,23 +71,30 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
 
     Any vector solves the system exactly for some other constants in place of the 1. The solution grows with
     each of them, so their spread bounds the relative error at every node, and tells when to stop.
+
+    The links are partitioned once and stay where they are. A step moves only ranks and partial sums.
     """
     nodes, links = _numbered_links(edges)
-    with_ranks = lookup_joiner(links, nodes, ["source"])
-    ranks = nodes.select(F.col("id").alias("source"), F.lit(1.0).alias("rank"))
+    ranks = nodes.select(F.col("id").alias("source"), "salts", F.lit(1.0).alias("rank"))
     inflow = F.coalesce(damping * F.sum(F.col("rank") * F.col("share")), F.lit(0.0)).alias("inflow")
-    previous = F.sum(F.when(F.col("share").isNull(), F.col("rank"))).alias("previous")
+    previous, salts = (F.max(F.when(F.col("share").isNull(), F.col(name))) for name in ("rank", "salts"))
+    totals = inflow, previous.alias("previous"), salts.alias("salts")
     constant = F.col("previous") - F.col("inflow")
-    while True:
-        for _ in range(_STEPS_PER_CHECK):
-            flows = with_ranks(ranks).groupBy(F.col("target").alias("source")).agg(inflow, previous)
-            ranks = flows.select("source", (F.col("inflow") + 1).alias("rank"))
-        flows = stage(flows)
-        low, high, mean, total = flows.agg(F.min(constant), F.max(constant), F.avg(constant), F.sum("previous")).first()
-        if total is None or high <= low * (1 + tolerance):
-            break
-        # Scaling the constants to a mean of 1 removes the part of the error that shrinks most slowly.
-        ranks = flows.select("source", (F.col("inflow") / mean + 1).alias("rank"))
+    checks = F.min(constant), F.max(constant), F.avg(constant), F.sum("previous")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    partitions, key = shuffle_partitions(edges.sparkSession), ["source", "salt"]
+    with cached_by_key(links, key) as links:
+        while True:
+            for _ in range(_STEPS_PER_CHECK):
+                offers = ranks.withColumn("salt", every_salt).repartition(partitions, *key).hint("shuffle_hash")
+                flows = links.join(offers, key).groupBy(F.col("target").alias("source")).agg(*totals)
+                ranks = flows.select("source", "salts", (F.col("inflow") + 1).alias("rank"))
+            flows = stage(flows)
+            low, high, mean, total = flows.agg(*checks).first()
+            if total is None or high <= low * (1 + tolerance):
+                break
+            # Scaling the constants to a mean of 1 removes the part of the error that shrinks most slowly.
+            ranks = flows.select("source", "salts", (F.col("inflow") / mean + 1).alias("rank"))
     ranks = flows.select(F.col("source").alias("id"), ((F.col("inflow") + mean) / total).alias("rank"))
     return nodes.join(ranks, "id").select("node", "rank")
 
@@ -95,16 +103,25 @@ def _numbered_links(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Nodes with an ``id``, which is cheaper to shuffle than a name, and links between ids.
 
     A link has its ``share`` of its source's weight. One more without a share, from each node to itself, keeps
-    the node and its previous rank in every step.
+    the node and its previous rank in every step. The links of a hub are dealt over its ``salts``; any other
+    node has one.
     """
     edges = stage(edges)
-    outflows = edges.select("source", "weight").union(edges.select("target", F.lit(0))).toDF("node", "weight")
-    nodes = outflows.groupBy("node").agg(F.sum("weight").alias("outflow"))
+    ends = edges.select("source", "weight", F.lit(1)).union(edges.select("target", F.lit(0), F.lit(0)))
+    totals = F.sum("weight").alias("outflow"), F.sum("leaving").alias("leaving"), F.count("*").alias("ends")
+    nodes = ends.toDF("node", "weight", "leaving").groupBy("node").agg(*totals)
     nodes = stage(nodes.withColumn("id", F.monotonically_increasing_id()))
-    edges = join_lookup(edges, nodes.toDF("source", "outflow", "source_id"), ["source"])
-    edges = join_lookup(edges, nodes.drop("outflow").toDF("target", "target_id"), ["target"])
-    links = edges.select("source_id", "target_id", F.col("weight") / F.col("outflow"))
-    return nodes, stage(links.union(nodes.select("id", "id", F.lit(None))).toDF("source", "target", "share"))
+    hubs = hot_keys(nodes.select("id", F.col("leaving").alias("count")))
+    nodes = nodes.join(F.broadcast(hubs), "id", "left").fillna({"salts": 1})
+    as_source = nodes.select("node", "id", "outflow", "salts").toDF("source", "source_id", "outflow", "salts")
+    as_target = nodes.select("node", "id").toDF("target", "target_id")
+    edges = join_lookup(edges, as_source, ["source"], counts=nodes.select("node", "leaving").toDF("source", "count"))
+    arriving = nodes.select("node", F.col("ends") - F.col("leaving")).toDF("target", "count")
+    edges = join_lookup(edges, as_target, ["target"], counts=arriving)
+    salt = F.pmod(F.hash("target_id"), "salts")
+    links = edges.select("source_id", salt, "target_id", F.col("weight") / F.col("outflow"))
+    loops = nodes.select("id", F.lit(0), "id", F.lit(None))
+    return nodes, stage(links.union(loops).toDF("source", "salt", "target", "share"))
 
 
 def shortest_paths(edges: DataFrame, start: str) -> DataFrame:

@@ -1,53 +1,72 @@
-"""Joins of many rows, which may crowd on a few keys, with a lookup table of one row per key."""
+"""Joins of many rows, which may crowd on a few keys, with a lookup table of one or a few rows per key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.sources.scratch import stage
-from logtally.sources.sizing import fits_broadcast
+from logtally.session import shuffle_partitions
+from logtally.sources.scratch import stage, staged_size
 
-# Any key outside the most frequent thousand holds less than a thousandth of the rows.
-HOT_KEYS = 1_000
+# Fewer rows than this are not worth a task of their own.
+_LEAST_ROWS_PER_SALT = 64
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, counts: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` with ``lookup``; null keys match each other. ``how`` must not keep unmatched lookup rows.
 
-    A lookup that is small enough is broadcast. Otherwise the most frequent keys of ``rows`` are salted,
-    which takes one more pass over ``rows``.
+    A lookup whose measured size allows it is broadcast. Otherwise the :func:`hot_keys` of ``rows`` are salted.
+    To find them, ``rows`` are staged and counted, unless the caller has ``counts``: the keys, and their rows
+    as ``count``. Either way ``rows`` and ``lookup`` are computed once.
     """
-    if not fits_broadcast(lookup):
-        lookup = stage(lookup)
-    return lookup_joiner(rows, lookup, keys, how)(lookup)
+    lookup = stage(lookup)
+    if fits_broadcast(lookup):
+        return join_evenly(rows, lookup, keys, how)
+    # Unlike a random salt, both a row's values and its place in a stored table are the same in a retried task.
+    row_hash = F.hash(F.spark_partition_id(), *rows.columns)
+    if counts is None:
+        rows, row_hash = stage(rows), F.hash(F.monotonically_increasing_id())
+        counts = rows.select(*keys, F.lit(1).alias("count"))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hot = hot_keys(counts.groupBy(key_hash.alias("_hot")).agg(F.sum("count").alias("count")))
+    if not staged_size(hot).rows:
+        return join_evenly(rows, lookup, keys, how)
+    salts = F.coalesce("_salts", F.lit(1))
 
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        flagged = side.join(F.broadcast(hot.toDF("_hot", "_salts")), key_hash == F.col("_hot"), "left")
+        return flagged.withColumn("_salt", salt).drop("_hot", "_salts")
 
-def lookup_joiner(
-    rows: DataFrame, sized_like: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> Callable[[DataFrame], DataFrame]:
-    """Prepare :func:`join_lookup` once for many lookups, none larger than the stored table ``sized_like``."""
-    if fits_broadcast(sized_like):
-        return lambda lookup: _null_safe_join(rows, F.broadcast(lookup), keys, how)
+    scattered = salted(rows, F.pmod(row_hash, salts))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _null_safe_join(scattered, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
-    frequencies = rows.groupBy(key_hash.alias("_hot")).count()
-    hot = stage(frequencies.orderBy(F.desc("count"), "_hot").limit(HOT_KEYS).select("_hot"))
-    salts = F.when(F.col("_hot").isNotNull(), 4 * partitions).otherwise(1)
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        flagged = side.join(F.broadcast(hot), key_hash == F.col("_hot"), "left")
-        return flagged.withColumn("_salt", salt).drop("_hot")
+def join_evenly(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`join_lookup` for keys that cannot be hot, such as ids. Nothing is counted or salted."""
+    lookup = stage(lookup)
+    # Left to itself, the planner would decide on a broadcast by compressed bytes.
+    return _null_safe_join(rows, lookup.hint("broadcast" if fits_broadcast(lookup) else "merge"), keys, how)
+
 
-    # The partition's number parts even identical rows, and unlike a random salt is the same in a retried task.
-    scattered = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+def hot_keys(counts: DataFrame) -> DataFrame:
+    """The keys whose ``count`` would overload a task, each with the number of ``salts`` that splits it finely enough.
+
+    A salt stands for a quarter of a task's even share. So there are fewer hot keys than four per shuffle
+    partition, which makes the result safe to broadcast, and keys that are spread evenly get no salt at all.
+    """
+    parts = 4 * shuffle_partitions(counts.sparkSession)
+    per_salt = counts.agg(F.greatest(F.sum("count") / parts, F.lit(_LEAST_ROWS_PER_SALT))).scalar()
+    salted = counts.withColumn("salts", F.ceil(F.col("count") / per_salt).cast("int"))
+    return stage(salted.where(F.col("salts") > 1).drop("count"))
 
-    def join(lookup: DataFrame) -> DataFrame:
-        return _null_safe_join(scattered, salted(lookup, every_salt), [*keys, "_salt"], how).drop("_salt")
 
-    return join
+def fits_broadcast(staged: DataFrame) -> bool:
+    """Whether a staged table, uncompressed, is within the session's broadcast threshold."""
+    threshold = staged.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return staged_size(staged).bytes <= threshold
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:

@@ -39,6 +39,11 @@ def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(key)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session deals a shuffle to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """During a block, have Spark list many paths with a task per core instead of a task per path."""
     cores = str(spark.sparkContext.defaultParallelism)

@@ -1,22 +1,24 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from logtally.session import unless_set
+from logtally.session import shuffle_partitions, unless_set
 from logtally.sources.filesystem import FileSystem
+from logtally.sources.sizing import Size, row_bytes
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
-_staged: WeakSet[DataFrame] = WeakSet()
+_staged: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str | None:
@@ -61,19 +63,25 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, write them to the shared folder and return the written table.
 
-    This cuts lineage, lets several steps read one result without scanning the input again, and gives the
-    planner a measured size in place of an estimate. A table that is staged already is returned as it is.
+    This cuts lineage, lets several steps read one result without scanning the input again, and measures the
+    result for :func:`staged_size`. A table that is staged already is returned as it is.
     """
     if rows in _staged:
         return rows
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows"), F.sum(row_bytes(rows.schema)).alias("bytes")).write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
-    _staged.add(table)
+    _staged[table] = Size(**{name: value or 0 for name, value in written.get.items()})
     return table
 
 
+def staged_size(table: DataFrame) -> Size:
+    """The size of a table that :func:`stage` returned. It was measured during the write, so this runs no job."""
+    return _staged[table]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a block. Lost partitions are recomputed from their lineage."""
@@ -84,3 +92,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def cached_by_key(rows: DataFrame, keys: Sequence[str]) -> AbstractContextManager[DataFrame]:
+    """Partition ``rows`` once and keep them so during a block. Joins on ``keys`` then move only the other side."""
+    return cached(rows.repartition(shuffle_partitions(rows.sparkSession), *keys))

@@ -1,25 +1,63 @@
-"""Decisions that depend on how large stored data is."""
+"""How large data is, on disk and in memory."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The usual size of a Parquet row group, which is the smallest unit that one task can read.
 ROW_GROUP_BYTES = 128 << 20
 
+# Every value takes a slot of this size in a row or an array. Values of varying length lie behind the slots.
+_SLOT_BYTES = 8
+_VARYING = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType, T.UserDefinedType)
+
+
+class Size(NamedTuple):
+    """The number of rows of a table, and their bytes without compression."""
+
+    rows: int
+    bytes: int
+
+
+def row_bytes(schema: T.StructType) -> Column:
+    """About how much memory a row takes. File sizes say little about it, since similar values compress away."""
+    values = (_value_bytes(F.col("`" + field.name.replace("`", "``") + "`"), field.dataType) for field in schema)
+    return sum(values, F.lit(_SLOT_BYTES).cast("bigint"))
+
+
+def _value_bytes(value: Column, data_type: T.DataType) -> Column:
+    slot = F.lit(_SLOT_BYTES).cast("bigint")
+    match data_type:
+        case T.StringType() | T.BinaryType():
+            content = F.octet_length(value)
+        case T.ArrayType(elementType=element) if isinstance(element, _VARYING):
+            content = F.aggregate(value, slot, lambda total, item: total + _value_bytes(item, element))
+        case T.ArrayType():
+            content = F.array_size(value) * slot
+        case T.MapType(keyType=key, valueType=entry):
+            content = _value_bytes(F.map_keys(value), T.ArrayType(key))
+            content += _value_bytes(F.map_values(value), T.ArrayType(entry))
+        case T.StructType():
+            content = sum((_value_bytes(value[field.name], field.dataType) for field in data_type), slot)
+        case T.UserDefinedType():
+            content = _value_bytes(F.unwrap_udt(value), data_type.sqlType())
+        case _:
+            return slot
+    return slot + F.coalesce(content, F.lit(0))
+
 
 def stored_bytes(table: DataFrame) -> int:
     """The planner's size for stored data, or for a summary of it. It follows from the sizes of the files."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the session's broadcast threshold."""
-    return stored_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def spread(table: DataFrame, unique_column: str) -> DataFrame:
     """Prepare a table for work that is heavy per row, such as cutting text into n-grams.
 
     A table too small to give every core a row group is spread over the cores. A larger one is not shuffled.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, unique_column) if stored_bytes(table) < cores * ROW_GROUP_BYTES else table
+    has_work_for_all = stored_bytes(table) >= cores * ROW_GROUP_BYTES or len(table.inputFiles()) >= cores
+    return table if has_work_for_all else table.repartition(cores, unique_column)

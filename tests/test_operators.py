@@ -8,9 +8,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logtally.operators import ordering
-from logtally.operators.joins import join_lookup, with_group_totals
+from logtally.operators.joins import hot_keys, join_lookup, with_group_totals
 from logtally.operators.prefixes import longest_prefix_match
 from logtally.operators.ranking import top_per_group
+from logtally.sources.scratch import stage, staged_size
+from logtally.sources.sizing import stored_bytes
 from tests.helpers import as_if_large, assert_same_rows, final_plan, rows_of
 from tests.invented import frame
 
@@ -52,6 +54,39 @@ def test_even_identical_rows_are_spread(spark):
         assert largest_share(joined) < 0.35 and joined.count() == 60_000
 
 
+def test_evenly_spread_keys_get_no_salts(spark):
+    rows = spark.range(100_000).select((F.col("id") % 5_000).alias("key"))
+    with as_if_large(spark):
+        assert hot_keys(rows.groupBy("key").count()).count() == 0
+        assert "Generate" not in final_plan(join_lookup(rows, spark.range(5_000).toDF("key"), ["key"]))
+
+
+def test_a_hot_key_gets_salts_in_proportion_to_its_rows(spark):
+    # A third of the rows, in parts of a quarter of one of eight tasks.
+    assert rows_of(hot_keys(skewed(spark).groupBy("key").count())) == [(None, 11), (0, 11)]
+
+
+def test_costly_rows_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = skewed(spark, 3_000).mapInArrow(counted, "id bigint, key bigint")
+    with as_if_large(spark):
+        assert len(rows_of(join_lookup(rows, spark.range(10).toDF("key"), ["key"], "left"))) == 3_000
+    assert computed.value == 3_000
+
+
+def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark):
+    lookup = stage(spark.range(30_000).select("id", F.concat(F.lit("/a" * 3_000), "id").alias("path")))
+    assert stored_bytes(lookup) < 10 << 20 and staged_size(lookup).bytes > 180_000_000
+    joined = join_lookup(spark.range(10**6), lookup, ["id"]).select(F.sum(F.length("path")))
+    assert "Broadcast" not in final_plan(joined)
+
+
 def test_positions_and_running_sums_cross_slices(spark):
     rng = random.Random(0)
     rows = [(rng.choice(["hot", "hot", str(n)]), n, rng.randrange(-5, 10**12)) for n in range(3_000)]
