@@ -16,7 +16,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> I
     """Recut batches so that each holds ``size`` bytes of ``text`` and at most one text more. No text is cut."""
     for batch in batches:
         if batch.num_rows:
-            costs = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _BYTES_PER_ROW
+            costs = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW
             cuts = np.flatnonzero(np.diff((np.cumsum(costs) - costs) // size)) + 1
             for start, end in pairwise([0, *cuts, batch.num_rows]):
                 yield batch.slice(start, end - start)
