@@ -1,9 +1,20 @@
 """Each operator applied to its whole table in a data folder, with the settings that production uses."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm import exact_dedup, mixing, near_dedup, packing, quality, url_filter
+from logtally.llm import (
+    exact_dedup,
+    language,
+    licences,
+    mixing,
+    near_dedup,
+    packing,
+    quality,
+    secret_scan,
+    surrogates,
+    url_filter,
+)
 from logtally.llm.corpus import read_documents, read_pages, whole_text
 
 # The sites and sections that are always or never crawled: verdict, host and start of the path.
@@ -15,6 +26,24 @@ SITE_RULES = (
     ("block", "com", "/de/"),
 )
 
+# The session setting that holds the key for surrogates. Spark hides settings with such names in its logs.
+SURROGATE_KEY_SETTING = "spark.logtally.surrogates.secret"
+
+# What exact_copies returns, stated for DuckDB.
+EXACT_COPIES_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+    doc_id = max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence family, and the paragraphs that state one."""
+    docs = read_documents(spark, data_dir)
+    scanned = licences.scan_licences(docs, licences.train_licence_model(docs))
+    return scanned.select("doc_id", "licence", "probability", "similarity", "notices")
+
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
@@ -35,6 +64,14 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.find_exact_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter of the documents is held out of training, to judge the model."""
+    docs = read_documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    predicted = language.identify_languages(docs, language.train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "family")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, by the site rules and then by the patterns for unwanted pages."""
     rules = url_filter.site_rules(spark, SITE_RULES).union(url_filter.pattern_rules(spark))
@@ -49,3 +86,23 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in a mix in which no source drowns the others."""
     return mixing.balance_sources(read_documents(spark, data_dir))
+
+
+def texts_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates in place of personal data, and where they stand."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, "").encode()
+    return surrogates.replace_personal_data(read_documents(spark, data_dir), key or None)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of the pattern matches, and all spans with the random tokens."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    return secret_scan.scan_secrets(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
+        F.sha2(secret_scan.span_list(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
+        secret_scan.span_list(F.col("findings")).alias("spans"),
+    )
