@@ -1,6 +1,7 @@
 """Joins of many rows, which may crowd on a few keys, with a lookup table of one or a few rows per key."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from logtally.sources.scratch import stage, staged_size
 
 # Fewer rows than this are not worth a task of their own.
 _LEAST_ROWS_PER_SALT = 64
+# Bounds a Bloom filter at 64 million bits. It lets 1% of other keys pass at 4 million keys, and half at 30 million.
+_MAX_FILTER_WORDS = 1 << 20
 
 
 def join_lookup(
@@ -51,6 +54,23 @@ def join_evenly(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return _null_safe_join(rows, lookup.hint("broadcast" if fits_broadcast(lookup) else "merge"), keys, how)
 
 
+def bloom_filtered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` the staged table ``wanted`` has, and a few more, without a shuffle.
+
+    Before a selective join, this keeps most rows where they are. The filter has a bounded size, so with very
+    many keys it only lets more rows through.
+    """
+    words = min(staged_size(wanted).rows // 4 + 1, _MAX_FILTER_WORDS)
+    key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    word = F.pmod(key_hash, F.lit(words))
+    places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52, 58))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(bloom), may_match, "left_semi")
+
+
 def hot_keys(counts: DataFrame) -> DataFrame:
     """The keys whose ``count`` would overload a task, each with the number of ``salts`` that splits it finely enough.
 

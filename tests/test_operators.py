@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logtally.operators import ordering
-from logtally.operators.joins import hot_keys, join_lookup, with_group_totals
+from logtally.operators.joins import bloom_filtered, hot_keys, join_lookup, with_group_totals
 from logtally.operators.prefixes import longest_prefix_match
 from logtally.operators.ranking import top_per_group
 from logtally.sources.scratch import stage, staged_size
@@ -87,6 +87,12 @@ def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark):
     assert "Broadcast" not in final_plan(joined)
 
 
+def test_a_bloom_filter_keeps_every_wanted_row_and_few_others(spark):
+    wanted = stage(spark.range(0, 100_000, 50))
+    passed = {key for (key,) in rows_of(bloom_filtered(spark.range(100_000), wanted, "id"))}
+    assert passed >= set(range(0, 100_000, 50)) and len(passed) < 3_000
+
+
 def test_positions_and_running_sums_cross_slices(spark):
     rng = random.Random(0)
     rows = [(rng.choice(["hot", "hot", str(n)]), n, rng.randrange(-5, 10**12)) for n in range(3_000)]
