@@ -22,6 +22,12 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> I
                 yield batch.slice(start, end - start)
 
 
+def texts_matching(texts: pa.Array, pattern: str) -> Iterator[str | None]:
+    """Each text that holds a match, or else None. The search never backtracks and copies only those texts."""
+    matches = pc.match_substring_regex(texts, pattern).to_pylist()
+    return (text.as_py() if has_match else None for text, has_match in zip(texts, matches))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one map of unsigned 64-bit integers whose outputs look independent."""
     values = values ^ (values >> np.uint64(30))

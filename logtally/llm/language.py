@@ -8,12 +8,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.batches import text_slices
+from logtally.llm.batches import text_slices, texts_matching
 from logtally.llm.corpus import texts_by_id
 from logtally.llm.language_machines import FEATURES, LanguageModel, letter_table, profile
 from logtally.operators.ranking import top_per_group
@@ -67,10 +66,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machines, is_letter = cloudpickle.loads(shared.value)
         for batch in text_slices(batches):
-            texts = zip(batch["text"].to_pylist(), pc.match_substring_regex(batch["text"], _LETTER).to_pylist())
             answers = [
-                machines.predict(profile(text, is_letter)) if has_letter and machines.families else _NO_PREDICTION
-                for text, has_letter in texts
+                machines.predict(profile(text, is_letter)) if text and machines.families else _NO_PREDICTION
+                for text in texts_matching(batch["text"], _LETTER)
             ]
             predictions = pa.RecordBatch.from_struct_array(pa.array(answers, _PREDICTION))
             yield predictions.add_column(0, "doc_id", batch["doc_id"])

@@ -12,12 +12,11 @@ from hashlib import blake2b
 from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.arrays import constant
-from logtally.llm.batches import text_slices
+from logtally.llm.batches import text_slices, texts_matching
 from logtally.llm.corpus import texts_by_id
 from logtally.llm.randomness import battery, infer_encoding
 from logtally.sources.scratch import stage
@@ -113,8 +112,7 @@ def _level(finding: Column) -> Column:
 
 def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, 1 << 20):
-        suspects = pc.if_else(pc.match_substring_regex(batch["text"], _ANYTHING), batch["text"], None)
-        findings = [_findings(text) if text else [] for text in suspects.to_pylist()]
+        findings = [_findings(text) if text else [] for text in texts_matching(batch["text"], _ANYTHING)]
         yield pa.record_batch({"doc_id": batch["doc_id"], "findings": pa.array(findings, pa.list_(_FINDING))})
 
 

@@ -10,11 +10,10 @@ from functools import reduce
 from math import prod
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.batches import text_slices
+from logtally.llm.batches import text_slices, texts_matching
 from logtally.llm.corpus import texts_by_id
 from logtally.llm.personal_data import HINT, Mention, find_mentions
 from logtally.llm.surrogate_values import candidate, format_id, in_layout_of, symbols_and_format
@@ -96,8 +95,7 @@ def _key_from(entities: DataFrame) -> bytes:
 
 
 def _mentions(texts: pa.Array) -> list[list[Mention]]:
-    suspects = pc.if_else(pc.match_substring_regex(texts, HINT), texts, None)
-    return [find_mentions(text) if text else [] for text in suspects.to_pylist()]
+    return [find_mentions(text) if text else [] for text in texts_matching(texts, HINT)]
 
 
 def _entities_per_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
