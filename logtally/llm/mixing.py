@@ -54,8 +54,8 @@ def schedule_sources(
     - ``block``, ``offset``: where the document starts in its source, which is shuffled by ``seed``. A block holds
       ``block_size`` documents, or that much of ``size``, such as a count of tokens. A size counts as 1 at least.
     - ``release``, ``deadline``, ``slot``: the block's window and its place. Equal deadlines go by source name.
-    - ``in_mix``: whether the slot lies within ``budget``, in the units of ``block_size``. A source that runs out
-      before leaves its slots empty. Without a budget the mix ends where the first source runs out.
+    - ``in_mix``: whether the block is released within ``budget``, in the units of ``block_size``. A source that
+      runs out before leaves its slots empty. Without a budget the mix ends where the first source runs out.
 
     Null is a source like any other. Rows of a source without a positive weight have no place and are not in the
     mix. Repeated rows, and rows without an id, each get a place. Other columns are not read.
@@ -78,23 +78,24 @@ def schedule_sources(
     def slot_of(block: Column) -> Column:
         return _floor_div(block, F.col("quota")) * cycle + F.col("slots")[(block % F.col("quota")).cast("int")]
 
+    start = F.col("before") - F.col("first")
+    block = _floor_div(start, F.lit(block_size))
+    release = _release(block, F.col("quota"), cycle)
     if budget is None:
         (end,) = plan.agg(F.min(slot_of(_floor_div(F.col("supply") + block_size - 1, F.lit(block_size))))).first()
+        in_mix = slot_of(block) < F.lit(end)
     else:
-        # Each source's last block may be only partly filled.
-        end = sum(-(-round(budget * quota / cycle) // block_size) for quota in quotas.values())
-    start = F.col("before") - F.col("first")
-    block = _floor_div(start, F.lit(block_size))
+        in_mix = release * block_size < budget
     return rows.join(F.broadcast(plan.drop("source")), "lane", "left").select(
         "doc_id",
         "source",
         F.coalesce(F.col("quota") / max(cycle, 1), F.lit(0.0)).alias("weight"),
         block.alias("block"),
         (start % block_size).alias("offset"),
-        _release(block, F.col("quota"), cycle).alias("release"),
+        release.alias("release"),
         _deadline(block, F.col("quota"), cycle).alias("deadline"),
         slot_of(block).alias("slot"),
-        F.coalesce(slot_of(block) < F.lit(end), F.lit(False)).alias("in_mix"),
+        F.coalesce(in_mix, F.lit(False)).alias("in_mix"),
     )
 
 
