@@ -1,7 +1,7 @@
 """Byte-level file handling that runs inside Spark tasks, where no built-in expression reaches."""
 
 import bz2
-import gzip
+import codecs
 import hashlib
 import io
 import posixpath
@@ -9,6 +9,7 @@ import sys
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from typing import BinaryIO
 from uuid import uuid4
 
 import pyarrow as pa
@@ -23,9 +24,7 @@ BLOCK_SCHEMA = pa.schema(
     [("file_id", pa.int64()), ("lines_before", pa.int64()), ("text", pa.string()), ("digest", pa.binary())]
 )
 
-# A bzip2 stream ends with this 48-bit mark, a 32-bit checksum and up to 7 bits of padding.
-_BZIP2_END_MARK = 0x177245385090
-_BZIP2_END_BYTES = 11
+_CHUNK_BYTES = 1 << 16
 
 
 def _locate(uri: str, connections: dict[str, fs.FileSystem]) -> tuple[fs.FileSystem, str]:
@@ -56,32 +55,55 @@ def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["path"])
 
 
-def check_bzip2_endings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fail on the first ``path`` that does not end as a bzip2 stream does. Reads only the last bytes."""
+def file_bytes(name: str, stream: BinaryIO) -> Iterator[bytes]:
+    """A file's bytes in small chunks, decompressed if its name marks an archive.
+
+    An archive must be a row of whole members with right checksums and nothing else, not even padding. Anything
+    less raises ``OSError``. The standard readers would take a broken later member for trailing junk.
+    """
+    is_gzip, pending = name.endswith(".gz"), b""
+    while pending := pending or stream.read(_CHUNK_BYTES):
+        if not is_gzip and not name.endswith(".bz2"):
+            yield pending
+            pending = b""
+            continue
+        member = zlib.decompressobj(zlib.MAX_WBITS | 16) if is_gzip else bz2.BZ2Decompressor()
+        while not member.eof:
+            try:
+                chunk = member.decompress(pending, _CHUNK_BYTES)
+            except (OSError, zlib.error) as error:
+                raise OSError(f"{name} is damaged: {error}") from error
+            pending = member.unconsumed_tail if is_gzip else b""
+            if not (chunk or pending or member.eof or (pending := stream.read(_CHUNK_BYTES))):
+                raise OSError(f"{name} is cut off")
+            yield chunk
+        pending = member.unused_data
+
+
+def verify_archives(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fail on the first ``path`` that cannot be decompressed to its end. Nothing of it is kept in memory."""
     connections = {}
     for uri in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
         system, path = _locate(uri, connections)
-        with system.open_input_file(path) as file:
-            file.seek(max(file.size() - _BZIP2_END_BYTES, 0))
-            ending = file.read()
-        marks = (int.from_bytes(ending, "big") >> (32 + padding) & (1 << 48) - 1 for padding in range(8))
-        if ending and _BZIP2_END_MARK not in marks:
-            raise OSError(f"{uri} is cut off or is not a bzip2 archive")
+        with system.open_input_stream(path, compression=None) as stream:
+            for _ in file_bytes(uri, stream):
+                pass
     return iter(())
 
 
 def text_blocks(name: str, content: bytes) -> Iterator[str]:
     """A file's text in blocks of whole lines, each line ended by LF. Archives are unpacked bit by bit."""
-    stream = io.BytesIO(content)
-    if content and name.endswith(".gz"):
-        stream = gzip.GzipFile(fileobj=stream)
-    elif content and name.endswith(".bz2"):
-        stream = bz2.BZ2File(stream)
-    with io.TextIOWrapper(stream, encoding="utf-8", errors="replace") as text:
-        start = text.read(1).removeprefix("\N{BYTE ORDER MARK}")
-        while block := start + text.read(BLOCK_CHARACTERS) + text.readline():
-            start = ""
-            yield block if block.endswith("\n") else block + "\n"
+    decoder = io.IncrementalNewlineDecoder(codecs.getincrementaldecoder("utf-8")("replace"), translate=True)
+    pieces, size, mark = [], 0, "\N{BYTE ORDER MARK}"
+    for text in map(decoder.decode, file_bytes(name, io.BytesIO(content))):
+        size += len(text)
+        if size >= BLOCK_CHARACTERS and "\n" in text:
+            lines, ending, text = text.rpartition("\n")
+            yield "".join([*pieces, lines, ending]).removeprefix(mark)
+            pieces, size, mark = [], len(text), ""
+        pieces.append(text)
+    if rest := "".join([*pieces, decoder.decode(b"", final=True)]).removeprefix(mark):
+        yield rest if rest.endswith("\n") else rest + "\n"
 
 
 def _file_blocks(file_id: int, name: str, content: bytes) -> Iterator[dict]:
@@ -91,7 +113,7 @@ def _file_blocks(file_id: int, name: str, content: bytes) -> Iterator[dict]:
             yield {"file_id": file_id, "lines_before": line_count, "text": block[:-1]}
             digest.update(block.encode())
             line_count += block.count("\n")
-    except (EOFError, OSError, zlib.error):
+    except OSError:
         yield {"file_id": file_id}
     else:
         yield {"file_id": file_id, "digest": digest.digest()}

@@ -9,7 +9,7 @@ to its end fails the job.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.sources.file_tasks import check_bzip2_endings
+from logtally.sources.file_tasks import verify_archives
 
 _OPTIONS = {"recursiveFileLookup": True, "ignoreCorruptFiles": False}
 _VISIBLE = "[!_.]*"
@@ -25,7 +25,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     archives = spark.read.options(**_OPTIONS, pathGlobFilter=f"{_VISIBLE}.bz2").load(path, "binaryFile")
     if archives.select("path").isEmpty():
         return _lines(text)
-    return _lines(text).union(_no_lines_unless_cut(archives))
+    return _lines(text).union(_no_lines_unless_damaged(archives))
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -34,16 +34,17 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     text = spark.readStream.options(**options, **limit, pathGlobFilter=_VISIBLE).text(path)
     archives = spark.readStream.options(**options, pathGlobFilter=f"{_VISIBLE}.bz2")
-    return _lines(text).union(_no_lines_unless_cut(archives.load(path, "binaryFile", _LISTING_SCHEMA)))
+    return _lines(text).union(_no_lines_unless_damaged(archives.load(path, "binaryFile", _LISTING_SCHEMA)))
 
 
 def _lines(text: DataFrame) -> DataFrame:
     return text.select(F.make_valid_utf8("value").alias("line"))
 
 
-def _no_lines_unless_cut(archives: DataFrame) -> DataFrame:
-    """No rows, but an error for any bzip2 file that is cut off.
+def _no_lines_unless_damaged(archives: DataFrame) -> DataFrame:
+    """No rows, but an error for any bzip2 file that is cut off or broken.
 
-    Spark's reader takes a cut between two blocks for the end of the file, and would lose the rest silently.
+    Spark's reader splits such a file by searching for block markers. It skips what it does not recognise, and
+    would lose those lines silently. Its gzip reader is strict by itself.
     """
-    return archives.select("path").mapInArrow(check_bzip2_endings, "line string")
+    return archives.select("path").mapInArrow(verify_archives, "line string")

@@ -3,6 +3,7 @@
 import bz2
 import gzip
 from collections import Counter
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -58,6 +59,7 @@ def test_a_cut_archive_fails(spark, tmp_path, name, pack, keep):
 
 def test_blocks_end_at_line_ends(monkeypatch):
     monkeypatch.setattr(file_tasks, "BLOCK_CHARACTERS", 2)
+    monkeypatch.setattr(file_tasks, "_CHUNK_BYTES", 2)
     content = f"{BOM}{BOM}abcdef\r\n\r\rx\N{LINE SEPARATOR}y\nz".encode()
     blocks = list(file_tasks.text_blocks("a", content))
     assert len(blocks) > 2 and [text for block in blocks for text in block[:-1].split("\n")] == file_lines("a", content)
@@ -178,3 +180,48 @@ def test_audit_finds_every_kind_of_damage(spark):
     rows = [(n, name, invented.START, content) for n, (name, content) in enumerate(contents.items())]
     audit = audit_uploads(invented.frame(spark, rows, "log_files"))
     assert rows_of(audit) == [(n, False, True, None, None, None, None) for n in range(len(rows))]
+
+
+def flipped(content, place):
+    return content[:place] + bytes([content[place] ^ 0xFF]) + content[place:][1:]
+
+
+def damaged_archives():
+    """Two members of 1,000 lines each, with one fault."""
+    text = "".join(f"line {n}\n" for n in range(1_000)).encode()
+    for extension, pack, marker, checksum in [("bz2", bz2.compress, 5, -3), ("gz", gzip.compress, 0, -6)]:
+        member = pack(text)
+        for part, place in {"marker": marker, "data": 200, "checksum": checksum}.items():
+            yield f"first-{part}.{extension}", flipped(member, place) + member
+            yield f"later-{part}.{extension}", member + flipped(member, place)
+        yield f"cut-then-whole.{extension}", member[:8] + member
+        yield f"padded.{extension}", member + member + bytes(8)
+
+
+DAMAGED = dict(damaged_archives())
+
+
+@pytest.mark.parametrize("name", DAMAGED)
+def test_a_fault_in_any_member_fails_the_reader(spark, tmp_path, name):
+    (tmp_path / name).write_bytes(DAMAGED[name])
+    with pytest.raises(JOB_FAILURE):
+        lines_at(spark, tmp_path)
+
+
+def test_the_audit_and_the_reload_see_the_same_faults(spark, tmp_path):
+    def intact(name):
+        return (gzip if name.endswith(".gz") else bz2).compress(b"one line")
+
+    older = [(n, name, invented.START, intact(name)) for n, name in enumerate(DAMAGED)]
+    newer = [(100 + n, name, invented.START + timedelta(days=1), DAMAGED[name]) for n, name in enumerate(DAMAGED)]
+    data_dir = invented.write_tables(tmp_path, log_files=older + newer)
+    audit = QUERIES["audit_log_files"](spark, data_dir).select("file_id", "is_damaged")
+    assert_same_rows(audit, [(file_id, file_id >= 100) for file_id, *_ in older + newer])
+    assert_same_rows(QUERIES["reload_replaced_files"](spark, data_dir), [(name, n, 1, 0) for n, name, *_ in older])
+
+
+@pytest.mark.parametrize("name", ["read_log_files", "all_reports_from_files", "stream_daily_bytes_from_files"])
+def test_a_broken_later_member_fails_the_jobs_on_uploads(spark, tmp_path, name):
+    data_dir = invented.write_tables(tmp_path, log_files=[(1, "a.bz2", invented.START, DAMAGED["later-marker.bz2"])])
+    with pytest.raises(JOB_FAILURE, match="is damaged"):
+        QUERIES[name](spark, data_dir).collect()
