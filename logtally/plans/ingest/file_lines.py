@@ -1,41 +1,64 @@
 """A stored table of the lines of uploaded files, in which only the newest upload of a name counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.measures import sum_or_zero
 from logtally.functions.periods import period_start, utc_date
-from logtally.operators.joins import join_lookup
+from logtally.operators.joins import join_evenly, join_lookup
 from logtally.operators.ranking import top_per_group
 from logtally.sources.access_log import parse_log
 from logtally.sources.scratch import cached, stage
-from logtally.sources.store import Store, Table, partitions_of
+from logtally.sources.store import FOLDERS_PER_MERGE, Store, Table, partitions_of
 from logtally.sources.uploads import is_hidden, unpack_uploads
 
-# The state of an upload is "current", "superseded", or "set_aside" if it could not be read to its end.
-UPLOADS = Table("uploads", "file_id bigint, file_name string, delivered_at timestamp, state string")
+
+def _last_states(record: DataFrame) -> DataFrame:
+    return record.groupBy("file_id", "file_name", "delivered_at").agg(F.max("state").alias("state"))
+
+
+# The state of an upload is "current", "superseded", or "set_aside" if it could not be read to its end. A change is
+# appended. The only one is from "current" to "superseded", so the last state is also the last in the alphabet.
+UPLOADS = Table("uploads", "file_id bigint, file_name string, delivered_at timestamp, state string", None, _last_states)
 LINES = Table.by_period("file_lines", "file_id bigint, file_name string, line_number bigint, line string")
 
 
 def add_uploads(store: Store, uploads: DataFrame) -> None:
     """Load the visible uploads that are not on record yet, in any order of delivery.
 
-    Lines are partitioned by the time of delivery. New ones are appended, and only the partitions that hold
-    a superseded upload are written again. Lines and record change in one commit.
+    A load only appends: the lines of the uploads that now count, and the changes to the record. The record says
+    whose lines count, so one commit replaces all lines of a file. Only the names in the load are ranked.
     """
-    record = store.read(UPLOADS)
-    new = uploads.where(~is_hidden()).join(record.select("file_id"), "file_id", "left_anti")
+    visible = uploads.where(~is_hidden())
+    names = visible.select("file_name").distinct()
+    record = stage(_last_states(join_evenly(store.read_unsettled(UPLOADS), names, ["file_name"], "left_semi")))
+    new = join_evenly(visible, record.select("file_id"), ["file_id"], "left_anti")
     with store.loading(store.next_load("uploads")) as writer, cached(unpack_uploads(new)) as unpacked:
-        period = period_start(utc_date("delivered_at"), store.period)
-        changes = stage(_with_new_states(record, new, unpacked).withColumn("period", period))
-        is_current, was_current = F.col("state") == "current", F.col("old_state").eqNullSafe("current")
-        incoming = changes.where(is_current & ~was_current).select("file_id", "file_name", "period")
-        outgoing = changes.where(was_current & ~is_current)
-        rewritten = partitions_of(LINES, outgoing)
-        kept = join_lookup(store.read(LINES, rewritten), outgoing.select("file_id"), ["file_id"], "left_anti")
-        added = join_lookup(unpacked.dropna(subset="line").drop("digest"), incoming, ["file_id"])
-        writer.replace(LINES, kept.unionByName(added), rewritten)
-        writer.replace(UPLOADS, changes)
+        states = _with_new_states(record, new, unpacked)
+        changes = stage(states.where(~F.col("state").eqNullSafe(F.col("old_state"))))
+        incoming = changes.where(F.col("state") == "current").select("file_id", "file_name", _period(store))
+        writer.append(LINES, join_lookup(unpacked.dropna(subset="line").drop("digest"), incoming, ["file_id"]))
+        writer.append(UPLOADS, changes)
+    for table in writer.written:
+        store.compact(table, FOLDERS_PER_MERGE)
+
+
+def current_lines(store: Store) -> DataFrame:
+    """The lines of the newest readable upload of each name."""
+    current = store.read(UPLOADS).where(F.col("state") == "current").select("file_id")
+    return store.read(LINES).join(current, "file_id", "left_semi")
+
+
+def drop_superseded_lines(store: Store) -> None:
+    """Rewrite the partitions that still hold lines which no longer count. This is upkeep, to be run now and then."""
+    superseded = stage(store.read(UPLOADS).where(F.col("state") == "superseded").select("file_id"))
+    stale = partitions_of(LINES, store.read(LINES).select("file_id", "period").distinct().join(superseded, "file_id"))
+    with store.loading(store.next_load("upkeep")) as writer:
+        writer.replace(LINES, store.read(LINES, stale).join(superseded, "file_id", "left_anti"), stale)
+
+
+def _period(store: Store) -> Column:
+    return period_start(utc_date("delivered_at"), store.period).alias("period")
 
 
 def _with_new_states(record: DataFrame, new: DataFrame, unpacked: DataFrame) -> DataFrame:
@@ -52,10 +75,10 @@ def _with_new_states(record: DataFrame, new: DataFrame, unpacked: DataFrame) ->
 
 def current_files(store: Store) -> DataFrame:
     """Per file name: the upload that counts, and the number and bytes of its stored lines."""
+    current = store.read(UPLOADS).where(F.col("state") == "current")
     totals = (
         parse_log(store.read(LINES))
         .groupBy("file_id")
         .agg(F.count("*").alias("line_count"), sum_or_zero("bytes").alias("total_bytes"))
     )
-    current = store.read(UPLOADS).where(F.col("state") == "current")
     return current.join(totals, "file_id", "left").select("file_name", *totals.columns).fillna(0)

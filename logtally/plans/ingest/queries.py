@@ -42,7 +42,7 @@ def repair_damaged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content of each day of the stored log, after a full load and the reload of one day."""
-    store, lines = store_for(spark, data_dir, "access_log"), read_table(spark, data_dir, "access_log")
+    store, lines = store_for(spark), read_table(spark, data_dir, "access_log")
     day_table.add_lines(store, Load("access_log"), lines)
     day_table.reload_day(store, DEFAULT_DAY, lines)
     return day_table.stored_days(store)
@@ -50,7 +50,7 @@ def load_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_daily_client_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored totals per day and client, built up load by load with the last load delivered twice."""
-    store = store_for(spark, data_dir, "access_log")
+    store = store_for(spark)
     loads = successive_loads(read_log(spark, data_dir), "collected_at")
     for load, log in loads + loads[-1:]:
         client_days.add_lines(store, load, log)
@@ -59,7 +59,7 @@ def upsert_daily_client_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_replaced_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest readable upload of each file name, after loading all uploads in order of delivery."""
-    store = store_for(spark, data_dir, "log_files")
+    store = store_for(spark)
     for _, uploads in successive_loads(read_table(spark, data_dir, "log_files"), "delivered_at"):
         file_lines.add_uploads(store, uploads)
     return file_lines.current_files(store)

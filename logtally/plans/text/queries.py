@@ -33,7 +33,7 @@ def ngram_size_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored 3-gram counts, built up load by load with the last load delivered twice."""
-    store = store_for(spark, data_dir, "text_lines")
+    store = store_for(spark)
     loads = successive_loads(read_spread(spark, data_dir, "text_lines"), "added_on")
     for load, lines in loads + loads[-1:]:
         stored_counts.add_text(store, load, lines, n=3)

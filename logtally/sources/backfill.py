@@ -8,24 +8,20 @@ from pyspark.sql import functions as F
 
 from logtally.sources.filesystem import FileSystem
 from logtally.sources.scratch import scratch_path
-from logtally.sources.store import Load, Store
-from logtally.sources.tables import SCHEMAS, read_table, table_bytes, table_path
+from logtally.sources.store import DEFAULT_PERIOD, Load, Store
+from logtally.sources.tables import SCHEMAS, read_table, table_path
 
 BATCHES = 3
 
-# Below this much input, a partition per day would hold little more than file overhead.
-DAILY_PARTITIONS_FROM_BYTES = 32 << 30
-
 _TO_AND_FROM_NUMBER = {
     "timestamp": (F.unix_micros, F.timestamp_micros),
     "date": (F.unix_date, F.date_from_unix_date),
 }
 
 
-def store_for(spark: SparkSession, data_dir: str, name: str) -> Store:
-    """An empty store in the shared folder, with partitions that suit the size of the input table."""
-    is_large = table_bytes(spark, data_dir, name) >= DAILY_PARTITIONS_FROM_BYTES
-    return Store(spark, scratch_path(spark, "store"), "day" if is_large else "month")
+def store_for(spark: SparkSession, period: str = DEFAULT_PERIOD) -> Store:
+    """An empty store in the shared folder, for the run of one job."""
+    return Store(spark, scratch_path(spark, "store"), period)
 
 
 def successive_loads(rows: DataFrame, arrival: str, count: int = BATCHES) -> list[tuple[Load, DataFrame]]:

@@ -61,6 +61,10 @@ class FileSystem:
         if not self._fs.rename(self._path(draft), self._path(path)):
             raise OSError(f"could not rename {draft} to {path}")
 
+    def remove(self, own_folder: str) -> None:
+        """Remove a folder that the caller has made itself, under a new and unique name, in this run."""
+        self._fs.delete(self._path(own_folder), True)
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a new folder in ``parent``, and remove that new folder when the block ends."""
@@ -68,4 +72,4 @@ class FileSystem:
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self.remove(folder)

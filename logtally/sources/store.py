@@ -4,12 +4,15 @@ A load writes its rows to new folders and then publishes one small commit file,
 folders of every partition and the loads taken so far. Readers therefore see all of a load or none of it,
 across all tables of the store; a load that comes again is recognised; and a stopped load changes nothing.
 
-Files are never changed or removed. A store has one writer at a time.
+Files are never changed. A writer removes only folders that it wrote itself, some time after it replaced them.
+A store has one writer at a time.
 """
 
 import copy
 import json
-from collections.abc import Collection, Iterator, Sequence
+import time
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
@@ -25,13 +28,26 @@ from logtally.sources.scratch import cached
 # Spark's folder name for the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Lines come weeks late, so every load touches weeks. Shorter partitions would add files and save little.
+DEFAULT_PERIOD = "week"
+
+# How many small folders the jobs let pile up in a partition before they compact it.
+FOLDERS_PER_MERGE = 8
+
+# A folder's name has this letter once for each time that its rows were merged.
+_MERGE_MARK = "m"
+
 
 class Table(NamedTuple):
-    """A table's declaration. Partition values must be plain: dates, numbers or simple words."""
+    """A table's declaration. Partition values must be plain: dates, numbers or simple words.
+
+    A table may be kept as appended changes. ``settle`` then turns any of its rows into fewer that mean the same.
+    """
 
     name: str
     schema: str
     partition_by: str | None = None
+    settle: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     @classmethod
     def by_period(cls, name: str, schema: str) -> "Table":
@@ -56,14 +72,18 @@ class Store:
     """A folder of tables that change together.
 
     ``period`` is the length of the calendar partitions that jobs lay their tables out by. It is fixed by
-    the first load; a store that is opened again keeps its own.
+    the first load; a store that is opened again keeps its own. Readers have ``retention_seconds`` to finish
+    with a folder that has been replaced.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period: str = "day"):
+    def __init__(self, spark: SparkSession, folder: str, period: str = DEFAULT_PERIOD, retention_seconds: int = 86_400):
         self.spark = spark
         self.files = FileSystem(spark, folder)
         self.folder = self.files.qualify(folder)
         self._commit = {"version": 0, "period": period, "loads": {}, "tables": {}}
+        self._retention_seconds = retention_seconds
+        # The folders that this object has committed, each with the time at which it fell out of use, if it has.
+        self._own_folders: dict[str, float | None] = {}
 
     @property
     def period(self) -> str:
@@ -81,27 +101,36 @@ class Store:
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some partitions of it, as of the last finished load."""
-        base = f"{self.folder}/{table.name}"
-        paths = [
-            f"{base}/{folder}"
-            for partition, folders in self._folders(table).items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        schema = StructType.fromDDL(table.schema)
-        if not paths:
+        return table.settle(self.read_unsettled(table, partitions))
+
+    def read_unsettled(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows as they were written, for a caller that picks some keys first and settles only those."""
+        wanted = (folders for name, folders in self._folders(table).items() if partitions is None or name in partitions)
+        return self.read_folders(table, [folder for folders in wanted for folder in folders])
+
+    def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        base, schema = f"{self.folder}/{table.name}", StructType.fromDDL(table.schema)
+        if not folders:
             return self.spark.range(0).limit(0).to(schema)
         with few_listing_tasks(self.spark):
-            return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
+            reader = self.spark.read.schema(schema).option("basePath", base)
+            return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
 
     @contextmanager
-    def unseen(self, table: Table, rows: DataFrame, key: str) -> Iterator[DataFrame]:
-        """The distinct ``rows`` whose ``key`` the table lacks.
+    def unseen(self, table: Table, rows: DataFrame, key: str, instant: str | None = None) -> Iterator[DataFrame]:
+        """The distinct ``rows`` whose integer ``key`` the table lacks.
 
-        Rows with one key must be copies. They then share a partition, and no other needs to be searched.
+        Rows with one key must be copies. So only their partitions are searched, and in those only their ranges
+        of ``key`` and of the timestamp ``instant``, which lets Parquet skip what earlier loads wrote.
         """
+        ranges = [F.format_string(f"{key} BETWEEN %s AND %s", F.min(key), F.max(key))]
+        if instant:
+            ends = F.unix_micros(F.min(instant)), F.unix_micros(F.max(instant))
+            ranges.append(F.format_string(f"{instant} BETWEEN timestamp_micros(%s) AND timestamp_micros(%s)", *ends))
+        partition = F.coalesce(F.col(table.partition_by).cast("string"), F.lit(NULL_PARTITION))
         with cached(rows.distinct()) as distinct:
-            stored = self.read(table, partitions_of(table, distinct))
+            extents = dict(distinct.groupBy(partition).agg(F.concat_ws(" AND ", *ranges)).collect())
+            stored = self.read(table, extents).where(" OR ".join(extents.values()) or "false")
             yield distinct.join(stored.select(key), key, "left_anti")
 
     @contextmanager
@@ -112,18 +141,23 @@ class Store:
         commit = copy.deepcopy(self._latest())
         commit["version"] += 1
         commit["loads"][load.source] = load.number
-        yield Writer(self, commit["version"], commit["tables"])
+        writer = Writer(self, commit["version"], commit["tables"])
+        yield writer
         draft = f"{self.folder}/_commits/.draft-{uuid4().hex}"
         self.files.write_text(draft, json.dumps(commit))
         self.files.publish(draft, self._commit_path(commit["version"]))
         self._commit = commit
+        self._own_folders |= dict.fromkeys(writer.new_folders)
+        self._expire()
+
+    def compact(self, table: Table, fan_in: int = 2) -> None:
+        """Wherever a partition has ``fan_in`` folders that were merged equally often, merge them into one.
 
-    def compact(self, table: Table) -> None:
-        """Rewrite the partitions that several loads have appended to, so that each is one folder again."""
-        scattered = [partition for partition, folders in self._folders(table).items() if len(folders) > 1]
-        if scattered:
+        After n loads, a partition has at most ``fan_in * log n`` folders, and a row was rewritten ``log n`` times.
+        """
+        while crowded := _crowded_folders(self._folders(table), fan_in):
             with self.loading(self.next_load("compaction")) as writer:
-                writer.replace(table, self.read(table, scattered), scattered)
+                writer.merge_folders(table, crowded)
 
     def unused_folders(self, table: Table) -> list[str]:
         """The folders of replaced partitions and stopped loads, which the current table does not need."""
@@ -133,6 +167,15 @@ class Store:
             found = [f"{write}/{name}" for write in found for name in self.files.names(f"{base}/{write}")]
         return sorted(f"{base}/{folder}" for folder in set(found).difference(*self._folders(table).values()))
 
+    def _expire(self) -> None:
+        now, tables = time.monotonic(), self._commit["tables"]
+        in_use = {f"{name}/{folder}" for name in tables for folders in tables[name].values() for folder in folders}
+        for folder in self._own_folders.keys() - in_use:
+            self._own_folders[folder] = self._own_folders[folder] or now
+            if now - self._own_folders[folder] >= self._retention_seconds:
+                self.files.remove(f"{self.folder}/{folder}")
+                del self._own_folders[folder]
+
     def _folders(self, table: Table) -> dict[str, list[str]]:
         return self._latest()["tables"].get(table.name, {})
 
@@ -160,6 +203,8 @@ class Writer:
         self.store = store
         self._version = version
         self._tables = tables
+        self.written: set[Table] = set()
+        self.new_folders: list[str] = []
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows and keep the stored ones."""
@@ -167,22 +212,17 @@ class Writer:
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Put ``rows`` in the place of these partitions, or of the whole table."""
-        folder = f"write=v{self._version}-{uuid4().hex}"
-        path = f"{self.store.folder}/{table.name}/{folder}"
-        schema = StructType.fromDDL(table.schema)
-        rows = rows.select(*schema.names).to(schema)
-        if table.partition_by:
-            # Rebalancing gives a small partition one file and splits a large one between tasks.
-            rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by).parquet(path)
-            written = {name.partition("=")[2]: f"{folder}/{name}" for name in self.store.files.names(path)}
-        else:
-            rows.write.parquet(path)
-            written = {"": folder}
         current = self._tables.setdefault(table.name, {})
         for partition in list(current) if partitions is None else partitions:
             current.pop(partition, None)
-        for partition, location in written.items():
-            current.setdefault(partition, []).append(location)
+        self._write(table, rows, merges=0)
+
+    def merge_folders(self, table: Table, folders: set[str]) -> None:
+        """Put the settled rows of these folders in their place."""
+        current = self._tables[table.name]
+        left = {partition: [folder for folder in own if folder not in folders] for partition, own in current.items()}
+        self._tables[table.name] = {partition: own for partition, own in left.items() if own}
+        self._write(table, table.settle(self.store.read_folders(table, folders)), max(map(_merges, folders)) + 1)
 
     def merge(self, table: Table, rows: DataFrame, keys: Sequence[str], combine: Sequence[Column]) -> None:
         """Insert rows with new keys and ``combine`` the others with their stored rows.
@@ -196,3 +236,32 @@ class Writer:
             touched = partitions_of(table, rows)
             both = self.store.read(table, touched).unionByName(rows)
             self.replace(table, both.groupBy(table.partition_by, *keys).agg(*combine), touched)
+
+    def _write(self, table: Table, rows: DataFrame, merges: int) -> None:
+        folder = f"write={_MERGE_MARK * merges}v{self._version}-{uuid4().hex}"
+        path = f"{self.store.folder}/{table.name}/{folder}"
+        schema = StructType.fromDDL(table.schema)
+        rows = rows.select(*schema.names).to(schema)
+        if table.partition_by:
+            # Rebalancing gives a small partition one file and splits a large one between tasks.
+            rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by).parquet(path)
+            written = {name.partition("=")[2]: f"{folder}/{name}" for name in self.store.files.names(path)}
+        else:
+            (rows.hint("rebalance") if merges else rows).write.parquet(path)
+            written = {"": folder}
+        self.written.add(table)
+        for partition, location in written.items():
+            self._tables[table.name].setdefault(partition, []).append(location)
+            self.new_folders.append(f"{table.name}/{location}")
+
+
+def _merges(folder: str) -> int:
+    return folder.partition("-")[0].count(_MERGE_MARK)
+
+
+def _crowded_folders(partitions: dict[str, list[str]], fan_in: int) -> set[str]:
+    """Of the folders that have enough like ones in their partition, those that were merged least often."""
+    tiers = {folder: (partition, _merges(folder)) for partition, folders in partitions.items() for folder in folders}
+    full = {tier for tier, count in Counter(tiers.values()).items() if count >= max(fan_in, 2)}
+    lowest = min((merges for _, merges in full), default=None)
+    return {folder for folder, tier in tiers.items() if tier in full and _merges(folder) == lowest}

@@ -15,7 +15,7 @@ def ingest_lines(log: DataFrame, store: Store, every: str | None = None) -> Stre
     """Append each ``line_id`` once, however much later it is sent again."""
 
     def write(writer: Writer, batch: DataFrame) -> None:
-        with store.unseen(LINES, batch, "line_id") as new:
+        with store.unseen(LINES, batch, "line_id", "collected_at") as new:
             writer.append(LINES, new)
 
     period = period_start(utc_date("collected_at"), store.period).alias("period")

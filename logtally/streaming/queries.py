@@ -21,7 +21,7 @@ BYTES_PER_TASK = 1 << 30
 
 
 def _catch_up(job: Callable[[DataFrame, Store], StreamingQuery], spark: SparkSession, data_dir: str) -> Store:
-    store = store_for(spark, data_dir, "access_log")
+    store = store_for(spark)
     # Partitions of stream state are not adapted to the data as those of a batch job are.
     tasks = max(spark.sparkContext.defaultParallelism, table_bytes(spark, data_dir, "access_log") // BYTES_PER_TASK)
     with temporary_scratch(spark), unless_set(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
@@ -48,7 +48,7 @@ def stream_hourly_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All client sessions, extended and joined as lines arrive in any order."""
-    return _catch_up(sessions.keep_sessions_current, spark, data_dir).read(sessions.SESSIONS).drop("periods")
+    return sessions.current_sessions(_catch_up(sessions.keep_sessions_current, spark, data_dir))
 
 
 def stream_not_found_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def stream_not_found_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_bytes_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals per day and status over a watched folder of log files."""
-    store = store_for(spark, data_dir, "log_files")
+    store = store_for(spark)
     with temporary_scratch(spark), few_listing_tasks(spark):
         folder = scratch_path(spark, "log-files")
         file_count = export_uploads(read_spread(spark, data_dir, "log_files").where(~is_hidden()), folder)
@@ -69,7 +69,7 @@ def stream_daily_bytes_from_files(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of character pairs for each text collection."""
-    store = store_for(spark, data_dir, "text_lines")
+    store = store_for(spark)
     with temporary_scratch(spark):
         totals.count_ngrams(stream_table(spark, data_dir, "text_lines"), store, n=2).awaitTermination()
     return store.read(totals.ngram_table(2))

@@ -6,19 +6,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logtally.functions.measures import hits_and_bytes, sums
 from logtally.functions.periods import period_start, utc_date
+from logtally.operators.joins import join_evenly
 from logtally.operators.sessions import event_spans, merge_spans
 from logtally.plans.visits.sessions import GAP_SECONDS
 from logtally.sources.access_log import having
-from logtally.sources.scratch import cached
+from logtally.sources.scratch import cached, stage
 from logtally.sources.store import Store, Table, Writer
 from logtally.streaming.sink import write_batches
 
-# A partition is named by the day numbers of the periods in which its sessions start and end.
-SESSIONS = Table(
-    "sessions",
-    "client_ip string, session_start timestamp, session_end timestamp, hits bigint, total_bytes bigint, periods string",
-    partition_by="periods",
-)
+_SESSION = "client_ip string, session_start timestamp, session_end timestamp, hits bigint, total_bytes bigint"
+
+
+def _cancel_out(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(changes.drop("change").columns).agg(*sums("change")).where(F.col("change") != 0)
+
+
+# A row adds a session, or with a ``change`` of -1 withdraws one that has grown since. A partition is named by the
+# day numbers of the periods in which its sessions start and end.
+SESSIONS = Table("sessions", f"{_SESSION}, periods string, change bigint", "periods", _cancel_out)
+
+
+def current_sessions(store: Store) -> DataFrame:
+    """The sessions as of the last finished batch."""
+    return store.read(SESSIONS).drop("periods", "change")
 
 
 def keep_sessions_current(
@@ -26,8 +36,8 @@ def keep_sessions_current(
 ) -> StreamingQuery:
     """Merge each batch into the stored sessions; a late line may extend one or join two.
 
-    Partition names tell which stretch of time their sessions cover. A batch rewrites only the partitions
-    within reach of its lines, even if a session among them began months ago.
+    Partition names tell which stretch of time their sessions cover. A batch looks up its own clients in the
+    partitions within its reach, and appends only the sessions that it changes.
     """
     length = store.period
 
@@ -39,10 +49,13 @@ def keep_sessions_current(
             reach = spans.select(period("session_start", -gap_seconds), period("session_end", gap_seconds))
             stretches = reach.distinct().collect()
             touched = [name for name in store.partitions(SESSIONS) if _overlaps(name, stretches)]
-            both = store.read(SESSIONS, touched).drop("periods").unionByName(spans)
-            sessions = merge_spans(both, ["client_ip"], gap_seconds, sums("hits", "total_bytes"))
+            clients = spans.select("client_ip").distinct()
+            stored = join_evenly(store.read_unsettled(SESSIONS, touched), clients, ["client_ip"], "left_semi")
+            before = stage(_cancel_out(stored).drop("periods", "change"))
+            after = merge_spans(before.unionByName(spans), ["client_ip"], gap_seconds, sums("hits", "total_bytes"))
+            changes = after.withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1)))
             name = F.concat_ws("_", period("session_start"), period("session_end"))
-            writer.replace(SESSIONS, sessions.withColumn("periods", name), touched)
+            writer.append(SESSIONS, _cancel_out(changes).withColumn("periods", name))
 
     requests = having(log, "request_time").select("client_ip", "request_time", "bytes")
     return write_batches(requests, store, SESSIONS.name, write, every)

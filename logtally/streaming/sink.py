@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from logtally.sources.scratch import temporary_scratch
-from logtally.sources.store import Load, Store, Writer
+from logtally.sources.store import FOLDERS_PER_MERGE, Load, Store, Writer
 
 
 def write_batches(
@@ -21,7 +21,8 @@ def write_batches(
 
     It runs a batch ``every`` so often, such as ``"1 minute"``, or without that until it has caught up.
     The checkpoint lies in the store, so a job that is started again resumes. If it stopped between the
-    store's commit and Spark's, the batch comes again and is recognised by its number.
+    store's commit and Spark's, the batch comes again and is recognised by its number. The small folders that
+    batches append are merged as they pile up.
     """
 
     def deliver(batch: DataFrame, number: int) -> None:
@@ -29,6 +30,8 @@ def write_batches(
         if number == expected:
             with temporary_scratch(store.spark), store.loading(Load(name, number)) as writer:
                 write(writer, batch)
+            for table in writer.written:
+                store.compact(table, FOLDERS_PER_MERGE)
         elif number == expected - 1:
             # Spark saves its own state only for rows that are consumed.
             batch.write.format("noop").mode("append").save()

@@ -11,9 +11,9 @@ from logtally.functions.measures import sums
 from logtally.plans.ingest import client_days, day_table, file_lines
 from logtally.plans.reports.questions import bytes_on_date
 from logtally.plans.text import stored_counts
-from logtally.sources.backfill import successive_loads
-from logtally.sources.store import Load, Store, Table
-from tests.helpers import rows_of, stopped_before_commit
+from logtally.sources.backfill import store_for, successive_loads
+from logtally.sources.store import FOLDERS_PER_MERGE, Load, Store, Table
+from tests.helpers import final_plan, rows_of, settings, stopped_before_commit
 from tests.invented import START, frame, line, log_of, log_rows
 
 COUNTS = Table("counts", "key string, n bigint, part int", partition_by="part")
@@ -134,7 +134,7 @@ def test_only_a_newer_readable_upload_replaces_a_file(spark, reopen):
         file_lines.add_uploads(reopen(), frame(spark, rows, "log_files"))
 
     def stored():
-        return rows_of(reopen().read(file_lines.LINES).select("file_id", "line_number", "line"))
+        return rows_of(file_lines.current_lines(reopen()).select("file_id", "line_number", "line"))
 
     first, other = (5, "a.gz", 1, gzip.compress(b"one\ntwo")), (6, "b", 1, b"other")
     older, cut = (7, "a.gz", 0, gzip.compress(b"old")), (8, "a.gz", 9, gzip.compress(b"cut")[:-1])
@@ -148,3 +148,38 @@ def test_only_a_newer_readable_upload_replaces_a_file(spark, reopen):
     assert stored() == [(1, 1, "new"), (6, 1, "other")]
     states = dict(rows_of(reopen().read(file_lines.UPLOADS).select("file_id", "state")))
     assert states == {1: "current", 5: "superseded", 6: "current", 7: "superseded", 8: "set_aside"}
+    assert reopen().read(file_lines.LINES).count() == 4
+    file_lines.drop_superseded_lines(reopen())
+    assert rows_of(reopen().read(file_lines.LINES).select("file_id", "line_number", "line")) == stored()
+
+
+def test_a_jobs_store_is_laid_out_like_any_other(spark, reopen):
+    assert store_for(spark).period == reopen().period and store_for(spark, "day").period == "day"
+
+
+def test_fifty_loads_leave_few_folders_and_only_own_ones_are_removed(spark, reopen, tmp_path):
+    def append(store, number):
+        with store.loading(Load("feed", number)) as writer:
+            writer.append(COUNTS, frame(spark, [("a", number, 1)], COUNTS.schema))
+        store.compact(COUNTS, FOLDERS_PER_MERGE)
+
+    append(reopen(), 0)
+    store = Store(spark, str(tmp_path / "a store"), retention_seconds=0)
+    for number in range(1, 50):
+        append(store, number)
+    assert rows_of(reopen().read(COUNTS)) == [("a", number, 1) for number in range(50)]
+    assert len(store.read(COUNTS).inputFiles()) == 6 + 2
+    assert max(path.stat().st_size for path in (tmp_path / "a store" / "_commits").iterdir()) < 1_000
+    assert [Path(folder).parent.name.partition("-")[0] for folder in store.unused_folders(COUNTS)] == ["write=v1"]
+
+
+def test_known_keys_are_looked_for_only_in_the_ranges_of_a_load(spark, reopen):
+    table = Table("seen", "id bigint, at timestamp, part int", "part")
+    rows = frame(spark, [(n, START + timedelta(seconds=n), 1) for n in range(10)], table.schema)
+    with reopen().loading(Load("first")) as writer:
+        writer.append(table, rows.where("id < 8"))
+    with reopen().unseen(table, rows.where("id >= 6"), "id", "at") as new:
+        assert rows_of(new.select("id")) == [(8,), (9,)]
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            plan = final_plan(new)
+    assert "GreaterThanOrEqual(id,6)" in plan and "GreaterThanOrEqual(at," in plan

@@ -17,7 +17,7 @@ from logtally.sources.backfill import stream_table
 from logtally.sources.store import Load, Store
 from logtally.sources.tables import SCHEMAS, table_path
 from logtally.sources.text_files import stream_lines
-from logtally.streaming import alerts, ingest, reports, sessions, totals
+from logtally.streaming import alerts, ingest, reports, sessions, sink, totals
 from tests.helpers import assert_same_rows, rows_of, run_sql, stopped_before_commit
 from tests.invented import arrow_table, line, log_rows
 
@@ -33,7 +33,7 @@ class Feed:
 
     @property
     def store(self):
-        return Store(self.spark, str(self.folder / "store"))
+        return Store(self.spark, str(self.folder / "store"), "day")
 
     def deliver(self, rows):
         pq.write_table(rows, self.folder / "in" / f"{len(os.listdir(self.folder / 'in'))}.parquet")
@@ -59,7 +59,7 @@ def stored(table):
 JOBS = {
     "stream_log_ingest": (ingest.ingest_lines, stored(ingest.LINES)),
     "stream_hourly_status": (totals.total_hourly_status, stored(totals.HOURLY)),
-    "stream_client_sessions": (sessions.keep_sessions_current, stored(sessions.SESSIONS)),
+    "stream_client_sessions": (sessions.keep_sessions_current, sessions.current_sessions),
     "stream_not_found_alerts": (alerts.alert_on_scans, stored(alerts.ALERTS)),
     "stream_ngram_counts": (totals.count_ngrams, stored(totals.ngram_table(2))),
     "stream_running_reports": (
@@ -97,12 +97,31 @@ def test_a_new_checkpoint_cannot_add_to_an_old_store(spark, tmp_path):
 def test_a_late_line_joins_two_sessions_across_midnight(spark, tmp_path):
     feed = Feed(spark, tmp_path, sessions.keep_sessions_current)
     feed.take(line(at=MIDNIGHT - 1_700), line(at=MIDNIGHT + 1_900), line(at=MIDNIGHT + 5 * 86_400))
-    before = feed.store.read(sessions.SESSIONS)
+    before = sessions.current_sessions(feed.store)
     feed.take(line(at=MIDNIGHT + 100))
-    after = feed.store.read(sessions.SESSIONS)
+    after = sessions.current_sessions(feed.store)
     assert rows_of(before.select("hits")) == [(1,), (1,), (1,)]
     assert rows_of(after.select("hits")) == [(1,), (3,)]
-    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 1
+    assert set(before.inputFiles()) < set(after.inputFiles())
+
+
+def test_a_late_line_writes_only_the_session_that_it_changes(spark, tmp_path):
+    feed = Feed(spark, tmp_path, sessions.keep_sessions_current)
+    feed.take(*(line(f"client{n}", at=at) for n in range(200) for at in (0, 9_000)))
+    before = feed.store.read_unsettled(sessions.SESSIONS)
+    feed.take(line("client7", at=60))
+    written = set(feed.store.read_unsettled(sessions.SESSIONS).inputFiles()) - set(before.inputFiles())
+    changes = spark.read.parquet(*written).select("client_ip", "hits", "change")
+    assert rows_of(changes) == [("client7", 1, -1), ("client7", 2, 1)]
+
+
+def test_the_sink_merges_the_folders_that_batches_append(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "FOLDERS_PER_MERGE", 2)
+    feed = Feed(spark, tmp_path, sessions.keep_sessions_current)
+    feed.take(line())
+    feed.take(line(at=60))
+    stored = feed.store.read_unsettled(sessions.SESSIONS)
+    assert rows_of(stored.select("hits", "change")) == [(2, 1)] and len(stored.inputFiles()) == 1
 
 
 def test_an_alert_is_stored_at_the_limit_and_then_updated(spark, tmp_path):
