@@ -1,167 +1,66 @@
 """The longest strings that many texts have in common.
 
-Strings are grown from the positions where a frequent one starts, and the length doubles with every pass.
-Positions are kept beside their text and never shuffled; only partial counts are. A string that follows the
-same character wherever it occurs is not grown, because the string that starts one earlier covers it. A long
-passage that is often repeated is therefore followed from one position, in a logarithmic number of passes.
+Every position searches for the longest frequent string that starts there, first in growing steps and then in
+shrinking ones. Each pass counts the fingerprints of the strings that are being tried. So a position costs a few
+fixed-size rows per pass at any length, passes are logarithmic in the longest result, and text is cut out only for
+the result. Positions are never shuffled; only partial counts are.
+
+All occurrences of a string that has no frequent extension take the same steps, so its count is exact. Other strings
+may be undercounted and end a search early, but they begin a longer result and are dropped for that.
 """
 
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.arrays import integer_array
-from logtally.sources.scratch import stage
-
-# From this length on, it pays to find out first which lengths are worth counting.
-LONG_STRING = 2_048
-
-_FIRST_LENGTH = 4
-_PIECE_BITS = 5
-_LINE_BREAK = "\n"
+from logtally.operators.substring_tasks import count_next_lengths, longest_strings, spell_out
+from logtally.sources.scratch import stage, staged_size
 
-# Bounds both what is collected between passes and the size of the filter that is built from it.
-_MAX_FILTER_SLOTS = 1 << 22
+_FINGERPRINT = ["high", "low"]
 
 
 def maximal_frequent_substrings(texts: DataFrame, min_weight: int) -> DataFrame:
     """For rows of ``text`` and ``weight``, each frequent ``substring`` that lies in no longer frequent one.
 
     A string is frequent if the texts that hold it, within one line, have a ``weight`` of ``min_weight`` or more.
+    The frequent fingerprints go to every task. With a threshold of 1% of all weight, a pass finds at most 400
+    times the mean length of a text, however many texts there are.
     """
-    # With a line break in front, every position has a character before it; positions count from 0.
-    texts = texts.where(F.col("text") != "").select(
-        F.concat(F.lit(_LINE_BREAK), F.replace("text", F.lit("\r"), F.lit(_LINE_BREAK))).alias("text"),
-        "weight",
-        F.sequence(F.lit(0), F.length("text") - 1).alias("starts"),
-    )
-    found, known, reach = [], 0, _FIRST_LENGTH
+    texts = searching = texts.where(F.col("text") != "").select(F.make_valid_utf8("text").alias("text"), "weight")
+    verdicts, counted = [], []
     while True:
-        frequent = stage(_count_extensions(_runs(texts, reach), known, reach).where(F.col("weight") >= min_weight))
-        found.append(frequent)
-        growing = frequent.where((F.length("substring") == reach) & ~F.col("is_covered"))
-        slots = growing.select(_slot(F.col("substring"), _MAX_FILTER_SLOTS)).distinct().collect()
-        if not slots:
-            return _maximal(reduce(DataFrame.union, found))
-        texts = stage(_keep_starts(texts, reach, [slot for (slot,) in slots]))
-        known, reach = reach, 2 * reach
-
-
-def _indexed(texts: DataFrame, reach: int) -> tuple[DataFrame, Callable[[Column, int, int], Column]]:
-    """Add the text as overlapping pieces, since UTF-8 cannot be indexed, and return a way to cut from them.
-
-    That function gives some characters from a start, or with an offset of -1 from just before it.
-    """
-    bits = max(_PIECE_BITS, reach.bit_length())
-    stride = 1 << bits
-    pieces = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{1,{stride + reach}}})).{{1,{stride}}}"))
-
-    def cut(start: Column, offset: int, length: int) -> Column:
-        piece = F.col("pieces")[F.shiftright(start, bits)]
-        return F.substring(piece, start.bitwiseAND(stride - 1) + (offset + 2), length)
-
-    # Behind a generator, the pieces are made once per text and not inlined into the function of each start.
-    return texts.withColumn("pieces", F.explode(F.array(pieces))), cut
-
-
-def _slot(substring: Column, slots: int) -> Column:
-    return F.pmod(F.hash(substring), F.lit(slots))
-
-
-def _runs(texts: DataFrame, reach: int) -> DataFrame:
-    """Per start: the ``run`` of up to ``reach`` characters from it, and the code of the one ``before`` it.
-
-    ``previous`` is the run that sorts before it in the same text. Runs with a common beginning are neighbours
-    in that order, so each string of a text is new in just one of them.
-    """
-    texts, cut = _indexed(texts, reach)
-
-    def window(start: Column) -> Column:
-        return F.concat(cut(start, 0, reach), F.lit(_LINE_BREAK), cut(start, -1, 1))
-
-    shifted = F.slice(F.array_prepend("window", ""), 1, F.size("window"))
-    neighbours = F.arrays_zip("window", shifted.alias("previous"))
+        tried = stage(_in_tasks(searching, count_next_lengths, "weight bigint, text string", verdicts))
+        weights = tried.dropna(subset="high").groupBy(_FINGERPRINT).agg(F.sum("weight").alias("weight"))
+        frequent = weights.where(F.col("weight") >= min_weight).toArrow()
+        counted.append(texts.sparkSession.createDataFrame(frequent, weights.schema))
+        if not staged_size(tried).rows:
+            break
+        verdicts.append(_in_order(frequent))
+        searching = tried.dropna(subset="text").select("text", "weight")
+
+    ends = _in_tasks(texts, longest_strings, "length bigint, covered_any boolean", verdicts)
+    uncovered = ends.groupBy(*_FINGERPRINT, "length").agg(F.max("covered_any").alias("covered")).where("NOT covered")
+    wanted = _in_order(uncovered.drop("covered").toArrow())
+    spelt = _in_tasks(texts, spell_out, "substring string, extends boolean", verdicts, wanted)
     return (
-        texts.select("weight", F.sort_array(F.transform("starts", window)).alias("window"))
-        .select("weight", F.inline(neighbours))
-        .select(
-            "weight",
-            F.substring_index("window", _LINE_BREAK, 1).alias("run"),
-            F.substring_index("previous", _LINE_BREAK, 1).alias("previous"),
-            F.ascii(F.substring("window", -1, 1)).alias("before"),
-        )
+        reduce(DataFrame.union, counted)
+        .unionByName(spelt, allowMissingColumns=True)
+        .groupBy(_FINGERPRINT)
+        .agg(*(F.max(name).alias(name) for name in ("substring", "weight", "extends")))
+        .where("NOT extends")
+        .select("substring", "weight")
     )
 
 
-def _parting_lengths(runs: DataFrame, known: int, reach: int) -> list[int]:
-    """The lengths at which some run ends or two runs part. A string of any other length can be extended.
+def _in_tasks(texts: DataFrame, task: Callable, columns: str, *arguments: object) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(arguments)
+    return texts.mapInArrow(lambda batches: task(batches, *shared.value), f"high bigint, low bigint, {columns}")
 
-    Runs are compared within the group of their ``known`` beginning, after copies have been dropped.
-    """
-    other = F.lag("run").over(Window.partitionBy(F.substring("run", 1, known)).orderBy("run"))
-    steps = F.lit([1 << bit for bit in reversed(range(reach.bit_length()))])
-
-    def if_shared(length: Column, step: Column) -> Column:
-        return F.when(F.left("run", length + step) == F.left("other", length + step), length + step).otherwise(length)
-
-    lengths = F.array(F.length("run"), F.aggregate(steps, F.lit(0), if_shared))
-    found = runs.select("run").distinct().withColumn("other", other).select(F.explode(lengths)).distinct()
-    return sorted(length for (length,) in found.collect() if length > known)
-
-
-def _count_extensions(runs: DataFrame, known: int, reach: int) -> DataFrame:
-    """Weigh the beginnings of runs that have more than ``known`` and at most ``reach`` characters."""
-    run, longest = F.col("run"), F.length("run")
-    seen = F.greatest(F.when(run.startswith(F.col("previous")), F.length("previous")), F.lit(known))
-    lengths = F.when(longest > known, F.sequence(F.least(seen + 1, longest), longest))
-    if known >= LONG_STRING:
-        parting = integer_array(_parting_lengths(runs, known, reach))
-        lengths = F.filter(lengths, lambda length: F.array_contains(parting, length))
-    is_new = ~F.col("previous").startswith(F.col("substring"))
-    always_follows = (F.min("before") == F.max("before")) & (F.min("before") != ord(_LINE_BREAK))
-    return (
-        runs.withColumn("length", F.explode(lengths))
-        .withColumn("substring", F.substring(run, 1, F.col("length")))
-        .where(is_new | (F.col("length") == reach))
-        .groupBy("substring")
-        .agg(
-            F.sum(F.when(is_new, F.col("weight"))).alias("weight"),
-            (always_follows & (F.length("substring") == reach)).alias("is_covered"),
-        )
-    )
-
-
-def _keep_starts(texts: DataFrame, length: int, slots: list[int]) -> DataFrame:
-    """Keep the starts whose string hashes to one of ``slots``.
 
-    A chance hit costs some work and nothing else, since all occurrences of a string fare alike.
-    """
-    mask = bytearray(min(64 << len(slots).bit_length(), _MAX_FILTER_SLOTS))
-    for slot in slots:
-        mask[slot % len(mask)] = 1
-    texts, cut = _indexed(texts, length)
-
-    def is_growing(start: Column) -> Column:
-        return F.substring(F.lit(mask), _slot(cut(start, 0, length), len(mask)) + 1, 1) == F.lit(b"\x01")
-
-    if_any = F.filter(F.array(F.filter("starts", is_growing)), lambda starts: F.size(starts) > 0)
-    return texts.select("text", "weight", F.explode(if_any).alias("starts"))
-
-
-def _maximal(frequent: DataFrame) -> DataFrame:
-    """Drop what can be extended to the right, then what can be extended to the left."""
-    open_to_the_left = _without_prefixes(frequent, F.col("substring")).where(~F.col("is_covered"))
-    return _without_prefixes(open_to_the_left, F.reverse("substring")).select("substring", "weight")
-
-
-def _without_prefixes(strings: DataFrame, key: Column) -> DataFrame:
-    """Drop the rows whose ``key`` is the beginning of another's.
-
-    The window stays small: with a threshold of 1% of the texts, the frequent strings of one length number
-    at most a hundred times the mean length of a text, however many texts there are.
-    """
-    following = F.lead(key).over(Window.partitionBy(F.substring(key, 1, 1)).orderBy(key))
-    flagged = strings.withColumn("_is_prefix", F.coalesce(following.startswith(key), F.lit(False)))
-    return flagged.where(~F.col("_is_prefix")).drop("_is_prefix")
+def _in_order(table: pa.Table) -> np.ndarray:
+    """The columns of a small table as rows of a matrix, ordered by fingerprint."""
+    return np.array([column.to_numpy() for column in table.sort_by("high").columns], np.int64)

@@ -9,6 +9,7 @@ import pytest
 from logtally.catalog import QUERIES
 from logtally.operators import substrings
 from logtally.plans.text import counts
+from logtally.sources.scratch import stage, staged_size
 from tests.brute_force import maximal_substrings, ngrams, table_rows
 from tests.helpers import assert_same_rows, rows_of
 from tests.invented import frame
@@ -61,9 +62,8 @@ def test_frequent_substrings_of_tables(spark, request, folder):
     assert_same_rows(QUERIES["frequent_substrings"](spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("seed, long_string", [(0, 1_000), (1, 1_000), (2, 1_000), (0, 4), (3, 8)])
-def test_frequent_substrings_of_overlapping_and_periodic_text(spark, monkeypatch, seed, long_string):
-    monkeypatch.setattr(substrings, "LONG_STRING", long_string)
+@pytest.mark.parametrize("seed", range(4))
+def test_frequent_substrings_of_overlapping_and_periodic_text(spark, seed):
     rng = random.Random(seed)
     sources = ["".join(rng.choices("ab", k=70)), "ab" * 30, "a" * 40, "abc\tabc\x00" * 6]
     texts = [
@@ -77,3 +77,10 @@ def test_frequent_substrings_have_no_length_limit(spark):
     passage = "".join(random.Random(0).choices("abcdefghij ", k=5_000))
     texts = [f"{n}{passage}{n}" for n in range(5)] + ["=" * 3_000] * 6
     assert_same_rows(counts.frequent_substrings(lines_of(spark, texts)), [(passage, 5_000, 5), ("=" * 3_000, 3_000, 6)])
+
+
+def test_a_long_ruler_costs_rows_of_linear_size(spark, monkeypatch):
+    staged = []
+    monkeypatch.setattr(substrings, "stage", lambda rows: staged.append(stage(rows)) or staged[-1])
+    assert_same_rows(counts.frequent_substrings(lines_of(spark, ["=" * 50_000] * 6)), [("=" * 50_000, 50_000, 6)])
+    assert len(staged) <= 17 and max(staged_size(table).bytes for table in staged) < 40 * 50_000
