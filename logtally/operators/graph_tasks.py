@@ -12,8 +12,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EDGES_PER_CHUNK = 500_000
 
-_UNREACHED = np.iinfo(np.int32).max
-
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     pending, size = [], 0
@@ -48,20 +46,3 @@ def as_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 root = root[root]
             one, other = root[one], root[other]
         yield pa.record_batch({"node": nodes, "leader": nodes.take(by_priority[root[place]])})
-
-
-def spread_depths(edges: pa.Table) -> pa.Table:
-    """From the known ``depth`` of some sources, find the least depths that a block of edges leads to."""
-    nodes, sources, targets = _numbered(edges)
-    depth = np.full(len(nodes), _UNREACHED, np.int32)
-    np.minimum.at(depth, sources, edges["depth"].fill_null(_UNREACHED).to_numpy())
-    targets, degree = targets[np.argsort(sources)], np.bincount(sources, minlength=len(nodes))
-    last_edge = np.cumsum(degree)
-    frontier = np.flatnonzero(depth != _UNREACHED)
-    while len(frontier):
-        fan_out = degree[frontier]
-        reached = targets[np.arange(fan_out.sum()) + np.repeat(last_edge[frontier] - np.cumsum(fan_out), fan_out)]
-        offered = np.repeat(depth[frontier] + 1, fan_out)
-        frontier = np.unique(reached[offered < depth[reached]])
-        np.minimum.at(depth, reached, offered)
-    return pa.table({"node": nodes, "depth": depth}).filter(depth != _UNREACHED)

@@ -9,15 +9,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.operators.graph_tasks import as_stars, spread_depths
+from logtally.operators.graph_tasks import as_stars
 from logtally.operators.joins import hot_keys, join_lookup
-from logtally.operators.ordering import with_position
 from logtally.session import shuffle_partitions
 from logtally.sources.scratch import cached_by_key, stage, staged_size
 
-EDGES_PER_BLOCK = 100_000
-
 _STEPS_PER_CHECK = 8
+_FRONTIERS_PER_MERGE = 8
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -129,30 +127,69 @@ def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
 
     ``via`` is the smallest node one step nearer to the start that has an edge to it.
 
-    The edges are cut into blocks in order of their source. Each iteration takes the blocks in which a depth
-    has improved and follows their edges as far as they go. That gains at least one level, and a long chain of
-    pages with similar names, such as a paginated list, costs a few iterations instead of one per page.
+    Links between numeric ids are partitioned once. Each iteration joins them with the nodes whose depth has just
+    improved, and stores only the next such nodes. Shortcuts take it along a chain of any length in
+    logarithmically many iterations.
     """
-    numbered = with_position(edges.select("source", "target").dropna(), ["source", "target"])
-    edges = numbered.select(F.floor(F.col("position") / EDGES_PER_BLOCK).alias("block"), "source", "target")
-    homes = stage(edges.select("block", "source").distinct())
-    origin = F.lit(start).alias("node"), F.lit(0).alias("depth")
-    depths = improved = edges.sparkSession.range(1, numPartitions=1).select(*origin)
-    while not improved.isEmpty():
-        seeds = homes.join(improved.toDF("source", "depth"), "source").withColumn("target", F.col("source"))
-        offers = (
-            edges.join(seeds.select("block").distinct(), "block", "left_semi")
-            .unionByName(seeds, allowMissingColumns=True)
-            .groupBy("block")
-            .applyInArrow(spread_depths, "node string, depth int")
-        )
-        best = stage(
-            offers.unionByName(depths.withColumn("before", F.col("depth")), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("depth").alias("depth"), F.min("before").alias("before"))
-        )
-        depths = best.drop("before")
-        improved = best.where(~F.col("depth").eqNullSafe(F.col("before"))).drop("before")
-    arrivals = join_lookup(edges.where(F.col("target") != start), depths.toDF("source", "depth"), ["source"])
+    leads_on = (F.col("source") != F.col("target")) & (F.col("target") != start)
+    edges = stage(edges.select("source", "target").where(leads_on))
+    origin = edges.sparkSession.range(1, numPartitions=1).select(F.lit(start).alias("node"))
+    nodes = origin.union(edges.select(F.explode(F.array("source", "target")))).distinct()
+    nodes = stage(nodes.withColumn("id", F.monotonically_increasing_id()))
+    links = edges
+    for end in ("source", "target"):
+        links = join_lookup(links, nodes.toDF(end, "id"), [end]).withColumn(end, F.col("id")).drop("id")
+    first = nodes.where(F.col("node") == start).select(F.col("id").alias("source"), F.lit(0).alias("depth"))
+    depths = _least_depths(_with_shortcuts(stage(links)), first).toDF("id", "depth")
+    depths = stage(nodes.join(depths, "id").select("node", "depth"))
+    arrivals = join_lookup(edges, depths.toDF("source", "depth"), ["source"])
     nearest = F.min(F.struct("depth", "source"))["source"].alias("via")
     return depths.join(arrivals.groupBy(F.col("target").alias("node")).agg(nearest), "node", "left")
+
+
+def _with_shortcuts(links: DataFrame) -> DataFrame:
+    """The links with a ``length`` of 1, and paths of 2, 4, 8, ... links along chains, found by pointer doubling.
+
+    A chain runs through nodes with at most two incoming links, as the pages of a list have from both neighbours.
+    A path is doubled only where just one can precede it without turning back, so paths never multiply. Shortcuts
+    are real paths, and so cannot make a depth wrong.
+    """
+    sources = F.array_distinct(F.array(F.min("source"), F.max("source"))).alias("sources")
+    entries = links.groupBy("target").agg(sources, F.count("*").alias("n")).where(F.col("n") <= 2)
+    chains = entries.withColumn("source", F.explode("sources")).select("source", "target", "source", "target")
+    paths = stage(chains.toDF("source", "second", "last_but_one", "target"))
+    found, length = [links.withColumn("length", F.lit(1))], 1
+    # A simple path of twice the length would hold more paths of this length than that.
+    while staged_size(paths).rows > length:
+        before = paths.toDF("source", "second", "arrives_from", "middle")
+        after = paths.toDF("middle", "leaves_for", "last_but_one", "target")
+        joined = join_lookup(after, before, ["middle"]).where(F.col("arrives_from") != F.col("leaves_for"))
+        beginnings = F.min("source").alias("source"), F.min("second").alias("second"), F.count("*").alias("n")
+        doubled = joined.groupBy("last_but_one", "target").agg(*beginnings).where(F.col("n") == 1)
+        paths, length = stage(doubled.select(paths.columns)), 2 * length
+        found.append(paths.select("source", "target", F.lit(length).alias("length")))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _least_depths(links: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The least ``depth`` of every ``source`` that links of some ``length`` lead to from a first frontier."""
+    hubs = F.broadcast(hot_keys(links.groupBy("source").count()))
+    salts, key = F.coalesce("salts", F.lit(1)), ["source", "salt"]
+    links = links.join(hubs, "source", "left").withColumn("salt", F.pmod(F.hash("target"), salts)).drop("salts")
+    every_salt, found = F.explode(F.sequence(F.lit(0), salts - 1)), [stage(frontier)]
+
+    def least(depths: DataFrame) -> DataFrame:
+        return depths.groupBy("source").agg(F.min("depth").alias("depth"))
+
+    with cached_by_key(links, key) as links:
+        while staged_size(found[-1]).rows:
+            seeds = found[-1].join(hubs, "source", "left").withColumn("salt", every_salt)
+            seeds = seeds.repartition(shuffle_partitions(links.sparkSession), *key).hint("shuffle_hash")
+            offers = links.join(seeds, key).select("target", F.col("depth") + F.col("length")).toDF("source", "depth")
+            known = reduce(DataFrame.union, found)
+            if len(found) > _FRONTIERS_PER_MERGE:
+                known = stage(least(known))
+                found = [known]
+            no_better = (F.col("source") == F.col("seen")) & (F.col("depth") >= F.col("seen_at"))
+            found.append(stage(least(offers).join(known.toDF("seen", "seen_at"), no_better, "left_anti")))
+    return least(reduce(DataFrame.union, found))

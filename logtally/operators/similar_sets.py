@@ -5,8 +5,8 @@ No link that matters is missed, because each step rules out only what cannot cha
 1. Equal sets become one.
 2. Similar sets must share one of their rarest items (prefix filtering: Chaudhuri et al., 2006).
 3. Where many sets share such an item, a few comparisons each join most of them, and sets that are
-   already in one group are not paired again.
-4. Sizes and bit signatures (Sandes et al., 2017) bound the similarity of the pairs that remain.
+   already in one group are not paired again. The others must share two such items (after Wang et al., 2012).
+4. Sizes, positions in the prefixes and bit signatures (Sandes et al., 2017) bound the similarity of what remains.
 5. The survivors are checked item by item. A set is never gathered into one row.
 """
 
@@ -21,13 +21,14 @@ from logtally.functions.measures import heaviest, widened
 from logtally.operators.graphs import with_component
 from logtally.operators.joins import join_lookup, with_group_totals
 from logtally.operators.ranking import top_per_group
-from logtally.sources.scratch import stage
+from logtally.sources.scratch import stage, staged_size
 
 CROWD = 100
 ANCHORS_PER_CROWD = 32
 ANCHORS_PER_SET = 4
 SETS_PER_TILE = 1_000
 ITEMS_PER_CHUNK = 10_000
+_OVERLAP_PER_CLASS = 8
 _SIGNATURE = tuple(f"bits_{word}" for word in range(4))
 _PROFILE = ("set_id", "size", *_SIGNATURE)
 
@@ -44,14 +45,11 @@ def similar_set_groups(members: DataFrame, threshold: Fraction, min_size: int =
     owners = stage(_profiles(members).where(F.col("size") >= min_size))
     items = stage(join_lookup(members, owners, ["owner"]).drop("owner").distinct())
     rare = stage(_rarest_items(items, threshold))
-    crowds = _crowds(rare)
-    if crowds.isEmpty():
-        open_pairs = _pairs_across_groups(rare.withColumn("component", F.col("set_id")), threshold)
-        links = _verified(open_pairs, items, threshold)
-    else:
-        links = stage(_verified(_anchor_pairs(rare, crowds, threshold), items, threshold))
-        open_pairs = _pairs_across_groups(stage(with_component(rare, "set_id", links)), threshold)
-        links = links.union(_verified(open_pairs, items, threshold))
+    crowds = stage(_crowds(rare))
+    links = stage(_verified(_anchor_pairs(rare, crowds, threshold), items, threshold))
+    keys = stage(_prefix_keys(with_component(rare, "set_id", links), crowds, threshold))
+    open_pairs = _pairs_across_groups(keys, threshold).where(_is_worth_checking(threshold))
+    links = links.union(_verified(open_pairs, items, threshold))
     return with_component(owners, "set_id", links).select("owner", "size", "component")
 
 
@@ -68,24 +66,65 @@ def _profiles(members: DataFrame) -> DataFrame:
 
 
 def _rarest_items(items: DataFrame, threshold: Fraction) -> DataFrame:
-    """So many of each set's rarest items that any similar set has one of them among its own.
+    """So many of each set's rarest items that any similar set has one more than :func:`_classes` among its own.
 
-    Items are ordered by a rarity class and taken class by class, so the window sees a bounded number of
-    rows per set. Items that only one set has link nothing and are dropped afterwards.
+    Items are ordered by a rarity class and taken class by class, so the window sees a bounded number of rows
+    per set. ``left`` counts the set's items from this class on. Items that only one set has link nothing.
     """
-    rarity = F.floor(F.log2("sets") * 4) * 64 + F.pmod(F.hash("item"), F.lit(64))
-    items = with_group_totals(items, ["item"], F.count("*").alias("sets")).withColumn("rarity", rarity)
+    rarity = F.floor(F.log2("sets") * 4) * 1_024 + F.pmod(F.hash("item"), F.lit(1_024))
+    items = stage(with_group_totals(items, ["item"], F.count("*").alias("sets")).withColumn("rarity", rarity))
     this_and_commoner = F.sum("count").over(Window.partitionBy("set_id").orderBy(F.desc("rarity")))
-    cuts = (
+    reach = F.col("left") + _classes(_band(F.col("size")), threshold)
+    prefixes = (
         items.groupBy("set_id", "size", "rarity")
         .count()
         .withColumn("left", this_and_commoner)
-        .where(F.col("left") * threshold.denominator >= F.col("size") * threshold.numerator)
-        .groupBy("set_id")
-        .agg(F.max("rarity").alias("cut"))
+        .where(reach * threshold.denominator >= F.col("size") * threshold.numerator)
+        .select("set_id", "rarity", "left")
     )
-    needed = (F.col("rarity") <= F.col("cut")) & (F.col("sets") > 1)
-    return join_lookup(items, cuts, ["set_id"]).where(needed).select("item", *_PROFILE)
+    return items.where(F.col("sets") > 1).join(prefixes, ["set_id", "rarity"]).select("item", "left", *_PROFILE)
+
+
+def _band(size: Column) -> Column:
+    """The largest power of two that is not above a size."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.length(F.bin(size)) - 1)
+
+
+def _classes(band: Column, threshold: Fraction) -> Column:
+    """Into how many classes items are hashed, so that two of one more common items must share a class.
+
+    The smaller set's band decides. The number grows with it, which keeps the pairs within classes linear in a
+    set's size. It is 0 if one common item could make sets similar.
+    """
+    overlap = band * threshold.numerator / threshold.denominator
+    return F.when(overlap > 1, F.ceil(overlap / _OVERLAP_PER_CLASS)).otherwise(0)
+
+
+def _prefix_keys(rare: DataFrame, crowds: DataFrame, threshold: Fraction) -> DataFrame:
+    """Keys of which similar sets share one: each uncrowded item, and each two crowded items of one class.
+
+    Pairs of items are taken for every band that a smaller partner could be in. ``reach`` is the most items
+    that two sets can have in common if this is the first key that they share.
+    """
+    rare = join_lookup(rare, crowds.select("item", F.lit(True).alias("is_crowded")), ["item"], "left")
+    own_band = _band(F.col("size"))
+    lowest_band = _band(F.ceil(F.col("size") * threshold.numerator / threshold.denominator))
+    halvings = F.sequence(F.lit(0), F.length(F.bin(own_band)) - F.length(F.bin(lowest_band)))
+    bands = F.explode(F.transform(halvings, lambda n: F.call_function("shiftright", own_band, n)))
+    classes = _classes(F.col("band"), threshold)
+    entries = rare.withColumn("band", bands).withColumns({"key": F.xxhash64("item"), "reach": F.col("left") + classes})
+    in_pairs = F.col("is_crowded").isNotNull() & (classes > 0)
+    entries = stage(entries.withColumn("class", F.when(in_pairs, F.pmod("key", classes))))
+    owner = ["component", *_PROFILE, "band"]
+    pairs = (
+        entries.dropna(subset="class")
+        .groupBy(*owner, "class")
+        .agg(F.sort_array(F.collect_list(F.struct("key", "reach"))).alias("items"))
+        .select("*", F.posexplode("items").alias("place", "one"))
+        .withColumn("other", F.explode(F.slice("items", 1, F.col("place"))))
+        .select(*owner, F.xxhash64("one.key", "other.key"), F.least("one.reach", "other.reach"))
+    )
+    return entries.where(F.col("class").isNull()).select(*owner, "key", "reach").union(pairs)
 
 
 def _crowds(rare: DataFrame) -> DataFrame:
@@ -112,27 +151,46 @@ def _anchor_pairs(rare: DataFrame, crowds: DataFrame, threshold: Fraction) -> Da
     return top_per_group(pairs, ["set_id"], order, ANCHORS_PER_SET, "_rank")
 
 
-def _pairs_across_groups(rare: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that share a rare item and are not yet in one component.
+def _pairs_across_groups(keys: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set with the ``other`` sets that share a key with it and could be its larger partner.
 
-    Members of an item's largest component are never paired with each other, and the pairs of a crowded item
+    Members of a key's largest component are never paired with each other, and the pairs of a crowded key
     are cut into tiles for separate tasks.
     """
-    crowds = (
-        rare.groupBy("item", "component")
-        .count()
-        .groupBy("item")
-        .agg(heaviest("component", "count").alias("largest"), F.ceil(F.sum("count") / SETS_PER_TILE).alias("tiles"))
+    key, size = ["band", "key"], F.col("size")
+    can_be_smaller = (F.col("band") == _band(size)) & _can_reach(F.col("reach"), 2 * size, threshold)
+    groups = keys.groupBy(*key, "component").agg(
+        F.count("*").alias("sets"), F.min(F.when(can_be_smaller, size)).alias("smallest")
+    )
+    shared = groups.groupBy(key).agg(
+        heaviest("component", "sets").alias("largest"),
+        F.min("smallest").alias("smallest"),
+        F.sum("sets").alias("count"),
+        F.count("*").alias("components"),
+    )
+    shared = stage(shared.where((F.col("components") > 1) & F.col("smallest").isNotNull()))
+    keys = join_lookup(keys, shared, key, counts=shared)
+    keys = stage(keys.where(_can_reach(F.col("reach"), size + F.col("smallest"), threshold)))
+
+    tiles, is_outsider = F.ceil(F.col("count") / SETS_PER_TILE), F.col("component") != F.col("largest")
+    own_tile, every_tile = F.pmod(F.xxhash64("set_id"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    smaller = keys.where(can_be_smaller).withColumns({"side": is_outsider, "tile_row": own_tile})
+    sides = F.explode(F.when(is_outsider, F.lit([True, False])).otherwise(F.lit([True])))
+    other = F.struct("component", "reach", *_PROFILE).alias("other")
+    larger = keys.withColumn("side", sides).select(
+        *key, "side", other, every_tile.alias("tile_row"), own_tile.alias("tile_column")
     )
-    rare = join_lookup(rare, crowds, ["item"])
-    own_tile = F.pmod(F.xxhash64("set_id"), F.col("tiles"))
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    outsiders = rare.where(F.col("component") != F.col("largest"))
-    outsiders = outsiders.select("*", own_tile.alias("tile_row"), every_tile.alias("tile_column"))
-    other = F.struct("component", *_PROFILE).alias("other")
-    everyone = rare.select("item", other, every_tile.alias("tile_row"), own_tile.alias("tile_column"))
-    once = (F.col("other.component") == F.col("largest")) | (F.col("other.component") > F.col("component"))
-    return outsiders.join(everyone, ["item", "tile_row", "tile_column"]).where(once & _may_be_similar(threshold))
+    return smaller.withColumn("tile_column", every_tile).join(larger, [*key, "side", "tile_row", "tile_column"])
+
+
+def _is_worth_checking(threshold: Fraction) -> Column:
+    in_order = F.struct("size", "set_id") < F.struct("other.size", "other.set_id")
+    in_reach = _can_reach(F.least("reach", "other.reach"), F.col("size") + F.col("other.size"), threshold)
+    return in_reach & _may_be_similar(threshold) & in_order & (F.col("component") != F.col("other.component"))
+
+
+def _can_reach(common: Column, sizes: Column, threshold: Fraction) -> Column:
+    return _is_similar(sizes, sizes - 2 * common, threshold)
 
 
 def _least_differences() -> Column:
@@ -157,11 +215,17 @@ def _verified(pairs: DataFrame, items: DataFrame, threshold: Fraction) -> DataFr
         F.col("other.set_id").alias("target"),
         (F.col("size") + F.col("other.size")).alias("sizes"),
         F.explode(F.sequence(F.lit(0), chunks - 1)).alias("chunk"),
-    ).distinct()
+    )
+    pairs = stage(pairs.distinct())
+    if not staged_size(pairs).rows:
+        return pairs.select("source", "target")
     own_items = items.select(F.col("set_id").alias("source"), F.pmod(F.xxhash64("item"), chunks).alias("chunk"), "item")
+    # An anchor is the target of a whole crowd, and each of its items may be asked for by all of them.
+    targets = items.select(F.col("set_id").alias("target"), "item")
+    asked = stage(join_lookup(targets, pairs.groupBy("target").count(), ["target"]))
+    probes = join_lookup(pairs, own_items, ["source", "chunk"])
     return (
-        pairs.join(own_items, ["source", "chunk"])
-        .join(items.select(F.col("set_id").alias("target"), "item"), ["target", "item"], "left_semi")
+        join_lookup(probes, asked, ["target", "item"], "left_semi", counts=asked)
         .groupBy("source", "target", "sizes")
         .count()
         .where(_is_similar(F.col("sizes"), F.col("sizes") - 2 * F.col("count"), threshold))

@@ -7,11 +7,12 @@ from itertools import pairwise
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from logtally.catalog import QUERIES
 from logtally.operators import graphs, similar_sets
 from tests import brute_force
-from tests.helpers import as_if_large, assert_same_rows, rows_of
+from tests.helpers import as_if_large, assert_same_rows, final_plan, rows_of
 from tests.invented import frame
 
 EDGES = "source string, target string"
@@ -56,8 +57,7 @@ def test_click_depth(spark, data_dir):
     assert_same_rows(QUERIES["click_depth"](spark, data_dir), expected)
 
 
-def test_shortest_paths_along_a_deep_ladder(spark, monkeypatch):
-    monkeypatch.setattr(graphs, "EDGES_PER_BLOCK", 20)
+def test_shortest_paths_along_a_deep_ladder(spark):
     rng = random.Random(0)
     steps = [(n, n + rng.choice([1, 1, 2, 0, -3])) for n in range(25) for _ in range(6)]
     links = {(f"{rng.choice('ab')}{n}", f"{rng.choice('ab')}{m}") for n, m in steps} | {("island", "a0")}
@@ -66,14 +66,27 @@ def test_shortest_paths_along_a_deep_ladder(spark, monkeypatch):
     assert_same_rows(found, [(node, *path) for node, path in brute_force.shortest_paths(links, "a0").items()])
 
 
-def test_a_long_paginated_list_takes_few_iterations(spark, monkeypatch):
-    monkeypatch.setattr(graphs, "EDGES_PER_BLOCK", 2_000)
-    monkeypatch.setattr(graphs, "stage", Mock(wraps=graphs.stage))
-    pages = [f"/list/{n}/" for n in range(3_000)]
+def test_a_long_list_of_randomly_named_pages_takes_few_iterations(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "staged_size", Mock(wraps=graphs.staged_size))
+    pages = [f"/list/{n}/" for n in random.Random(0).sample(range(10**9), 3_000)]
+    links = {*pairwise(pages), *pairwise(reversed(pages)), *((page, "/help") for page in pages)}
+    found = graphs.shortest_paths(frame(spark, list(links), EDGES), pages[0])
+    assert_same_rows(found, [*zip(pages, range(3_000), [None, *pages]), ("/help", 1, pages[0])])
+    assert graphs.staged_size.call_count < 30
+
+
+def test_page_rank_never_moves_its_links_again(spark, monkeypatch):
+    plans, stage = [], graphs.stage
+
+    def stage_and_record(rows):
+        plans.extend([final_plan(rows)] if "inflow" in rows.columns else [])
+        return stage(rows)
+
+    monkeypatch.setattr(graphs, "stage", stage_and_record)
     with as_if_large(spark):
-        found = graphs.shortest_paths(frame(spark, list(pairwise(pages)), EDGES), pages[0])
-        assert_same_rows(found, zip(pages, range(3_000), [None, *pages]))
-    assert graphs.stage.call_count < 15
+        graphs.page_rank(frame(spark, [("a", "b", 1), ("b", "c", 1)], f"{EDGES}, weight int"))
+    shuffles = [text for text in "\n".join(plans).splitlines() if "Exchange hashpartitioning(source" in text]
+    assert shuffles and not any("ENSURE_REQUIREMENTS" in text for text in shuffles)
 
 
 def test_identity_groups(spark, data_dir):
@@ -117,3 +130,15 @@ def test_no_link_between_sets_is_missed(spark, monkeypatch, threshold):
     members = frame(spark, rows, "owner string, item string")
     found = similar_sets.similar_set_groups(members, threshold).select("owner", "component")
     assert groups_of(found) == brute_force.similar_set_components(sets, threshold)
+
+
+def test_scanners_that_draw_on_one_word_list_are_rarely_paired(spark, monkeypatch):
+    pairings, pair_up = [], similar_sets._pairs_across_groups
+    monkeypatch.setattr(similar_sets, "CROWD", 10)
+    monkeypatch.setattr(similar_sets, "_pairs_across_groups", lambda *a: pairings.append(pair_up(*a)) or pairings[0])
+    rng = random.Random(0)
+    rows = [(str(owner), str(item)) for owner in range(2_000) for item in rng.sample(range(1_000), 30)]
+    found = similar_sets.similar_set_groups(frame(spark, rows, "owner string, item string"), Fraction(1, 2))
+    assert found.select("component").distinct().count() == 2_000
+    # Joined on single items of their prefixes, these sets would be paired 1.6 million times.
+    assert pairings[0].where(F.col("set_id") != F.col("other.set_id")).count() < 160_000
