@@ -17,7 +17,8 @@ from logtally.sources.scratch import stage
 TREND_HALF_LIFE = 120
 SHARE_HALF_LIFE = 42
 
-_MIN_DAYS_FOR_TREND = 56
+# A few days make a poor trend, so the slope is shrunk towards 0: by about half at this much history.
+TREND_PRIOR_DAYS = 56
 
 
 def forecast_hits(log: DataFrame, first_day: date, last_day: date, horizon: int = 28) -> DataFrame:
@@ -57,11 +58,12 @@ def _recency(span: int, half_life: int) -> np.ndarray:
 
 
 def _site_curve(hits: np.ndarray, horizon: int) -> np.ndarray:
-    """A straight line times a factor per weekday, fitted from the first day with hits and carried on."""
+    """A ridge-regression line times a factor per weekday, fitted from the first day with hits and carried on."""
     span, start = len(hits), int(np.argmax(hits > 0))
     days = np.arange(span + horizon)
     seen, weights = days[start:span], _recency(span, TREND_HALF_LIFE)[start:]
-    degree = int(len(seen) >= _MIN_DAYS_FOR_TREND)
-    trend = np.polyval(np.polyfit(seen, hits[seen], degree, w=np.sqrt(weights)), days).clip(0) * (days >= start)
+    ahead = days - np.average(seen, weights=weights)
+    slope = weights @ (ahead[seen] * hits[seen]) / (weights @ ahead[seen] ** 2 + TREND_PRIOR_DAYS**3 / 12)
+    trend = (np.average(hits[seen], weights=weights) + slope * ahead).clip(0) * (days >= start)
     observed, expected = (np.bincount(seen % 7, weights * values[seen], 7) for values in (hits, trend))
     return trend * ((observed + 1) / (expected + 1))[days % 7]

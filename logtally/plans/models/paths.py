@@ -1,16 +1,15 @@
 """Judging paths by their character n-grams. Each distinct path is cut up once, however often it is hit."""
 
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.measures import sums
 from logtally.functions.ngrams import ngrams
-from logtally.operators.joins import join_lookup
+from logtally.operators.joins import bloom_filtered, join_lookup
 from logtally.operators.ngrams import explode_ngrams
 from logtally.plans.models import classifier
-from logtally.plans.text.character_model import continuations
-from logtally.sources.access_log import having
+from logtally.sources.access_log import having, parse_log
 from logtally.sources.scratch import stage
 from logtally.sources.sizing import spread
 
@@ -24,11 +23,18 @@ def _with_terms(paths: DataFrame) -> DataFrame:
     return paths.withColumn("terms", F.concat(*(ngrams(marked, n) for n in PROBE_NGRAM_SIZES)))
 
 
+def labelled_paths(log: DataFrame, labels: DataFrame) -> DataFrame:
+    """The training verdicts per path. Only lines that pass a filter of the labelled ids are parsed and joined."""
+    verdicts = stage(classifier.training_verdicts(labels, "line_id", "is_probe"))
+    likely = parse_log(bloom_filtered(log.select("line_id", "line"), verdicts, "line_id"))
+    # Rows with one id are copies, so even a flood of them is one row per task before the shuffle.
+    lines = having(likely, "path").groupBy("line_id").agg(F.min("path").alias("path"))
+    return lines.join(verdicts.hint("merge"), "line_id").groupBy("path").agg(*sums("yes", "no"))
+
+
 def train_probe_model(log: DataFrame, labels: DataFrame, folder: str) -> None:
     """Learn from the paths of the labelled lines that are not held out, and save the model."""
-    verdicts = classifier.training_verdicts(labels, "line_id", "is_probe")
-    labelled = having(join_lookup(log.select("line_id", "path"), verdicts, ["line_id"]), "path")
-    paths = labelled.distinct().groupBy("path").agg(*sums("yes", "no"))
+    paths = labelled_paths(log, labels)
     features = HashingTF(inputCol="terms", outputCol="features", numFeatures=PROBE_FEATURES, binary=True)
     classifier.train(_with_terms(paths).drop("path"), features, 0.3, folder)
 
@@ -49,14 +55,19 @@ def unusual_paths(log: DataFrame, n: int = 3) -> DataFrame:
         having(log, "path")
         .groupBy("path")
         .agg(F.count("*").alias("hits"), F.count_if(F.col("status") == "200").alias("served"))
-        .withColumn("path_id", F.unhex(F.sha2("path", 256)))
+        .withColumn("path_id", F.monotonically_increasing_id())
+    )
+    grams = explode_ngrams(spread(paths, "path_id").select("path_id", "served", "path"), "path", n)
+    grams = stage(grams.groupBy("path_id", "served", "ngram").agg(F.count("*").alias("times")))
+    occurrences = F.sum(F.col("served") * F.col("times")).alias("occurrences")
+    counts = stage(grams.groupBy("ngram").agg(occurrences, F.count("*").alias("count")))
+    alphabet_size = counts.where(F.col("occurrences") > 0).select(F.substring("ngram", -1, 1)).distinct().count()
+    # A context has at most one row for each character.
+    context_total = F.sum("occurrences").over(Window.partitionBy(F.substring("ngram", 1, n - 1)))
+    bits = F.log2((context_total + alphabet_size + 1) / (F.col("occurrences") + 1)).alias("bits")
+    scores = (
+        join_lookup(grams.drop("served"), counts.select("ngram", bits), ["ngram"], counts=counts)
+        .groupBy("path_id")
+        .agg((F.sum(F.col("bits") * F.col("times")) / F.sum("times")).alias("surprise_bits"))
     )
-    training = explode_ngrams(paths.where(F.col("served") > 0).select("path", "served"), "path", n)
-    model, alphabet_size = continuations(training.groupBy("ngram").agg(F.sum("served").alias("occurrences")))
-    grams = explode_ngrams(paths.select("path_id", "path"), "path", n)
-    grams = grams.withColumn("context", F.substring("ngram", 1, n - 1))
-    grams = join_lookup(grams, model.select("ngram", "occurrences"), ["ngram"], "left")
-    grams = join_lookup(grams, model.select("context", "context_total").distinct(), ["context"], "left").fillna(0)
-    bits = F.log2((F.col("context_total") + alphabet_size + 1) / (F.col("occurrences") + 1))
-    scores = grams.groupBy("path_id").agg(F.avg(bits).alias("surprise_bits"))
     return paths.join(scores, "path_id").select("path", "hits", "surprise_bits")
