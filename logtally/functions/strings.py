@@ -30,8 +30,3 @@ def text_after(text: Column | str, delimiter: str) -> Column:
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z and leave every other character alone."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
-def literal_pattern(text: str) -> str:
-    """A Java regular expression that matches exactly ``text``."""
-    return "".join(c if c.isascii() and c.isalnum() else f"\\x{{{ord(c):x}}}" for c in text)

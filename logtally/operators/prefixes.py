@@ -1,25 +1,35 @@
-"""Longest-prefix matching as an equi-join."""
+"""Longest-prefix matching as an equi-join.
+
+A text is cut only at the lengths that occur among the prefixes, so the work grows with the number of different
+lengths and not with the number of prefixes.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.functions.arrays import integer_array
 from logtally.operators.joins import join_lookup
 
 
 def longest_prefix_match(rows: DataFrame, text: str, prefixes: DataFrame, prefix: str, label: str) -> DataFrame:
     """Give each of the distinct ``rows`` the ``label`` of the longest ``prefix`` that its ``text`` starts with.
 
-    A prefix with several labels gives the smallest, and a row without a match gets null. A text is cut only
-    at the lengths that occur among the prefixes, so the work grows with the number of different lengths
-    and not with the number of prefixes.
+    A prefix with several labels gives the smallest, and a row without a match gets null.
     """
     labels = prefixes.groupBy(F.col(prefix).alias("_prefix")).agg(F.min(label).alias(label))
-    lengths = prefixes.agg(F.collect_set(F.length(prefix))).first()[0]
-    fitting = F.filter(F.lit(lengths).cast("array<int>"), lambda length: length <= F.length(text))
-    cuts = rows.withColumn("_length", F.explode_outer(fitting)).withColumn("_prefix", F.left(text, "_length"))
-    matched_length = F.when(F.col(label).isNotNull(), F.col("_length"))
+    matched_length = F.when(F.col(label).isNotNull(), F.length("_prefix"))
     return (
-        join_lookup(cuts, labels, ["_prefix"], "left")
+        join_lookup(with_cuts(rows, text, labels, "_prefix"), labels, ["_prefix"], "left")
         .groupBy(*rows.columns)
         .agg(F.max_by(label, matched_length).alias(label))
     )
+
+
+def with_cuts(rows: DataFrame, text: str, prefixes: DataFrame, prefix: str) -> DataFrame:
+    """Repeat each row with every beginning of ``text`` that could be a ``prefix``, or once with null."""
+    lengths = integer_array(prefixes.agg(F.collect_set(F.length(prefix))).first()[0])
+    fitting = F.filter(lengths, lambda length: length <= F.col("_size"))
+    # Behind a generator, the text is computed and measured once and not for every length.
+    measured = rows.withColumn("_size", F.explode(F.array(F.length(text))))
+    cut = measured.withColumn("_size", F.explode_outer(fitting))
+    return cut.withColumn(prefix, F.left(text, F.col("_size").cast("int"))).drop("_size")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.periods import seconds_between, slot_number
+from logtally.functions.periods import DAY_SECONDS, seconds_between, slot_number
 from logtally.operators.joins import join_lookup
 from logtally.operators.ordering import window_in_blocks
 from logtally.operators.percentiles import exact_percentiles
@@ -41,20 +41,23 @@ def error_spikes(log: DataFrame, baseline_days: int = 28, factor: int = 3, min_e
     )
 
 
-def collection_delays(log: DataFrame) -> DataFrame:
+def collection_delays(log: DataFrame, plausible_days: int = 180) -> DataFrame:
     """Per server, the exact spread of the seconds from a request to the collection of its line.
 
     The upper percentiles tell how long totals stay incomplete. If most lines seem to be collected before
-    their request, the server's clock is ahead.
+    their request, the server's clock is ahead. Each ``line_id`` counts once. A line that is off by more than
+    ``plausible_days`` has a wrong date and not a delay, and counts only among the ``implausible_lines``.
     """
-    delay = seconds_between("request_time", "collected_at").alias("delay")
-    delays = having(log.dropna(subset="server_name"), "request_time").select("server_name", delay)
-    percents = {"min_seconds": 0, "p50_seconds": 50, "p95_seconds": 95, "p99_seconds": 99, "max_seconds": 100}
-    return (
-        exact_percentiles(delays, ["server_name"], "delay", percents)
-        .withColumnRenamed("count", "line_count")
-        .withColumn("clock_is_ahead", F.col("p50_seconds") < 0)
+    delay = seconds_between("request_time", "collected_at")
+    plausible = F.when(F.abs(delay) <= plausible_days * DAY_SECONDS, delay).alias("delay")
+    lines = having(log.dropna(subset="server_name"), "request_time").select("line_id", "server_name", plausible)
+    delays = stage(lines.distinct().drop("line_id"))
+    counts = delays.groupBy("server_name").agg(
+        F.count("delay").alias("line_count"), F.count_if(F.col("delay").isNull()).alias("implausible_lines")
     )
+    percents = {"min_seconds": 0, "p50_seconds": 50, "p95_seconds": 95, "p99_seconds": 99, "max_seconds": 100}
+    spreads = exact_percentiles(delays.dropna(), ["server_name"], "delay", percents).drop("count")
+    return counts.join(spreads, "server_name", "left").withColumn("clock_is_ahead", F.col("p50_seconds") < 0)
 
 
 def longest_silences(lines: DataFrame, k: int = 3) -> DataFrame:

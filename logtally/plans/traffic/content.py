@@ -3,18 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.measures import heaviest, hits_and_bytes, sums
+from logtally.functions.measures import checked_bigint, heaviest, hits_and_bytes, sums, widened
 from logtally.functions.periods import month_number, month_start
-from logtally.functions.strings import capture, literal_pattern, text_after
+from logtally.functions.strings import text_after
 from logtally.operators.joins import join_lookup
-from logtally.operators.prefixes import longest_prefix_match
+from logtally.operators.prefixes import longest_prefix_match, with_cuts
 from logtally.operators.ranking import top_per_group
 from logtally.sources.access_log import having, matching
 from logtally.sources.scratch import stage
 
-# Up to this many prefixes are matched by one pattern during the scan; more are matched by a join.
-MAX_PATTERN_PREFIXES = 500
-
 
 def top_paths_per_day(log: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` paths with the most hits on each day."""
@@ -36,22 +33,28 @@ def directory_totals(log: DataFrame) -> DataFrame:
 
 
 def section_traffic(log: DataFrame, sections: DataFrame) -> DataFrame:
-    """Hits, clients and bytes per section, by the longest matching prefix. Other paths get a null section."""
-    sections = sections.dropna(subset=["path_prefix", "section_name"])
-    sections = sections.groupBy("path_prefix").agg(F.min("section_name").alias("section_name"))
-    requests = having(log, "path")
-    few = sections.limit(MAX_PATTERN_PREFIXES + 1).collect()
-    if 0 < len(few) <= MAX_PATTERN_PREFIXES:
-        longest_first = sorted((row.path_prefix for row in few), key=len, reverse=True)
-        prefix = capture("path", f"^({'|'.join(map(literal_pattern, longest_first))})")
-        totals = requests.groupBy(prefix.alias("path_prefix"), "client_ip").agg(*hits_and_bytes())
-        placed = totals.join(F.broadcast(sections), "path_prefix", "left")
-    else:
-        totals = stage(requests.groupBy("path", "client_ip").agg(*hits_and_bytes()))
-        paths = longest_prefix_match(totals.select("path").distinct(), "path", sections, "path_prefix", "section_name")
-        placed = join_lookup(totals, paths, ["path"])
-    return placed.groupBy("section_name").agg(
-        *sums("hits"), F.count_distinct("client_ip").alias("client_count"), *sums("total_bytes")
+    """Hits, clients and bytes per section, by the longest matching prefix. Other paths get a null section.
+
+    A request is added to the section of every prefix that it matches, and taken from the section that encloses
+    that prefix. All but the longest cancel out, so requests are totalled per client and never gathered by path.
+    """
+    named = sections.dropna(subset=["path_prefix", "section_name"])
+    everything = log.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.lit(None))
+    prefixes = named.select("path_prefix", "section_name").union(everything).groupBy("path_prefix")
+    shorter = F.when(F.col("path_prefix") != "", F.left("path_prefix", F.length("path_prefix") - 1))
+    prefixes = prefixes.agg(F.min("section_name").alias("own")).withColumn("shorter", shorter)
+    prefixes = stage(longest_prefix_match(prefixes, "shorter", named, "path_prefix", "section_name"))
+    taken = F.when(F.col("path_prefix") != "", -1).otherwise(0)
+    signs = F.stack(F.lit(2), "own", F.lit(1), "section_name", taken).alias("section_name", "sign")
+
+    cuts = with_cuts(having(log, "path").select("path", "client_ip", "bytes"), "path", prefixes, "path_prefix")
+    return (
+        join_lookup(cuts.drop("path"), prefixes.select("path_prefix", signs), ["path_prefix"])
+        .groupBy("section_name", "client_ip")
+        .agg(F.sum("sign").alias("hits"), F.sum(F.col("sign") * widened(F.coalesce("bytes", F.lit(0)))).alias("bytes"))
+        .where(F.col("hits") > 0)
+        .groupBy("section_name")
+        .agg(*sums("hits"), F.count("*").alias("client_count"), checked_bigint(F.sum("bytes")).alias("total_bytes"))
     )
 
 

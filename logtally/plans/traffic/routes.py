@@ -2,7 +2,8 @@
 
 Parts that look generated are replaced by their form alone. Any other name is compared with its siblings:
 the names at the same depth of the same top-level directory, with the same extension. Where there are many,
-the name is a placeholder too, unless it draws so much more traffic than they do that it is a landmark.
+the name is a placeholder too, unless it draws so much more traffic than they do that it is a landmark. Lastly, even a
+few sibling directories become one where the same template lies below each of them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,11 @@ _FAMILY = ("section", "depth", "ending")
 
 
 def route_templates(
-    log: DataFrame, min_siblings: int = 12, landmark_factor: float = 20, landmark_share: float = 0.001
+    log: DataFrame,
+    min_siblings: int = 12,
+    landmark_factor: float = 20,
+    landmark_share: float = 0.001,
+    min_like_directories: int = 3,
 ) -> DataFrame:
     """Hits, resources and bytes per ``route_template``, with its most requested resource as an example.
 
@@ -50,6 +55,7 @@ def route_templates(
         .groupBy("shape_id")
         .agg(F.array_join(F.sort_array(F.collect_list(part))["text"], "/").alias("route_template"))
     )
+    templates = _merge_like_directories(stage(templates), min_like_directories)
     return (
         join_lookup(resources.withColumn("shape_id", F.md5("shape")), templates, ["shape_id"])
         .groupBy("route_template")
@@ -62,6 +68,31 @@ def route_templates(
     )
 
 
+def _merge_like_directories(templates: DataFrame, min_count: int) -> DataFrame:
+    """Put a placeholder for a directory if so many templates differ only in it and have a placeholder below it.
+
+    Top-level directories are the sections of a site, and keep their names.
+    """
+    names, depth = F.col("names"), F.col("depth")
+    above, below = F.slice(names, 1, depth), F.array_join(F.slice(names, depth + 2, F.size(names)), "/")
+    directories = (
+        templates.select("route_template")
+        .distinct()
+        .withColumn("names", F.split("route_template", "/"))
+        .select("*", F.posexplode(names).alias("depth", "name"))
+        .where((depth > 1) & F.col("name").rlike(r"^(?!\.{1,2}\z)(?:[^{]+|\{slug\})\z") & below.contains("{"))
+        .select("route_template", "depth", F.xxhash64(above, below).alias("surroundings"))
+    )
+    alike = with_group_totals(directories, ["depth", "surroundings"], F.count("*").alias("alike"))
+    merged = alike.where(F.col("alike") >= min_count)
+    merged = merged.groupBy("route_template").agg(F.collect_set(depth).alias("depths"))
+    parts = F.transform(
+        F.split("route_template", "/"), lambda name, n: F.when(F.array_contains("depths", n), "{slug}").otherwise(name)
+    )
+    templates = join_lookup(templates, merged, ["route_template"], "left")
+    return templates.select("shape_id", F.array_join(parts, "/").alias("route_template"))
+
+
 def _mask_generated(resource: Column) -> Column:
     for pattern, placeholder in GENERATED_FORMS:
         resource = F.regexp_replace(resource, pattern, placeholder)

@@ -68,12 +68,17 @@ def peak_bandwidth(log: DataFrame) -> DataFrame:
 
 
 def weekly_profile(log: DataFrame) -> DataFrame:
-    """Hits and bytes per UTC weekday, from 1 for Monday, and hour, with the most hits that one such hour had."""
+    """Hits and bytes per UTC weekday, from 1 for Monday, and hour, with the most hits that one such hour had.
+
+    All 168 hours of the week are there, since the idle ones are the best for maintenance.
+    """
     hours = having(log, "request_time").groupBy(slot_start("request_time", HOUR_SECONDS).alias("hour"))
     weekday = (F.weekday(utc_date("hour")) + 1).alias("utc_weekday")
     hour_of_day = F.pmod(slot_number("hour", HOUR_SECONDS), F.lit(24)).cast("int").alias("utc_hour")
+    one_week = log.sparkSession.range(7 * 24, numPartitions=1)
     return (
         hours.agg(*hits_and_bytes())
+        .union(one_week.select(F.timestamp_seconds(F.col("id") * HOUR_SECONDS), F.lit(0), F.lit(0)))
         .groupBy(weekday, hour_of_day)
         .agg(*sums("hits", "total_bytes"), F.max("hits").alias("peak_hits"))
     )

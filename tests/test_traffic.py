@@ -13,7 +13,7 @@ from logtally.plans.traffic.routes import route_templates
 from logtally.plans.visits import journeys
 from tests.brute_force import parsed_rows
 from tests.helpers import assert_same_rows, rows_of, run_sql
-from tests.invented import line, log_of
+from tests.invented import frame, line, log_of
 
 
 def test_routes_are_recovered_from_the_paths_they_generate(spark):
@@ -41,10 +41,20 @@ def test_routes_account_for_every_request(spark, request, folder, most_per_resou
     assert len(set(templates)) == len(templates) <= most_per_resource * sum(resources)
 
 
-def test_a_long_list_of_sections_is_joined(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(content, "MAX_PATTERN_PREFIXES", 2)
-    expected = run_sql(awkward_dir, sql_for("section_traffic"))
-    assert_same_rows(QUERIES["section_traffic"](spark, awkward_dir), rows_of(expected))
+def test_sibling_directories_with_the_same_routes_become_one(spark):
+    paths = [f"/shop/{name}/item-{n}.html" for name in ("toys", "tools", "tea") for n in range(2)]
+    paths += ["/shop/toys/", "/shop/tools/", "/shop/tea/", "/help/old/7", "/help/new/7", "/a/1", "/b/1", "/c/1"]
+    found = route_templates(log_of(spark, [line(path=path) for path in paths])).select("route_template", "hits")
+    alone = ["/shop/toys/", "/shop/tools/", "/shop/tea/", "/help/old/{id}", "/help/new/{id}", "/a/{id}", "/b/{id}"]
+    assert_same_rows(found, [("/shop/{slug}/{slug}-{id}.html", 6), ("/c/{id}", 1), *((name, 1) for name in alone)])
+
+
+def test_a_long_list_of_nested_sections(spark):
+    sections = [("/a/", "outer"), ("/a/b/", "inner"), ("/a/b/c/", "outer"), *((f"/n/{n}", f"n{n}") for n in range(900))]
+    requests = [("x", "/a/"), ("x", "/a/b/c/d"), ("y", "/a/b/"), ("y", "/n/8999"), ("z", "/a"), ("z", "/n/")]
+    log = log_of(spark, [line(client, path=path) for client, path in requests])
+    found = content.section_traffic(log, frame(spark, sections, "site_sections"))
+    assert rows_of(found) == [(None, 2, 1, 20), ("inner", 1, 1, 10), ("n899", 1, 1, 10), ("outer", 2, 1, 20)]
 
 
 @pytest.mark.parametrize(
