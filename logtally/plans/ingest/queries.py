@@ -1,17 +1,37 @@
 """The ingest jobs, run on the tables in a data folder. What they write goes to the shared folder."""
 
+import warnings
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.functions.log_fields import COMBINED_FIELDS, COMMON_FIELDS
-from logtally.plans.ingest import audit, client_days, day_table, file_lines, quarantine, repair, sampling
+from logtally.plans.ingest import (
+    audit,
+    client_days,
+    day_table,
+    file_lines,
+    quarantine,
+    repair,
+    retention,
+    salvage,
+    sampling,
+    sharing,
+)
 from logtally.plans.reports.questions import DEFAULT_DAY
 from logtally.sources.access_log import read_log
 from logtally.sources.backfill import store_for, successive_loads
+from logtally.sources.filesystem import FileSystem
 from logtally.sources.reports import write_report
 from logtally.sources.scratch import scratch_path, stage
 from logtally.sources.store import Load
 from logtally.sources.tables import read_spread, read_table
-from logtally.sources.uploads import read_uploaded_lines
+from logtally.sources.uploads import archive_extension, export_uploads, exported_path, read_uploaded_lines
+
+RETENTION_CUTOFF = date(2021, 11, 1)
+
+# The session setting that holds the secret for aliases. Spark hides settings with such names in its logs.
+ALIAS_SECRET_SETTING = "spark.logtally.aliases.secret"
 
 
 def read_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +95,31 @@ def sample_log_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     sample = stage(sampling.sample_clients(read_log(spark, data_dir)).select("line_id", "client_ip", "line"))
     write_report(sample.select("line"), scratch_path(spark, "sample"))
     return sample
+
+
+def retire_old_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept and retired lines per day and status, after loading the log and retiring old lines after each load."""
+    store = store_for(spark)
+    for load, log in successive_loads(read_log(spark, data_dir), "collected_at"):
+        retention.add_lines(store, load, log)
+        retention.retire(store, RETENTION_CUTOFF)
+    return retention.daily_totals(store)
+
+
+def salvage_damaged_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole lines that can be saved from damaged uploads, hidden ones too, also written as text files."""
+    archives = read_spread(spark, data_dir, "log_files").where(archive_extension() != "")
+    folder = scratch_path(spark, "log-files")
+    export_uploads(archives, folder)
+    files = archives.select("file_id", exported_path(spark, folder).alias("path"))
+    return salvage.salvage_archives(files, scratch_path(spark, "salvaged"))
+
+
+def export_shareable_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean lines under aliases, also written as text files with a note of how many rows were withheld."""
+    secret, folder = spark.conf.get(ALIAS_SECRET_SETTING, ""), scratch_path(spark, "shareable")
+    if not secret:
+        warnings.warn(f"{ALIAS_SECRET_SETTING} is not set, so the aliases can be reversed: do not share this export")
+    shared, withheld = sharing.export_log(read_log(spark, data_dir), folder, secret.encode() or b"trial run")
+    FileSystem(spark, folder).write_text(f"{folder}/_WITHHELD", f"{withheld}\n")
+    return shared

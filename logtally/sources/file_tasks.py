@@ -7,6 +7,7 @@ import io
 import posixpath
 import sys
 import zlib
+from collections import deque
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import BinaryIO
@@ -25,6 +26,15 @@ BLOCK_SCHEMA = pa.schema(
 )
 
 _CHUNK_BYTES = 1 << 16
+_ROW_OVERHEAD = 64
+
+
+class DamagedArchive(OSError):
+    """An archive that cannot be read to its end. Only the first ``sound_bytes`` of its content can be trusted."""
+
+    def __init__(self, message: str, sound_bytes: int):
+        super().__init__(message)
+        self.sound_bytes = sound_bytes
 
 
 def _locate(uri: str, connections: dict[str, fs.FileSystem]) -> tuple[fs.FileSystem, str]:
@@ -59,43 +69,57 @@ def file_bytes(name: str, stream: BinaryIO) -> Iterator[bytes]:
     """A file's bytes in small chunks, decompressed if its name marks an archive.
 
     An archive must be a row of whole members with right checksums and nothing else, not even padding. Anything
-    less raises ``OSError``. The standard readers would take a broken later member for trailing junk.
+    less raises :class:`DamagedArchive`. The standard readers would take a broken later member for trailing junk.
     """
-    is_gzip, pending = name.endswith(".gz"), b""
+    is_gzip, pending, size = name.endswith(".gz"), b"", 0
     while pending := pending or stream.read(_CHUNK_BYTES):
         if not is_gzip and not name.endswith(".bz2"):
             yield pending
             pending = b""
             continue
         member = zlib.decompressobj(zlib.MAX_WBITS | 16) if is_gzip else bz2.BZ2Decompressor()
+        before_member = size
         while not member.eof:
             try:
                 chunk = member.decompress(pending, _CHUNK_BYTES)
             except (OSError, zlib.error) as error:
-                raise OSError(f"{name} is damaged: {error}") from error
+                raise DamagedArchive(f"{name} is damaged: {error}", before_member) from error
             pending = member.unconsumed_tail if is_gzip else b""
             if not (chunk or pending or member.eof or (pending := stream.read(_CHUNK_BYTES))):
-                raise OSError(f"{name} is cut off")
+                raise DamagedArchive(f"{name} is cut off", size)
+            size += len(chunk)
             yield chunk
         pending = member.unused_data
 
 
+def _stored_bytes(uri: str, connections: dict[str, fs.FileSystem], limit: int = sys.maxsize) -> Iterator[bytes]:
+    system, path = _locate(uri, connections)
+    with system.open_input_stream(path, compression=None) as stream:
+        chunks = file_bytes(uri, stream)
+        while limit > 0 and (chunk := next(chunks, None)) is not None:
+            yield chunk[:limit]
+            limit -= len(chunk)
+
+
 def verify_archives(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fail on the first ``path`` that cannot be decompressed to its end. Nothing of it is kept in memory."""
     connections = {}
     for uri in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-        system, path = _locate(uri, connections)
-        with system.open_input_stream(path, compression=None) as stream:
-            for _ in file_bytes(uri, stream):
-                pass
+        deque(_stored_bytes(uri, connections), maxlen=0)
     return iter(())
 
 
 def text_blocks(name: str, content: bytes) -> Iterator[str]:
     """A file's text in blocks of whole lines, each line ended by LF. Archives are unpacked bit by bit."""
+    for block in _decoded(file_bytes(name, io.BytesIO(content))):
+        yield block if block.endswith("\n") else block + "\n"
+
+
+def _decoded(chunks: Iterable[bytes]) -> Iterator[str]:
+    """Blocks of text with LF for every ending. Only the last can stop within a line."""
     decoder = io.IncrementalNewlineDecoder(codecs.getincrementaldecoder("utf-8")("replace"), translate=True)
     pieces, size, mark = [], 0, "\N{BYTE ORDER MARK}"
-    for text in map(decoder.decode, file_bytes(name, io.BytesIO(content))):
+    for text in map(decoder.decode, chunks):
         size += len(text)
         if size >= BLOCK_CHARACTERS and "\n" in text:
             lines, ending, text = text.rpartition("\n")
@@ -103,7 +127,7 @@ def text_blocks(name: str, content: bytes) -> Iterator[str]:
             pieces, size, mark = [], len(text), ""
         pieces.append(text)
     if rest := "".join([*pieces, decoder.decode(b"", final=True)]).removeprefix(mark):
-        yield rest if rest.endswith("\n") else rest + "\n"
+        yield rest
 
 
 def _file_blocks(file_id: int, name: str, content: bytes) -> Iterator[dict]:
@@ -113,7 +137,7 @@ def _file_blocks(file_id: int, name: str, content: bytes) -> Iterator[dict]:
             yield {"file_id": file_id, "lines_before": line_count, "text": block[:-1]}
             digest.update(block.encode())
             line_count += block.count("\n")
-    except OSError:
+    except DamagedArchive:
         yield {"file_id": file_id}
     else:
         yield {"file_id": file_id, "digest": digest.digest()}
@@ -121,13 +145,37 @@ def _file_blocks(file_id: int, name: str, content: bytes) -> Iterator[dict]:
 
 def unpack_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn files into blocks of text. A closing row follows each, with a digest if it was read to its end."""
-    for batch in batches:
-        pending, size = [], 0
-        for file in zip(batch["file_id"], batch["file_name"], batch["content"]):
-            for block in _file_blocks(*(value.as_py() for value in file)):
-                pending.append(block)
-                size += len(block.get("text", ""))
-                if size >= BLOCK_CHARACTERS:
-                    yield pa.RecordBatch.from_pylist(pending, BLOCK_SCHEMA)
-                    pending, size = [], 0
-        yield pa.RecordBatch.from_pylist(pending, BLOCK_SCHEMA)
+    files = (file for batch in batches for file in zip(batch["file_id"], batch["file_name"], batch["content"]))
+    return _batched(block for file in files for block in _file_blocks(*(value.as_py() for value in file)))
+
+
+def salvage_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of the sound and ended lines of each damaged ``path``, or one row without text if it has none."""
+    connections = {}
+    files = (file for batch in batches for file in batch.to_pylist())
+    return _batched(block for file in files for block in _saved_blocks(file["file_id"], file["path"], connections))
+
+
+def _saved_blocks(file_id: int, uri: str, connections: dict[str, fs.FileSystem]) -> Iterator[dict]:
+    """A member is known to be sound only at its end. Reading twice avoids holding it in memory until then."""
+    try:
+        deque(_stored_bytes(uri, connections), maxlen=0)
+    except DamagedArchive as damage:
+        line_count = 0
+        for block in _decoded(_stored_bytes(uri, connections, damage.sound_bytes)):
+            if "\n" in block:
+                yield {"file_id": file_id, "lines_before": line_count, "text": block.rpartition("\n")[0]}
+                line_count += block.count("\n")
+        if not line_count:
+            yield {"file_id": file_id}
+
+
+def _batched(blocks: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    pending, size = [], 0
+    for block in blocks:
+        pending.append(block)
+        size += len(block.get("text", "")) + _ROW_OVERHEAD
+        if size >= BLOCK_CHARACTERS:
+            yield pa.RecordBatch.from_pylist(pending, BLOCK_SCHEMA)
+            pending, size = [], 0
+    yield pa.RecordBatch.from_pylist(pending, BLOCK_SCHEMA)

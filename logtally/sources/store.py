@@ -14,6 +14,7 @@ import time
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import chain
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -103,10 +104,16 @@ class Store:
         """The table, or some partitions of it, as of the last finished load."""
         return table.settle(self.read_unsettled(table, partitions))
 
+    def read_together(self, *tables: Table) -> list[DataFrame]:
+        """Whole tables as of one and the same load."""
+        stored = self._latest()["tables"]
+        folders = ([*chain(*stored.get(table.name, {}).values())] for table in tables)
+        return [table.settle(self.read_folders(table, own)) for table, own in zip(tables, folders)]
+
     def read_unsettled(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as they were written, for a caller that picks some keys first and settles only those."""
         wanted = (folders for name, folders in self._folders(table).items() if partitions is None or name in partitions)
-        return self.read_folders(table, [folder for folders in wanted for folder in folders])
+        return self.read_folders(table, [*chain(*wanted)])
 
     def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
         base, schema = f"{self.folder}/{table.name}", StructType.fromDDL(table.schema)

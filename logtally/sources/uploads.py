@@ -1,5 +1,7 @@
 """Log files that were uploaded into a table, one per row, as ``file_id``, ``file_name`` and ``content``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ def is_hidden() -> Column:
     return F.col("file_name").startswith("_") | F.col("file_name").startswith(".")
 
 
+def archive_extension() -> Column:
+    """The ending that marks an upload as an archive, or the empty string."""
+    return F.regexp_extract("file_name", r"\.(?:gz|bz2)\z", 0)
+
+
 def export_uploads(uploads: DataFrame, folder: str) -> int:
     """Write each upload as a real file below the new ``folder``, from the executors, and count them.
 
@@ -26,15 +33,20 @@ def export_uploads(uploads: DataFrame, folder: str) -> int:
     if files.exists(folder):
         raise FileExistsError(f"{folder} already exists")
     files.make_folder(folder)
-    path = F.format_string(
+    paths = uploads.select(exported_path(spark, folder).alias("path"), "content")
+    return paths.mapInArrow(write_files, "path string").count()
+
+
+def exported_path(spark: SparkSession, folder: str) -> Column:
+    """Where :func:`export_uploads` puts an upload."""
+    return F.format_string(
         "%s/%d/%s%d.log%s",
-        F.lit(files.qualify(folder)),
+        F.lit(FileSystem(spark, folder).qualify(folder)),
         F.pmod(F.xxhash64("file_id"), F.lit(spark.sparkContext.defaultParallelism)),
         F.when(is_hidden(), "_").otherwise(""),
         "file_id",
-        F.regexp_extract("file_name", r"\.(?:gz|bz2)\z", 0),
+        archive_extension(),
     )
-    return uploads.select(path.alias("path"), "content").mapInArrow(write_files, "path string").count()
 
 
 def read_uploaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +63,12 @@ def unpack_uploads(uploads: DataFrame) -> DataFrame:
     a line, whose ``digest`` identifies its sequence of lines. If that is null, the file could not be read to
     its end and its lines are incomplete.
     """
-    blocks = uploads.select("file_id", "file_name", "content").mapInArrow(
-        unpack_files, "file_id bigint, lines_before bigint, text string, digest binary"
-    )
+    return numbered_lines(uploads.select("file_id", "file_name", "content"), unpack_files)
+
+
+def numbered_lines(files: DataFrame, to_blocks: Callable) -> DataFrame:
+    """Run a task that turns files into blocks of text, and cut those into lines."""
+    blocks = files.mapInArrow(to_blocks, "file_id bigint, lines_before bigint, text string, digest binary")
     lines = blocks.select("*", F.posexplode_outer(F.split("text", "\n")).alias("offset", "line"))
     line_number = F.col("lines_before") + F.col("offset") + 1
     return lines.select("file_id", line_number.alias("line_number"), "line", "digest")
