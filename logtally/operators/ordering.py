@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from logtally.functions.arrays import integer_array
+from logtally.functions.arrays import constant
 from logtally.sources.scratch import stage
 
 BLOCK_SIZE = 4_096
@@ -24,15 +24,16 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def with_running_sum(rows: DataFrame, order: Sequence[Column | str], weight: str) -> DataFrame:
-    """Add ``position``, the ``running_sum`` of an integer ``weight`` up to the row, and its ``grand_total``."""
+    """Add ``position``, the ``running_sum`` of an exact ``weight`` up to the row, and its ``grand_total``."""
     slices = _sorted_slices(rows, order)
     rows_before, weight_before = _totals_before_slices(slices, F.count("*"), F.sum(weight))
+    ((_, sum_type),) = slices.select(F.sum(weight)).dtypes
     so_far = Window.partitionBy("_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
     return slices.repartitionById(len(rows_before) - 1, F.col("_slice")).select(
         *rows.columns,
         (_of_own_slice(rows_before) + F.col("_row") + 1).alias("position"),
-        (_of_own_slice(weight_before) + F.sum(weight).over(so_far)).alias("running_sum"),
-        F.lit(weight_before[-1]).cast("bigint").alias("grand_total"),
+        (_of_own_slice(weight_before, sum_type) + F.sum(weight).over(so_far)).alias("running_sum"),
+        F.lit(weight_before[-1]).cast(sum_type).alias("grand_total"),
     )
 
 
@@ -76,5 +77,5 @@ def _totals_before_slices(slices: DataFrame, *totals: Column) -> list[list[int]]
     return [list(accumulate(values, initial=0)) for values in zip(*per_slice)]
 
 
-def _of_own_slice(values: list[int]) -> Column:
-    return F.get(integer_array(values), "_slice")
+def _of_own_slice(values: list, data_type: str = "bigint") -> Column:
+    return F.get(constant(list(map(str, values)), "array<string>").cast(f"array<{data_type}>"), "_slice")

@@ -1,17 +1,23 @@
 """Traffic by what was asked for."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.measures import checked_bigint, heaviest, hits_and_bytes, sums, widened
+from logtally.functions.arrays import integer_array
+from logtally.functions.measures import checked_bigint, heaviest, hits_and_bytes, sum_or_zero, sums, widened
 from logtally.functions.periods import month_number, month_start
 from logtally.functions.strings import text_after
 from logtally.operators.joins import join_lookup
 from logtally.operators.prefixes import longest_prefix_match, with_cuts
 from logtally.operators.ranking import top_per_group
+from logtally.operators.reuse import with_reuse_distance
 from logtally.sources.access_log import having, matching
 from logtally.sources.scratch import stage
 
+CACHE_CAPACITIES = (10, 100, 1_000, 10_000, 100_000, 1_000_000)
+
 
 def top_paths_per_day(log: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` paths with the most hits on each day."""
@@ -121,3 +127,25 @@ def parameter_usage(log: DataFrame) -> DataFrame:
             heaviest("value", "count").alias("top_value"),
         )
     )
+
+
+def cache_hit_curve(log: DataFrame, capacities: Collection[int] = CACHE_CAPACITIES) -> DataFrame:
+    """The served requests and bytes that a cache of the most recently used paths would have answered, per capacity.
+
+    A request is a hit if fewer than that many other paths were requested since its own last was. So one count
+    of these distances answers for all capacities, and no cache is simulated. Each ``line_id`` counts once.
+    """
+    is_served = (F.col("method") == "GET") & (F.col("status") == "200") & (F.col("bytes") >= 0)
+    requests = having(matching(log, is_served), "request_time", "path")
+    order, is_hit = ["request_time", "line_id"], F.col("distance") < F.col("capacity")
+    return (
+        with_reuse_distance(requests.select(*order, "path", "bytes").distinct(), "path", order)
+        .withColumn("capacity", F.explode(integer_array(sorted(set(capacities)))))
+        .groupBy("capacity")
+        .agg(
+            F.count("*").alias("requests"),
+            F.sum("bytes").alias("total_bytes"),
+            F.count_if(is_hit).alias("cache_hits"),
+            sum_or_zero(F.when(is_hit, F.col("bytes"))).alias("saved_bytes"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.addresses import address_bits, block_bits
@@ -12,7 +12,7 @@ from logtally.functions.periods import month_start
 from logtally.functions.strings import ascii_lower, capture
 from logtally.operators.joins import with_group_totals
 from logtally.operators.prefixes import longest_prefix_match
-from logtally.sources.access_log import having, matching, page_views
+from logtally.sources.access_log import having, page_views
 from logtally.sources.scratch import stage
 
 
@@ -28,11 +28,15 @@ def network_traffic(log: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
+def outside_host(site: str = DEFAULT_SITE) -> Column:
+    """The referrer's host in lower case, or null if there is none or it is the site's own."""
+    return F.nullif(ascii_lower(capture("referrer", "^https?://([^/?#:]+)")), F.lit(urlsplit(site).hostname))
+
+
 def referrer_hosts(log: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
     """Per outside host that sends visitors: page views, clients, and the page that most of them land on."""
     host = F.col("referrer_host")
-    views = page_views(log).withColumn("referrer_host", ascii_lower(capture("referrer", "^https?://([^/?#:]+)")))
-    arrivals = matching(views, host != urlsplit(site).hostname)
+    arrivals = having(page_views(log).withColumn("referrer_host", outside_host(site)), "referrer_host")
     by_client_and_by_page = arrivals.groupingSets(
         [["referrer_host", "client_ip"], ["referrer_host", "resource"]], "referrer_host", "client_ip", "resource"
     ).count()

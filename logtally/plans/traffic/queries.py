@@ -105,3 +105,8 @@ def referrer_host_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def agent_family_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly traffic and share of each browser, crawler and tool."""
     return origins.agent_families(read_log(spark, data_dir))
+
+
+def cache_hit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests and bytes that caches of ten to a million recently used paths would have answered."""
+    return content.cache_hit_curve(read_log(spark, data_dir))

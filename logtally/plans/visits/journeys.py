@@ -4,7 +4,7 @@ A gateway that is never idle has a single visit with a large part of all views.
 by visit or client by client. All views are numbered in one order, and are then handled in blocks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -107,7 +107,8 @@ def funnel(log: DataFrame, stages: Sequence[str] = CHECKOUT_STAGES, gap_seconds:
     """Per UTC month of their start, how many visits pass the first 1, 2, ... of these path prefixes in order.
 
     Each short stretch of a visit is reduced to a table that says, for any number of stages passed before
-    it, how many are passed after it. A visit's progress is found by following the tables of its stretches.
+    it, how many are passed after it. Following the tables of its stretches gives one table for each day of a
+    visit, and following those gives its progress.
     """
     if not stages:
         raise ValueError("a funnel needs at least one stage")
@@ -120,12 +121,17 @@ def funnel(log: DataFrame, stages: Sequence[str] = CHECKOUT_STAGES, gap_seconds:
     def passed_after(before: Column) -> Column:
         return F.aggregate("steps", before, lambda passed, view: passed + view["matches"][passed].cast("int"))
 
-    table = F.transform(F.sequence(F.lit(0), F.lit(len(stages))), passed_after)
-    effect = F.struct(F.get("steps", 0)["position"].alias("position"), table.alias("passed"))
-    stretches = stretches.withColumn("effect", F.when(F.size("steps") > 0, effect)).drop("steps")
-    effects = F.sort_array(F.collect_list("effect")).alias("effects")
-    visits = merge_spans(stretches, ["client_ip"], gap_seconds, [effects])
-    progress = F.aggregate("effects", F.lit(0), lambda passed, stretch: stretch["passed"][passed])
+    def followed_from(before: Column) -> Column:
+        return F.aggregate("steps", before, lambda passed, stretch: stretch["passed"][passed])
+
+    def joined(spans: DataFrame, outcome: Callable[[Column], Column], keys: list[str]) -> DataFrame:
+        table = F.transform(F.sequence(F.lit(0), F.lit(len(stages))), outcome)
+        effect = F.struct(F.get("steps", 0)["position"].alias("position"), table.alias("passed"))
+        spans = spans.withColumn("effect", F.when(F.size("steps") > 0, effect)).drop("steps")
+        return merge_spans(spans, keys, gap_seconds, [F.sort_array(F.collect_list("effect")).alias("steps")])
+
+    days = joined(stretches.withColumn("day", utc_date("session_start")), passed_after, ["client_ip", "day"])
+    visits, progress = joined(days, followed_from, ["client_ip"]), followed_from(F.lit(0))
     return (
         visits.groupBy(month_start(utc_date("session_start")).alias("utc_month"), progress.alias("passed"))
         .count()

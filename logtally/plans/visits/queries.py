@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.plans.visits import journeys, navigation, sessions
+from logtally.plans.visits import attribution, journeys, navigation, sessions
 from logtally.sources.access_log import read_log
 
 
@@ -39,3 +39,8 @@ def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clicks separate each page from the home page, if any lead there."""
     return navigation.click_depth(read_log(spark, data_dir))
+
+
+def checkout_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checkouts that each outside site referred first, last and in even shares within thirty days."""
+    return attribution.attribute_checkouts(read_log(spark, data_dir))

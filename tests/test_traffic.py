@@ -2,6 +2,7 @@
 
 import random
 import string
+from collections import Counter
 from uuid import UUID
 
 import pytest
@@ -10,9 +11,9 @@ from logtally.catalog import QUERIES, sql_for
 from logtally.operators import ordering
 from logtally.plans.traffic import content
 from logtally.plans.traffic.routes import route_templates
-from logtally.plans.visits import journeys
+from logtally.plans.visits import attribution, journeys
 from tests.brute_force import parsed_rows
-from tests.helpers import assert_same_rows, rows_of, run_sql
+from tests.helpers import as_if_large, assert_same_rows, rows_of, run_sql
 from tests.invented import frame, line, log_of
 
 
@@ -70,3 +71,29 @@ def test_one_view_passes_only_one_stage_of_a_funnel(spark):
     visits = {"a": ["/a/b/"], "b": ["/a/b/", "/x/", "/a/b/"], "c": ["/a/b/", "/a/"], "d": ["/x/"]}
     log = log_of(spark, [line(client, path=path) for client, paths in visits.items() for path in paths])
     assert rows_of(journeys.funnel(log, ["/a/", "/a/b/", "/c/"]).drop("utc_month")) == [(1, 3), (2, 1), (3, 0)]
+
+
+def test_the_cache_curve_equals_a_simulated_cache(spark):
+    rng, capacities = random.Random(0), [1, 2, 7, 40, 150, 1_000]
+    paths = [f"/{rng.choice([0, rng.randrange(20), rng.randrange(300)])}" for _ in range(4_000)]
+    recent, hits, saved = [], Counter(), Counter()
+    for size, path in enumerate(paths):
+        for capacity in capacities:
+            hits[capacity] += path in recent[:capacity]
+            saved[capacity] += size * (path in recent[:capacity])
+        recent = [path, *(other for other in recent if other != path)]
+    log = log_of(spark, [*(line(at=n // 3, path=path, size=n) for n, path in enumerate(paths)), line(status=304)])
+    with as_if_large(spark):
+        found = content.cache_hit_curve(log.union(log), capacities)
+        assert_same_rows(found, [(size, 4_000, sum(range(4_000)), hits[size], saved[size]) for size in capacities])
+
+
+def test_credit_goes_back_exactly_thirty_days_and_includes_the_checkout_itself(spark):
+    def view(client, at, host, path="/"):
+        return line(client, at=at, path=path, referrer=f"https://{host}/")
+
+    month, done = 30 * 86_400, "/checkout/done.html"
+    lines = [view("a", -month - 1, "old"), view("a", -month, "edge"), view("a", -5, "Mid"), view("a", -4, "mid")]
+    lines += [view("a", 0, "own", done), view("a", 0, "after"), view("b", 0, "www.site.example", done)]
+    found = attribution.attribute_checkouts(log_of(spark, lines))
+    assert rows_of(found) == [(None, 1, 1, 1), ("edge", 1, 0, 0.25), ("mid", 0, 0, 0.5), ("own", 0, 1, 0.25)]
