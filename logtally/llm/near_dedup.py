@@ -23,7 +23,7 @@ from logtally.llm.batches import derive, text_slices
 from logtally.llm.corpus import by_document, keep_documents, texts_by_id
 from logtally.llm.darts import band_keys, dart_signatures, link_similar, shingle
 from logtally.operators.graphs import with_component
-from logtally.operators.joins import join_lookup, with_group_totals
+from logtally.operators.joins import bloom_filtered, join_lookup, with_group_totals
 from logtally.sources.scratch import stage, staged_size
 
 # The shingles of this much text are counted at a time.
@@ -61,9 +61,9 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     members = stage(join_lookup(signed, contents, ["content"], counts=contents).drop("content", "count"))
 
     guests = _guests(members.where(F.col("doc_id") == F.col("original")))
-    invited = guests.select("doc_id").union(guests.select("host")).distinct()
-    texts = stage(texts.join(by_document(invited), "doc_id", "left_semi").distinct())
     guests = stage(with_group_totals(guests, ["host"], _blocks_needed(F.lit(True), similarity).alias("blocks")))
+    invited = stage(guests.select("doc_id").union(guests.select("host")).distinct())
+    texts = stage(bloom_filtered(texts, invited, "doc_id").join(by_document(invited), "doc_id", "left_semi").distinct())
 
     seats = guests.select("host", F.array(_block("blocks")).alias("tile"), "doc_id")
     seats = seats.union(seats.select("host", "tile", "host").distinct())
