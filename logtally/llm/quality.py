@@ -21,14 +21,17 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # A character belongs to the first class that takes it. White space and all that is left are two more classes.
 CHARACTER_CLASSES = {
-    "letter": r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+",
-    "capital": r"\p{L}+",
+    "small": r"\p{Ll}+",
+    "capital": r"\p{Lu}+",
+    "uncased": r"[\p{L}\p{M}]+",
     "symbol": r"[#*$%&|<>]+",
     "punctuation": r"\p{P}+",
     "digit": r"\p{N}+",
 }
 CLASS_NAMES = ("space", *CHARACTER_CLASSES, "other")
 
+_PLAIN_WORD = r"^[\p{Ll}\p{Lo}\p{M}]+$"
+
 # A text outside the thousand most copied ones fills less than a thousandth of the rows.
 _MOST_COPIED = 1_000
 
@@ -86,7 +89,7 @@ def fit_references(
         .groupBy("lang", "word")
         .agg(F.sum("share").alias("share"), F.sum("users").alias("users"))
         .join(F.broadcast(languages), F.col("lang").eqNullSafe(F.col("language")))
-        .where((2 * F.col("users") > F.col("documents")) & F.col("word").rlike(f"^{CHARACTER_CLASSES['letter']}$"))
+        .where((2 * F.col("users") > F.col("documents")) & F.col("word").rlike(_PLAIN_WORD))
         .select("lang", "word", F.round(F.col("share") / F.col("documents"), 6).alias("share"))
     )
     common = top_per_group(usage, ["lang"], [F.desc("share"), "word"], common_words, "place").collect()
@@ -152,7 +155,8 @@ def _without_mass_copies(docs: DataFrame) -> DataFrame:
 
 
 def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The matches of ``WORD``. Splitting at one plain character is much cheaper than matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def _sum(values: Column) -> Column:

@@ -13,7 +13,7 @@ from logtally.llm.quality import Reference, drop_low_quality, fit_references, je
 from tests.llm.samples import assert_no_python, by_id, documents, prose, records, stored, with_clashing
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
-PLAIN = Reference("en", [0.15, 0.85, 0, 0, 0, 0, 0, 0], {"the": 0.11, "of": 0.055, "and": 0.055, "to": 0.055, "a": 0.055})
+PLAIN = Reference("en", [0.15, 0.85, *[0] * 6], {"the": 0.11, "of": 0.055, "and": 0.055, "to": 0.055, "a": 0.055})
 
 
 def base_measures(text):
