@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import time
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
@@ -10,12 +11,15 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.functions.measures import sum_or_zero
 from logtally.session import shuffle_partitions, unless_set
 from logtally.sources.filesystem import FileSystem
 from logtally.sources.sizing import Size, row_bytes
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_OBSERVATION_SECONDS = 5
+
 _run_folders: dict[str, str] = {}
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 _staged: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
@@ -70,13 +74,23 @@ def stage(rows: DataFrame) -> DataFrame:
         return rows
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows"), F.sum(row_bytes(rows.schema)).alias("bytes")).write.parquet(path)
+    written, measures = Observation(), (F.count("*").alias("rows"), sum_or_zero(row_bytes(rows.schema)).alias("bytes"))
+    rows.observe(written, *measures).write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
-    _staged[table] = Size(**{name: value or 0 for name, value in written.get.items()})
+    _staged[table] = Size(**written.get) if _arrives(written) else Size(*table.agg(*measures).first())
     return table
 
 
+def _arrives(observation: Observation) -> bool:
+    """Observed values come as an event, which a very busy application may drop. Waiting must therefore end."""
+    deadline, values = time.monotonic() + _OBSERVATION_SECONDS, observation._jo.future()
+    while time.monotonic() < deadline:
+        if values.isCompleted():
+            return True
+        time.sleep(0.001)
+    return False
+
+
 def staged_size(table: DataFrame) -> Size:
     """The size of a table that :func:`stage` returned. It was measured during the write, so this runs no job."""
     return _staged[table]

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from logtally.sources import scratch
 from logtally.sources.scratch import scratch_path, shared_folder, stage, temporary_scratch
 
 
@@ -42,3 +43,10 @@ def test_temporary_scratch_spares_what_other_threads_stage(spark):
     with temporary_scratch(spark), ThreadPoolExecutor() as pool:
         theirs = pool.submit(stage, spark.range(3)).result()
     assert theirs.count() == 3
+
+
+@pytest.mark.parametrize("seconds", [5, 0])
+def test_a_staged_table_is_measured_even_if_its_observation_is_lost(spark, monkeypatch, seconds):
+    monkeypatch.setattr(scratch, "_OBSERVATION_SECONDS", seconds)
+    table = scratch.stage(spark.range(10).selectExpr("id", "'four' AS text", "array(id, id) AS pair"))
+    assert scratch.staged_size(table) == (10, 10 * (8 + 8 + 12 + 24))
