@@ -8,6 +8,7 @@ from argparse import SUPPRESS, ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -16,6 +17,7 @@ from pyspark.sql import SparkSession
 from logtally.catalog import QUERIES
 from logtally.plans.ingest.quarantine import split_log
 from logtally.plans.ingest.sampling import DEFAULT_FRACTION, sample_clients
+from logtally.plans.ingest.sharing import export_log
 from logtally.plans.reports import questions
 from logtally.plans.reports.combined import write_all_reports
 from logtally.plans.text.counts import write_ngram_counts
@@ -55,6 +57,12 @@ def sample_log_by_client(spark: SparkSession, source: str, output: str, **option
     write_report(sample_clients(parse_log(read_lines(spark, source)), **options).select("line"), output)
 
 
+def export_shareable_log(spark: SparkSession, source: str, output: str, secret_file: str) -> None:
+    """Write the clean lines of log files with aliases for clients and without anything private."""
+    _, withheld = export_log(parse_log(read_lines(spark, source)), output, Path(secret_file).read_bytes())
+    print(f"{withheld} malformed lines were withheld")
+
+
 def watch_daily_bytes(spark: SparkSession, source: str, output: str, every: str | None = None) -> None:
     """Take up new log files from a folder and keep a store of hits and bytes per day and status."""
     total_daily_status(parse_log(stream_lines(spark, source)), Store(spark, output), every).awaitTermination()
@@ -107,6 +115,7 @@ def build_parser() -> ArgumentParser:
     sample = job(sample_log_by_client)
     option(sample, "--fraction", DEFAULT_FRACTION, type=float)
     option(sample, "--seed", 0, type=int)
+    job(export_shareable_log).add_argument("secret_file", metavar="SECRET_FILE", help="the key for the aliases")
     option(job(watch_daily_bytes), "--every", "stop once the files that are there have been read", metavar="INTERVAL")
     job(query).add_argument("name", metavar="NAME", choices=sorted(QUERIES), help="one of: %(choices)s")
     return parser

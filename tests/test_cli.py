@@ -142,3 +142,12 @@ def test_as_a_program(tmp_path):
     command = [sys.executable, "-m", "logtally", "char_ngram_counts", tmp_path / "text", tmp_path / "out", "2"]
     subprocess.run(command, cwd=Path(logtally.__file__).parents[1], check=True, timeout=300)
     assert report(tmp_path / "out") == "an\t2\nba\t1\nna\t2\n"
+
+
+def test_an_exported_log_gives_the_same_totals(run, logs, tmp_path, capsys):
+    (tmp_path / "secret").write_text("made up for the test")
+    assert run("export_shareable_log", logs, tmp_path / "export", tmp_path / "secret") == 0
+    assert "malformed lines were withheld" in capsys.readouterr().out
+    for source in (logs, tmp_path / "export"):
+        assert run("hits_by_method", source, tmp_path / f"{source.name}-methods") == 0
+    assert report(tmp_path / "logs-methods") == report(tmp_path / "export-methods")
