@@ -43,7 +43,7 @@ def token_pieces(
     """
     spark = docs.sparkSession
     # A worker unpacks a broadcast once, so the words that one task remembers in it serve the next task too.
-    shared = spark.sparkContext.broadcast((_read_tokenizer(spark, tokenizer_path), {}))
+    shared = spark.sparkContext.broadcast((_read_tokenizer(spark, tokenizer_path), []))
 
     def tokenize(batches):
         definition, remembered = shared.value

@@ -1,7 +1,7 @@
 """Turning texts into pieces of token ids, inside tasks."""
 
 from array import array
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,12 +11,12 @@ from logtally.llm.batches import text_slices
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
-# A worker remembers at most this many short words, which takes about 150 MB.
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED_BYTES = 32
+# A worker remembers words and their ids until they take this much memory.
+_REMEMBERED_BYTES = 32 << 20
 _SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 64
 _DIVIDER = b" ~ "
+_WORD_IDS = pa.schema([("word", pa.binary()), ("ids", pa.binary())])
 
 
 class Encoder:
@@ -26,7 +26,7 @@ class Encoder:
     once per worker and remembered, which is several times faster. Any other tokenizer is given whole texts.
     """
 
-    def __init__(self, definition: str, id_bytes: int, remembered: dict[bytes, bytes]):
+    def __init__(self, definition: str, id_bytes: int, remembered: list[pa.RecordBatch]):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -42,17 +42,19 @@ class Encoder:
             return self._tokenize(texts.cast("binary").to_pylist())
         words = pc.ascii_split_whitespace(texts)
         used = words.flatten().cast("binary").dictionary_encode()
-        ids = pa.array(self._recall(used.dictionary.to_numpy(zero_copy_only=False)), "binary").take(used.indices)
+        ids = self._recall(used.dictionary).take(used.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
-    def _recall(self, words: Sequence[bytes]) -> list[bytes]:
-        found = list(map(self._remembered.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(new, self._tokenize_words([words[place] for place in new])):
-            found[place] = ids
-            if len(self._remembered) < _REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED_BYTES:
-                self._remembered[words[place]] = ids
-        return found
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words."""
+        memory = pa.Table.from_batches(self._remembered, _WORD_IDS)
+        known = memory.filter(pc.is_in(memory["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        learned = pa.record_batch([new, list(self._tokenize_words(new.to_pylist()))], _WORD_IDS)
+        if len(new) and memory.nbytes < _REMEMBERED_BYTES:
+            self._remembered.append(learned)
+        found = pa.Table.from_batches([*known.to_batches(), learned])
+        return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
 
     def _tokenize_words(self, words: list[bytes]) -> Iterator[bytes]:
         """Many words as one text cost half as much, and can be parted again unless one holds the divider."""
