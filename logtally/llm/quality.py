@@ -71,36 +71,22 @@ def fit_references(
     """
     prose = _without_mass_copies(docs.select("doc_id", "lang", whole_text().alias("text")))
     prose = prose.withColumn("words", F.explode(F.array(_words("text")))).where(F.size("words") >= min_words)
-
-    shares = prose.select("lang", F.length("text").alias("size"), _class_counts("text", "words").alias("classes"))
+    common = _common_words(prose, common_words, min_documents, max_languages)
+    vocabulary = sorted({word for words in common.values() for word in words})
+    has_reference = F.col("lang").isin([*common]) | (F.col("lang").isNull() & F.lit(None in common))
+    counts = F.struct(_class_counts("text", "words"), _common_word_counts(F.col("words"), vocabulary))
+    measured = prose.where(has_reference).select("lang", F.length("text"), F.size("words"), F.inline(F.array(counts)))
+    measured = measured.toDF("lang", "characters", "words", "classes", "common")
     # Rounding leaves an exact median at most 10,001 values to count.
-    medians = [F.median(F.round(F.col("classes")[i] / F.col("size"), 4)) for i in range(len(CLASS_NAMES))]
-    languages = shares.groupBy("lang").agg(F.count("*").alias("documents"), F.array(*medians).alias("characters"))
-    largest = languages.where(F.col("documents") >= min_documents).orderBy(F.desc("documents"), "lang")
-    languages = stage(largest.limit(max_languages).withColumnRenamed("lang", "language"))
-
-    def uses(words: Column, share: Column, users: int) -> Column:
-        return F.struct(words.alias("words"), share.alias("share"), F.lit(users).alias("users"))
-
-    both = F.array(uses(F.col("words"), 1 / F.size("words"), 0), uses(F.array_distinct("words"), F.lit(0.0), 1))
-    usage = (
-        prose.select("lang", F.inline(both))
-        .select("lang", F.explode("words").alias("word"), "share", "users")
-        .groupBy("lang", "word")
-        .agg(F.sum("share").alias("share"), F.sum("users").alias("users"))
-        .join(F.broadcast(languages), F.col("lang").eqNullSafe(F.col("language")))
-        .where((2 * F.col("users") > F.col("documents")) & F.col("word").rlike(_PLAIN_WORD))
-        .select("lang", "word", F.round(F.col("share") / F.col("documents"), 6).alias("share"))
-    )
-    common = top_per_group(usage, ["lang"], [F.desc("share"), "word"], common_words, "place").collect()
-    return [
-        Reference(
-            row.language,
-            [share / sum(row.characters) for share in row.characters],
-            {entry.word: entry.share for entry in common if entry.lang == row.language},
-        )
-        for row in sorted(languages.collect(), key=lambda row: (-row.documents, row.language or ""))
-    ]
+    medians = [F.median(F.round(F.col("classes")[i] / F.col("characters"), 4)) for i in range(len(CLASS_NAMES))]
+    means = [F.round(F.avg(F.col("common")[i] / F.col("words")), 6) for i in range(len(vocabulary))]
+    profiles = measured.groupBy("lang").agg(F.array(*medians), F.array(*means)).collect()
+
+    def reference(language: str | None, characters: list[float], shares: list[float]) -> Reference:
+        words = {word: share for word, share in zip(vocabulary, shares) if word in common[language]}
+        return Reference(language, [share / sum(characters) for share in characters], words)
+
+    return sorted((reference(*row) for row in profiles), key=lambda found: found.language or "")
 
 
 def judge_quality(
@@ -154,6 +140,24 @@ def _without_mass_copies(docs: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(most), later_copy, "left_anti")
 
 
+def _common_words(prose: DataFrame, count: int, min_documents: int, max_languages: int) -> dict[str | None, set[str]]:
+    """For each of the largest languages, the plain words that the most of its documents use, if over half do."""
+    # Every document is given the empty word, which thereby counts the documents.
+    uses = prose.select("lang", F.explode(F.array_append(F.array_distinct("words"), "")).alias("word"))
+    users = stage(uses.groupBy("lang", "word").count().where(2 * F.col("count") > min_documents))
+    sizes = users.where((F.col("word") == "") & (F.col("count") >= min_documents))
+    languages = sizes.orderBy(F.desc("count"), "lang").limit(max_languages).toDF("language", "_", "documents")
+    usual = (
+        users.where((F.col("word") == "") | F.col("word").rlike(_PLAIN_WORD))
+        .join(F.broadcast(languages), F.col("lang").eqNullSafe(F.col("language")))
+        .where(2 * F.col("count") > F.col("documents"))
+    )
+    common = {}
+    for row in top_per_group(usual, ["lang"], [F.desc("count"), "word"], count + 1, "place").collect():
+        common.setdefault(row.lang, set()).update({row.word} - {""})
+    return common
+
+
 def _words(text: Column | str) -> Column:
     """The matches of ``WORD``. Splitting at one plain character is much cheaper than matching each word."""
     return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
