@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.operators.graph_tasks import as_stars
-from logtally.operators.joins import hot_keys, join_lookup
+from logtally.operators.joins import bloom_filtered, hot_keys, join_lookup
 from logtally.session import shuffle_partitions
 from logtally.sources.scratch import cached_by_key, stage, staged_size
 
@@ -191,5 +191,7 @@ def _least_depths(links: DataFrame, frontier: DataFrame) -> DataFrame:
                 known = stage(least(known))
                 found = [known]
             no_better = (F.col("source") == F.col("seen")) & (F.col("depth") >= F.col("seen_at"))
-            found.append(stage(least(offers).join(known.toDF("seen", "seen_at"), no_better, "left_anti")))
+            offers = stage(least(offers))
+            seen = bloom_filtered(known, offers, "source").toDF("seen", "seen_at")
+            found.append(stage(offers.join(seen.hint("merge"), no_better, "left_anti")))
     return least(reduce(DataFrame.union, found))

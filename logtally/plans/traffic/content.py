@@ -9,7 +9,7 @@ from logtally.functions.arrays import integer_array
 from logtally.functions.measures import checked_bigint, heaviest, hits_and_bytes, sum_or_zero, sums, widened
 from logtally.functions.periods import month_number, month_start
 from logtally.functions.strings import text_after
-from logtally.operators.joins import join_lookup
+from logtally.operators.joins import bloom_filtered, join_lookup
 from logtally.operators.prefixes import longest_prefix_match, with_cuts
 from logtally.operators.ranking import top_per_group
 from logtally.operators.reuse import with_reuse_distance
@@ -54,8 +54,9 @@ def section_traffic(log: DataFrame, sections: DataFrame) -> DataFrame:
     signs = F.stack(F.lit(2), "own", F.lit(1), "section_name", taken).alias("section_name", "sign")
 
     cuts = with_cuts(having(log, "path").select("path", "client_ip", "bytes"), "path", prefixes, "path_prefix")
+    likely = bloom_filtered(cuts.drop("path"), prefixes, "path_prefix")
     return (
-        join_lookup(cuts.drop("path"), prefixes.select("path_prefix", signs), ["path_prefix"])
+        join_lookup(likely, prefixes.select("path_prefix", signs), ["path_prefix"])
         .groupBy("section_name", "client_ip")
         .agg(F.sum("sign").alias("hits"), F.sum(F.col("sign") * widened(F.coalesce("bytes", F.lit(0)))).alias("bytes"))
         .where(F.col("hits") > 0)
