@@ -4,7 +4,7 @@ Each text gives two histograms, of character classes and of common words. Both a
 language by Jensen-Shannon distance. Judging is one projection of built-in expressions and shuffles nothing.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from math import log
@@ -60,33 +60,30 @@ class QualityLimits:
     max_distance: float = 0.3
 
 
-def fit_references(
-    docs: DataFrame, common_words: int = 16, min_words: int = 50, min_documents: int = 5, max_languages: int = 128
-) -> list[Reference]:
-    """Learn a reference per ``lang`` from all texts of ``min_words`` or more. Null is a language like any other.
+@dataclass(frozen=True)
+class Fitting:
+    """How references are learned: from all texts of ``min_words`` or more, with up to ``common_words`` each.
 
-    The corpus may be dirty. Character shares are medians over documents, a common word is a lower-case word
-    that most documents of the language use, and the most copied texts count once. A language with fewer than
-    ``min_documents``, or outside the ``max_languages`` largest, gets no reference, which bounds the result.
+    A language with fewer than ``min_documents``, or outside the ``max_languages`` largest, gets no reference of
+    its own. That bounds the references, which every task holds.
     """
-    prose = _without_mass_copies(docs.select("doc_id", "lang", whole_text().alias("text")))
-    prose = prose.withColumn("words", F.explode(F.array(_words("text")))).where(F.size("words") >= min_words)
-    common = _common_words(prose, common_words, min_documents, max_languages)
-    vocabulary = sorted({word for words in common.values() for word in words})
-    has_reference = F.col("lang").isin([*common]) | (F.col("lang").isNull() & F.lit(None in common))
-    counts = F.struct(_class_counts("text", "words"), _common_word_counts(F.col("words"), vocabulary))
-    measured = prose.where(has_reference).select("lang", F.length("text"), F.size("words"), F.inline(F.array(counts)))
-    measured = measured.toDF("lang", "characters", "words", "classes", "common")
-    # Rounding leaves an exact median at most 10,001 values to count.
-    medians = [F.median(F.round(F.col("classes")[i] / F.col("characters"), 4)) for i in range(len(CLASS_NAMES))]
-    means = [F.round(F.avg(F.col("common")[i] / F.col("words")), 6) for i in range(len(vocabulary))]
-    profiles = measured.groupBy("lang").agg(F.array(*medians), F.array(*means)).collect()
 
-    def reference(language: str | None, characters: list[float], shares: list[float]) -> Reference:
-        words = {word: share for word, share in zip(vocabulary, shares) if word in common[language]}
-        return Reference(language, [share / sum(characters) for share in characters], words)
+    common_words: int = 16
+    min_words: int = 50
+    min_documents: int = 5
+    max_languages: int = 128
 
-    return sorted((reference(*row) for row in profiles), key=lambda found: found.language or "")
+
+def fit_references(docs: DataFrame, fitting: Fitting = Fitting()) -> list[Reference]:
+    """Learn a reference per ``lang``. Null is a language like any other, and an empty table gives no reference.
+
+    The corpus may be dirty. Character shares are medians over documents, a common word is a lower-case word
+    that most documents of the language use, and the most copied texts count once.
+    """
+    texts = _with_copy_flag(docs)
+    common = _common_words(texts, fitting)
+    histograms = bind(_words("text"), lambda words: F.struct(*_histograms(words, _vocabulary(common.values()))))
+    return _references(texts.withColumn("measured", F.explode(F.array(histograms))), common, fitting)
 
 
 def judge_quality(
@@ -106,14 +103,25 @@ def judge_quality(
 
     Every row is judged by itself, repeated ones too. A null or empty text has no words and fails.
     """
-    text = whole_text()
-    measures = bind(_words(text), lambda words: _measures(text, words, references))
+    measures = _measures(_vocabulary(reference.words for reference in references))
     verdict = F.inline(F.array(bind(measures, lambda measured: _verdict(measured, references, limits))))
     # Behind a generator, a later filter on the verdict cannot make Spark compute it a second time.
     judged = docs.select(verdict).columns
     return docs.drop(*judged).select("*", verdict)
 
 
+def judge_corpus(docs: DataFrame, fitting: Fitting = Fitting(), limits: QualityLimits = QualityLimits()) -> DataFrame:
+    """Each row's ``doc_id`` and what :func:`judge_quality` adds, against the corpus's own references.
+
+    The texts are measured once, for both the references and the verdicts.
+    """
+    texts = _with_copy_flag(docs)
+    common = _common_words(texts, fitting)
+    measured = stage(texts.withColumn("measured", _measures(_vocabulary(common.values()))).drop("text"))
+    verdict = _verdict(F.col("measured"), _references(measured, common, fitting), limits)
+    return measured.select("doc_id", F.inline(F.array(verdict)))
+
+
 def drop_low_quality(
     docs: DataFrame, references: Sequence[Reference], limits: QualityLimits = QualityLimits()
 ) -> DataFrame:
@@ -132,32 +140,53 @@ def jensen_shannon_distance(shares: Column, others: Column) -> Column:
     return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 
-def _without_mass_copies(docs: DataFrame) -> DataFrame:
-    digest = F.xxhash64("text")
-    copies = docs.groupBy(digest.alias("digest")).agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"))
+def _with_copy_flag(docs: DataFrame) -> DataFrame:
+    """``is_copy`` marks all but the first of each of the most copied texts."""
+    texts, digest = docs.select("doc_id", "lang", whole_text().alias("text")), F.xxhash64("text")
+    copies = texts.groupBy(digest.alias("digest")).agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"))
     most = stage(copies.where(F.col("copies") > 1).orderBy(F.desc("copies"), "digest").limit(_MOST_COPIED))
-    later_copy = (digest == F.col("digest")) & (F.col("doc_id") != F.col("first"))
-    return docs.join(F.broadcast(most), later_copy, "left_anti")
+    is_copy = F.coalesce(F.col("doc_id") != F.col("first"), F.lit(False)).alias("is_copy")
+    return texts.join(F.broadcast(most), digest == F.col("digest"), "left").select(*texts.columns, is_copy)
 
 
-def _common_words(prose: DataFrame, count: int, min_documents: int, max_languages: int) -> dict[str | None, set[str]]:
+def _common_words(texts: DataFrame, fitting: Fitting) -> dict[str | None, set[str]]:
     """For each of the largest languages, the plain words that the most of its documents use, if over half do."""
-    # Every document is given the empty word, which thereby counts the documents.
-    uses = prose.select("lang", F.explode(F.array_append(F.array_distinct("words"), "")).alias("word"))
-    users = stage(uses.groupBy("lang", "word").count().where(2 * F.col("count") > min_documents))
-    sizes = users.where((F.col("word") == "") & (F.col("count") >= min_documents))
-    languages = sizes.orderBy(F.desc("count"), "lang").limit(max_languages).toDF("language", "_", "documents")
+
+    def used(words: Column) -> Column:
+        # Every document is given the empty word, which thereby counts the documents.
+        return F.when(F.size(words) >= fitting.min_words, F.array_append(F.array_distinct(words), ""))
+
+    uses = texts.where("NOT is_copy").select("lang", F.explode(bind(_words("text"), used)).alias("word"))
+    users = stage(uses.groupBy("lang", "word").count().where(2 * F.col("count") > fitting.min_documents))
+    sizes = users.where((F.col("word") == "") & (F.col("count") >= fitting.min_documents)).drop("word")
+    languages = sizes.orderBy(F.desc("count"), "lang").limit(fitting.max_languages).toDF("language", "documents")
     usual = (
         users.where((F.col("word") == "") | F.col("word").rlike(_PLAIN_WORD))
         .join(F.broadcast(languages), F.col("lang").eqNullSafe(F.col("language")))
         .where(2 * F.col("count") > F.col("documents"))
     )
     common = {}
-    for row in top_per_group(usual, ["lang"], [F.desc("count"), "word"], count + 1, "place").collect():
+    for row in top_per_group(usual, ["lang"], [F.desc("count"), "word"], fitting.common_words + 1, "place").collect():
         common.setdefault(row.lang, set()).update({row.word} - {""})
     return common
 
 
+def _references(texts: DataFrame, common: Mapping[str | None, set[str]], fitting: Fitting) -> list[Reference]:
+    measured, vocabulary = F.col("measured"), _vocabulary(common.values())
+    has_reference = F.col("lang").isin([*common]) | (F.col("lang").isNull() & F.lit(None in common))
+    prose = texts.where(has_reference & ~F.col("is_copy") & (measured["words"] >= max(fitting.min_words, 1)))
+    # Rounding leaves an exact median at most 10,001 values to count.
+    medians = [F.median(F.round(measured["classes"][i] / measured["characters"], 4)) for i in range(len(CLASS_NAMES))]
+    means = [F.round(F.avg(measured["common"][i] / measured["words"]), 6) for i in range(len(vocabulary))]
+    profiles = prose.groupBy("lang").agg(F.array(*medians), F.array(*means)).collect()
+
+    def reference(language: str | None, characters: list[float], shares: list[float]) -> Reference:
+        words = {word: share for word, share in zip(vocabulary, shares) if word in common[language]}
+        return Reference(language, [share / sum(characters) for share in characters], words)
+
+    return sorted((reference(*row) for row in profiles), key=lambda found: found.language or "")
+
+
 def _words(text: Column | str) -> Column:
     """The matches of ``WORD``. Splitting at one plain character is much cheaper than matching each word."""
     return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
@@ -211,8 +240,8 @@ def _repeated_words(words: Column) -> Column:
     return F.size(F.array_distinct(covered))
 
 
-def _vocabulary(references: Sequence[Reference]) -> list[str]:
-    return sorted({word for reference in references for word in reference.words})
+def _vocabulary(word_lists: Iterable[Iterable[str]]) -> list[str]:
+    return sorted(set().union(*word_lists))
 
 
 def _common_word_counts(words: Column, vocabulary: list[str]) -> Column:
@@ -226,20 +255,30 @@ def _common_word_counts(words: Column, vocabulary: list[str]) -> Column:
     return bind(F.sort_array(F.concat(used, constant(vocabulary, "array<string>"))), run_lengths)
 
 
-def _measures(text: Column, words: Column, references: Sequence[Reference]) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return F.struct(
+def _histograms(words: Column, vocabulary: list[str]) -> list[Column]:
+    return [
         F.size(words).cast("bigint").alias("words"),
-        F.length(text).cast("bigint").alias("characters"),
-        bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("bigint").alias("dup_lines"),
-        _repeated_words(words).cast("bigint").alias("repeat_words"),
-        _class_counts(text, words).cast("array<bigint>").alias("classes"),
-        _common_word_counts(words, _vocabulary(references)).alias("common"),
+        F.length(whole_text()).cast("bigint").alias("characters"),
+        _class_counts(whole_text(), words).cast("array<bigint>").alias("classes"),
+        _common_word_counts(words, vocabulary).alias("common"),
+    ]
+
+
+def _measures(vocabulary: list[str]) -> Column:
+    lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD))
+    dup_lines = bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
+    return bind(
+        _words(whole_text()),
+        lambda words: F.struct(
+            *_histograms(words, vocabulary),
+            dup_lines.cast("bigint").alias("dup_lines"),
+            _repeated_words(words).cast("bigint").alias("repeat_words"),
+        ),
     )
 
 
 def _nearest(measured: Column, references: Sequence[Reference]) -> Column:
-    places = {word: place for place, word in enumerate(_vocabulary(references))}
+    places = {word: place for place, word in enumerate(_vocabulary(reference.words for reference in references))}
     table = [
         {
             "language": reference.language,

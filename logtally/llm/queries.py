@@ -54,8 +54,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, its distances from the corpus's own prose, and whether it is kept."""
-    docs = read_documents(spark, data_dir)
-    return quality.judge_quality(docs.select("doc_id", "text"), quality.fit_references(docs)).drop("text")
+    return quality.judge_corpus(read_documents(spark, data_dir))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

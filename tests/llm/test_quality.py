@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from logtally.llm import queries
+from logtally.llm import quality, queries
 from logtally.llm.quality import Reference, drop_low_quality, fit_references, jensen_shannon_distance, judge_quality
 from tests.llm.samples import assert_no_python, by_id, documents, prose, records, stored, with_clashing
 
@@ -69,6 +69,8 @@ def test_junk_goes_even_if_its_copies_outnumber_the_prose(spark):
     assert kept.columns == docs.columns
     assert {n: row["kept"] for n, row in by_id(kept).items()} == dict.fromkeys(range(30), "clash")
     assert "Exchange" not in assert_no_python(kept)
+    in_two_steps = judge_quality(docs.select("doc_id", "text"), references).drop("text")
+    assert by_id(quality.judge_corpus(docs)) == by_id(in_two_steps)
 
 
 def test_ties_repeated_rows_null_ids_and_clashing_columns(spark):
@@ -80,6 +82,7 @@ def test_ties_repeated_rows_null_ids_and_clashing_columns(spark):
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert fit_references(docs) == [] and records(drop_low_quality(docs, [])) == []
+    assert records(quality.judge_corpus(docs)) == []
 
 
 def test_verdicts_on_the_corpus_agree_with_its_labels(spark, medium_dir):
