@@ -50,7 +50,7 @@ class Encoder:
         memory = pa.Table.from_batches(self._remembered, _WORD_IDS)
         known = memory.filter(pc.is_in(memory["word"], words))
         new = words.filter(pc.invert(pc.is_in(words, known["word"])))
-        learned = pa.record_batch([new, list(self._tokenize_words(new.to_pylist()))], _WORD_IDS)
+        learned = pa.record_batch([new, list(self._tokenize_words(new.to_numpy(False).tolist()))], _WORD_IDS)
         if len(new) and memory.nbytes < _REMEMBERED_BYTES:
             self._remembered.append(learned)
         found = pa.Table.from_batches([*known.to_batches(), learned])
@@ -62,7 +62,7 @@ class Encoder:
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL]
             parts = self._tokenize([_DIVIDER.join(some)])[0].split(divider) if len(divider) == width else []
-            is_sound = len(parts) == len(some) and not any(len(part) % width for part in parts)
+            is_sound = len(parts) == len(some) and not any(size % width for size in set(map(len, parts)))
             yield from parts if is_sound else self._tokenize(some)
 
     def _tokenize(self, texts: list[bytes]) -> list[bytes]:
