@@ -38,8 +38,10 @@ def train_language_model(
     digests = stage(labelled.select("lang", "digest").distinct())
     languages = stage(digests.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages))
     each = max(min(examples_per_language, max_examples // max(languages.count(), 1)), 1)
-    known = digests.join(F.broadcast(languages), "lang", "left_semi")
-    drawn = top_per_group(known, ["lang"], ["digest"], each, "place")
+    # Hashes are uniform, so a text's rank is known nearly enough to sort only a few texts of even the largest language.
+    likely_rank = (F.col("digest") / 2.0**64 + 0.5) * F.col("count")
+    lowest = digests.join(F.broadcast(languages), "lang").where(likely_rank <= 2 * each + 50).drop("count")
+    drawn = top_per_group(lowest, ["lang"], ["digest"], each, "place")
     sample = labelled.join(F.broadcast(drawn), ["lang", "digest"], "left_semi").distinct()
 
     def to_profiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
