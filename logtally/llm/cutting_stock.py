@@ -18,6 +18,8 @@ _MAX_PRICINGS = 600
 _PRICINGS_PER_INVERSION = 25
 # Stop once the program is provably this close to its optimum, as a share or in sequences.
 _RELATIVE_GAP, _ABSOLUTE_GAP = 5e-4, 0.5
+# Rounding to whole sequences leaves up to this many sequences' worth of room, however well the lengths fit.
+_ROUNDING_SEQUENCES = 2
 
 
 class Pattern(NamedTuple):
@@ -27,6 +29,13 @@ class Pattern(NamedTuple):
     sequences: int
 
 
+class Cut(NamedTuple):
+    """A ``share`` of the pieces of one length is to be cut into parts of ``part`` tokens and a rest."""
+
+    share: float
+    part: int
+
+
 def merge_lengths(histogram: dict[int, int], max_classes: int) -> tuple[np.ndarray, np.ndarray]:
     """At most ``max_classes`` ascending lengths and their pieces. Those cheapest to pad join the next longer."""
     lengths = np.array(sorted(histogram), np.int64)
@@ -66,6 +75,25 @@ def plan_patterns(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> lis
     return patterns
 
 
+def plan_cuts(lengths: np.ndarray, patterns: list[Pattern], capacity: int, max_padding: float) -> dict[int, Cut]:
+    """By index into ``lengths``, the cuts that would fill the patterns' gaps. None if padding is low enough.
+
+    A pattern that is a quarter empty gives up a quarter of its sequences. Cut to the size of the gap, their pieces
+    have just the tokens that the other sequences lack. A length follows the pattern in which it wastes the most.
+    """
+    gaps = [capacity - int(counts @ lengths) for counts, _ in patterns]
+    empty = sum(gap / capacity * pattern.sequences for gap, pattern in zip(gaps, patterns))
+    if empty <= max_padding * sum(pattern.sequences for pattern in patterns) + _ROUNDING_SEQUENCES:
+        return {}
+    demand, cuts = sum(counts * sequences for counts, sequences in patterns), {}
+    for gap, (counts, sequences) in zip(gaps, patterns):
+        if gap > max_padding * capacity:
+            for number in np.flatnonzero((counts > 0) & (lengths > gap)).tolist():
+                cut = Cut(float(gap / capacity * sequences * counts[number] / demand[number]), gap)
+                cuts[number] = max(cut, cuts.get(number, cut))
+    return cuts
+
+
 def solve_relaxation(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The revised simplex method on generated columns: a pattern per row, and how often each is used.
 

@@ -1,19 +1,20 @@
-"""Packing documents into training sequences with little padding, and without cutting one that fits.
+"""Packing documents into training sequences with little padding and few cuts.
 
 Spark tokenizes the texts and counts the pieces of each length. A cutting-stock program over that histogram, which
 is no longer than a sequence, chooses patterns. Spark then ranks the pieces by length, and a piece's rank tells its
-place in the patterns.
+place in the patterns. A document that fits a sequence is cut only if whole ones cannot fill the sequences.
 """
 
 import os
+from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.arrays import integer_array
+from logtally.functions.arrays import constant, integer_array
 from logtally.llm.corpus import constant_table, texts_by_id
-from logtally.llm.cutting_stock import Pattern, merge_lengths, plan_patterns
+from logtally.llm.cutting_stock import Cut, Pattern, merge_lengths, plan_cuts, plan_patterns
 from logtally.llm.tokenizing import PIECES, Encoder, cut_into_pieces
 from logtally.operators.joins import join_evenly
 from logtally.operators.ordering import with_position
@@ -52,25 +53,38 @@ def token_pieces(
     return texts_by_id(docs).mapInArrow(tokenize, PIECES)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, length_classes: int = 256) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    length_classes: int = 256,
+    max_padding: float = 0.01,
+    instead_of_ids: Column | None = None,
+) -> DataFrame:
     """Add to each piece a ``sequence_id``, counted from 0, and its gapless ``offset`` in that sequence.
 
     Pieces need a ``doc_id``, a ``start`` and a ``length`` from 1 to ``capacity``; other columns are carried along.
     The linear program has a row for each of at most ``length_classes`` classes of similar lengths. Within a
     class, pieces are ranked by a hash of their id, so the result does not depend on how they are partitioned.
-    Only ids and lengths are sorted; the other columns move once.
+
+    While the best patterns leave over ``max_padding`` of the room empty, as pieces of just over half a sequence
+    do, some pieces and their ``ids`` are cut to fit the gaps. At 1, no piece is ever cut.
+
+    Only ids and lengths are sorted; the other columns move once. To learn the layout without moving the tokens,
+    pass an expression such as a checksum that is returned ``instead_of_ids``.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    pieces = stage(pieces.select(F.monotonically_increasing_id().alias("piece"), F.struct("*").alias("row")))
-    sizes = pieces.select("piece", "row.doc_id", "row.start", "row.length")
-    histogram = dict(sizes.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
-    if None in histogram:
-        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-    lengths, demand = merge_lengths(histogram, length_classes)
-    runs = _runs_of_ranks(pieces.sparkSession, plan_patterns(lengths, demand, capacity), demand)
-
-    class_of_length = integer_array(np.searchsorted(lengths, np.arange(capacity + 1)).tolist())
-    sizes = sizes.withColumn("class", F.get(class_of_length, F.col("length").cast("int")))
+    for attempt in count():
+        rows = pieces if instead_of_ids is None else pieces.select("*", instead_of_ids).drop("ids")
+        rows = stage(rows.select(F.monotonically_increasing_id().alias("piece"), F.struct("*").alias("row")))
+        sizes = rows.select("piece", "row.doc_id", "row.start", "row.length")
+        lengths, demand = merge_lengths(_histogram(sizes, capacity), length_classes)
+        patterns = plan_patterns(lengths, demand, capacity)
+        if not (cuts := plan_cuts(lengths, patterns, capacity, max_padding)):
+            break
+        pieces = stage(_cut_to_fit(pieces, _length_class(lengths, capacity), cuts, seed=attempt))
+
+    runs = _runs_of_ranks(pieces.sparkSession, patterns, demand)
+    sizes = sizes.withColumn("class", _length_class(lengths, capacity))
     ranked = with_position(sizes, ["class", F.xxhash64("doc_id", "start"), "doc_id", "start", "length", "piece"])
     in_run = (F.col("class") == F.col("run_class")) & F.col("position").between(F.col("first"), F.col("last"))
     sequence = F.col("first_sequence") + F.call_function("div", F.col("position") - F.col("first"), F.col("each"))
@@ -80,7 +94,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, length_classes: int
         .withColumn("sequence_id", sequence)
         .select("piece", "sequence_id", (F.sum("length").over(longest_first) - F.col("length")).alias("offset"))
     )
-    return join_evenly(pieces, places, ["piece"]).select("row.*", "sequence_id", "offset")
+    return join_evenly(rows, places, ["piece"]).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0, id_bytes: int = 4) -> DataFrame:
@@ -107,6 +121,35 @@ def assemble_sequences(packed: DataFrame, capacity: int = CAPACITY, pad_id: int
     )
 
 
+def _histogram(sizes: DataFrame, capacity: int) -> dict[int, int]:
+    histogram = dict(sizes.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
+    if None in histogram:
+        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
+    return histogram
+
+
+def _length_class(lengths: np.ndarray, capacity: int) -> Column:
+    class_of_length = integer_array(np.searchsorted(lengths, np.arange(capacity + 1)).tolist())
+    return F.get(class_of_length, F.col("length").cast("int"))
+
+
+def _cut_to_fit(pieces: DataFrame, length_class: Column, cuts: dict[int, Cut], seed: int) -> DataFrame:
+    """Replace the planned share of each class, drawn by a hash, with its parts."""
+    by_class = [cuts.get(number, Cut(0.0, 1))._asdict() for number in range(max(cuts) + 1)]
+    cut = F.get(constant(by_class, "array<struct<share: double, part: bigint>>"), length_class)
+    draw, length = F.xxhash64(F.lit(seed), "doc_id", "start") / 2.0**64 + 0.5, F.col("length")
+    step = F.when(draw < cut["share"], cut["part"]).otherwise(length)
+
+    def part(skipped: Column) -> Column:
+        changed = {"start": F.col("start") + skipped, "length": F.least(step, length - skipped)}
+        if "ids" in pieces.columns:
+            width = F.call_function("div", F.octet_length("ids"), length)
+            changed["ids"] = F.substr("ids", skipped * width + 1, step * width)
+        return F.struct(*(changed.get(name, pieces[name]).alias(name) for name in pieces.columns))
+
+    return pieces.select(F.inline(F.transform(F.sequence(F.lit(0), length - 1, step), part)))
+
+
 def _runs_of_ranks(spark: SparkSession, patterns: list[Pattern], demand: np.ndarray) -> DataFrame:
     """Give each pattern a run of consecutive ranks in each of its classes. Classes bound the number of runs."""
     next_rank, first_sequence, runs = (np.cumsum(demand) - demand + 1).tolist(), 0, []

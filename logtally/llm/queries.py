@@ -48,8 +48,8 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
     pieces = packing.token_pieces(read_documents(spark, data_dir))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    packed = packing.pack_pieces(pieces, instead_of_ids=F.crc32("ids").alias("ids_crc32"))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

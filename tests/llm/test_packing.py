@@ -8,6 +8,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logtally.llm import cutting_stock, packing, queries
@@ -60,6 +61,30 @@ def test_odd_documents_come_back_out_of_their_sequences(spark):
     assert [[i for _, part in sorted(found[n].items()) for i in part] for n in range(len(texts))] == ids_of(texts)
 
 
+@pytest.mark.parametrize("sizes", [[2_049] * 300, [1_366] * 400, range(2_100, 3_900, 9)])
+def test_documents_that_cannot_fill_sequences_whole_are_cut_to_fit(spark, sizes):
+    ids = [np.arange(doc_id, doc_id + size, dtype="<u4") for doc_id, size in enumerate(sizes)]
+    rows = [(doc_id, 0, len(own), own.tobytes()) for doc_id, own in enumerate(ids)]
+    whole = frame(spark, rows, "doc_id bigint, start bigint, length bigint, ids binary")
+    pieces = records(packing.pack_pieces(whole, instead_of_ids=F.crc32("ids").alias("checksum")))
+    read, filled = Counter(), Counter()
+    for piece in sorted(pieces, key=lambda piece: piece["start"]):
+        assert piece["start"] == read[piece["doc_id"]]
+        assert piece["checksum"] == zlib.crc32(ids[piece["doc_id"]][piece["start"] :][: piece["length"]])
+        read[piece["doc_id"]] += piece["length"]
+        filled[piece["sequence_id"]] += piece["length"]
+    assert read == dict(enumerate(sizes)) and max(filled.values()) <= 4_096
+    assert len(filled) <= 1.01 * sum(sizes) / 4_096 + 3
+    assert sum(piece["length"] == sizes[piece["doc_id"]] for piece in pieces) > len(sizes) / 3
+
+
+def test_cuts_give_just_the_tokens_that_the_gaps_lack():
+    lengths = np.array([75])
+    patterns = cutting_stock.plan_patterns(lengths, np.array([10**9]), 100)
+    assert cutting_stock.plan_cuts(lengths, patterns, 100, max_padding=0.01) == {0: (0.25, 25)}
+    assert cutting_stock.plan_cuts(lengths, patterns, 100, max_padding=0.25) == {}
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark):
     pieces = records(packing.token_pieces(documents(spark, ODD_TEXTS), tokenizer_path("byte_bpe_50k.json")))
     assert [list(np.frombuffer(piece["ids"], "<u4")) for piece in pieces] == ids_of(ODD_TEXTS, "byte_bpe_50k.json")
