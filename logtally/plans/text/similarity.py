@@ -3,29 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.operators.joins import join_evenly
+from logtally.operators.ordering import with_position
 from logtally.plans.text.counts import ngram_counts
-from logtally.sources.scratch import stage
+from logtally.sources.scratch import stage, staged_size
 
 
 def corpus_similarity(lines: DataFrame, n: int = 3) -> DataFrame:
     """The cosine of the n-gram count vectors, and the number of shared n-grams, for each two collections.
 
     This is a sparse matrix product of the counts, not of the text: an n-gram has one row per collection
-    that holds it, however often it occurs. Each collection's length travels under the empty n-gram, which
-    all of them thereby share, so collections with nothing in common meet as well.
+    that holds it, however often it occurs. Collections with nothing in common get zeros.
     """
     counts = stage(ngram_counts(lines.dropna(subset="corpus"), n=n, by=["corpus"]))
     vectors = counts.select("corpus", "ngram", F.col("occurrences").cast("double").alias("value"))
-    lengths = vectors.groupBy("corpus").agg(F.lit("").alias("ngram"), F.sqrt(F.sum(F.col("value") ** 2)).alias("value"))
-    entries = vectors.unionByName(lengths)
-    first, second = (entries.toDF(f"corpus_{side}", "ngram", f"value_{side}") for side in "ab")
-    product, is_length = F.col("value_a") * F.col("value_b"), F.col("ngram") == ""
-    return (
+    lengths = vectors.groupBy("corpus").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
+    first, second = (vectors.toDF(f"corpus_{side}", "ngram", f"value_{side}") for side in "ab")
+    overlaps = (
         first.join(second, "ngram")
         .where(F.col("corpus_a") < F.col("corpus_b"))
         .groupBy("corpus_a", "corpus_b")
-        .agg(
-            F.count_if(~is_length).alias("shared_ngrams"),
-            (F.sum(F.when(is_length, 0).otherwise(product)) / F.max(F.when(is_length, product))).alias("cosine"),
-        )
+        .agg(F.count("*").alias("shared_ngrams"), F.sum(F.col("value_a") * F.col("value_b")).alias("product"))
     )
+    pairs = join_evenly(_pairs(lengths), overlaps, ["corpus_a", "corpus_b"], "left").fillna(0)
+    return pairs.select("corpus_a", "corpus_b", "shared_ngrams", (F.col("product") / F.col("lengths")).alias("cosine"))
+
+
+def _pairs(lengths: DataFrame) -> DataFrame:
+    """Each two collections and the product of their ``lengths``. They meet under the later one's position."""
+    lengths = stage(lengths)
+    numbered, last = with_position(lengths, ["corpus"]), staged_size(lengths).rows
+    earlier, later = (numbered.toDF(f"corpus_{side}", f"length_{side}", "position") for side in "ab")
+    partners = F.explode(F.sequence(F.col("position") + 1, F.lit(last)))
+    pairs = earlier.where(F.col("position") < last).withColumn("position", partners).join(later, "position")
+    return pairs.select("corpus_a", "corpus_b", (F.col("length_a") * F.col("length_b")).alias("lengths"))

@@ -9,6 +9,7 @@ import pytest
 from logtally.catalog import QUERIES
 from logtally.operators import substrings
 from logtally.plans.text import counts
+from logtally.plans.text.similarity import corpus_similarity
 from logtally.sources.scratch import stage, staged_size
 from tests.brute_force import maximal_substrings, ngrams, table_rows
 from tests.helpers import assert_same_rows, rows_of
@@ -84,3 +85,9 @@ def test_a_long_ruler_costs_rows_of_linear_size(spark, monkeypatch):
     monkeypatch.setattr(substrings, "stage", lambda rows: staged.append(stage(rows)) or staged[-1])
     assert_same_rows(counts.frequent_substrings(lines_of(spark, ["=" * 50_000] * 6)), [("=" * 50_000, 50_000, 6)])
     assert len(staged) <= 17 and max(staged_size(table).bytes for table in staged) < 40 * 50_000
+
+
+def test_collections_with_nothing_in_common_are_paired_too(spark):
+    rows = [("a", "abcd"), ("b", "abc"), ("b", "abc"), ("c", "xyz"), ("short", "ab"), (None, "abc")]
+    found = corpus_similarity(frame(spark, rows, "corpus string, line string")).collect()
+    assert sorted(map(tuple, found)) == [("a", "b", 1, pytest.approx(0.5**0.5)), ("a", "c", 0, 0), ("b", "c", 0, 0)]
