@@ -8,9 +8,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.operators.joins import join_lookup
+from logtally.operators.joins import join_evenly
 from logtally.operators.ordering import with_running_sum
 from logtally.sources.filesystem import FileSystem
+from logtally.sources.scratch import stage
 
 LINES_PER_FILE = 500_000
 
@@ -55,11 +56,10 @@ def read_report(spark: SparkSession, folder: str) -> DataFrame:
     if not is_complete(spark, folder):
         raise FileNotFoundError(f"{folder} holds no finished report")
     # Files are of bounded length and are read whole: the line reader would drop a key's leading U+FEFF.
-    files = spark.read.text(folder, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file"),
-        F.regexp_extract_all("value", F.lit("([^\n]*)\n")).alias("lines"),
-    )
-    sizes = with_running_sum(files.select("file", F.size("lines").alias("size")), ["file"], "size")
+    files = spark.read.text(folder, wholetext=True).select(F.col("_metadata.file_name").alias("file"), "value")
+    size = F.octet_length("value") - F.octet_length(F.replace("value", F.lit("\n")))
+    sizes = with_running_sum(stage(files.select("file", size.alias("size"))), ["file"], "size")
     starts = sizes.select("file", (F.col("running_sum") - F.col("size") + 1).alias("first_number"))
-    lines = join_lookup(files, starts, ["file"]).select("first_number", F.posexplode("lines"))
+    split = F.posexplode(F.regexp_extract_all("value", F.lit("([^\n]*)\n")))
+    lines = join_evenly(files, starts, ["file"]).select("first_number", split)
     return lines.select((F.col("first_number") + F.col("pos")).alias("line_number"), F.col("col").alias("line"))

@@ -6,6 +6,9 @@ of a file, invalid UTF-8 becomes U+FFFD, and LF, CR and CRLF each end a line. An
 to its end fails the job.
 """
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +25,10 @@ _ANY_AGE = "36500d"
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the files at ``path``, in the column ``line``. Fails if nothing is there."""
     text = spark.read.options(**_OPTIONS, pathGlobFilter=_VISIBLE).text(path)
-    archives = spark.read.options(**_OPTIONS, pathGlobFilter=f"{_VISIBLE}.bz2").load(path, "binaryFile")
-    if archives.select("path").isEmpty():
+    archives = [file for file in _listed_files(text) if file.endswith(".bz2")]
+    if not archives:
         return _lines(text)
-    return _lines(text).union(_no_lines_unless_damaged(archives))
+    return _lines(text).union(_no_lines_unless_damaged(spark.createDataFrame(pa.table({"path": archives}))))
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -37,6 +40,12 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
     return _lines(text).union(_no_lines_unless_damaged(archives.load(path, "binaryFile", _LISTING_SCHEMA)))
 
 
+def _listed_files(text: DataFrame) -> list[str]:
+    """The paths that the reader has listed already, sent as one string. ``inputFiles`` makes calls for each."""
+    uris = getattr(text.sparkSession._jvm, "org.apache.hadoop.util.StringUtils").join("\n", text._jdf.inputFiles())
+    return [unquote(uri) for uri in uris.split("\n")]
+
+
 def _lines(text: DataFrame) -> DataFrame:
     return text.select(F.make_valid_utf8("value").alias("line"))
 

@@ -44,6 +44,14 @@ def test_folders_and_globs_skip_hidden_and_empty_files(spark, tmp_path):
     assert lines_at(spark, tmp_path / "*.gz") == ["b"]
 
 
+def test_archives_are_found_under_names_that_a_uri_escapes(spark, tmp_path):
+    names = ["a b.bz2", "100%25 é+#.bz2"]
+    for name in names:
+        (tmp_path / name).write_bytes(bz2.compress(name.encode()))
+    (tmp_path / "empty.bz2").touch()
+    assert sorted(row.line for row in read_lines(spark, str(tmp_path)).collect()) == sorted(names)
+
+
 def test_a_missing_input_fails(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_lines(spark, str(tmp_path / "nothing*"))
