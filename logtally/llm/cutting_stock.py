@@ -16,6 +16,8 @@ _COLUMNS_PER_PRICING = 64
 _MAX_PRICINGS = 600
 # Pivots pile up rounding errors in the inverse of the basis.
 _PRICINGS_PER_INVERSION = 25
+# Bounds on the inverse's entries keep a basis far from singular. The first basis leaves later pivots room to grow.
+_MAX_FIRST_INVERSE, _MAX_INVERSE = 1e3, 1e7
 # Stop once the program is provably this close to its optimum, as a share or in sequences.
 _RELATIVE_GAP, _ABSOLUTE_GAP = 5e-4, 0.5
 # Rounding to whole sequences leaves up to this many sequences' worth of room, however well the lengths fit.
@@ -113,24 +115,30 @@ def solve_relaxation(lengths: np.ndarray, demand: np.ndarray, capacity: int) ->
         bound = max(bound, usage.sum() / max(best, 1))
         if usage.sum() - bound <= max(_RELATIVE_GAP * bound, _ABSOLUTE_GAP):
             break
-        for _ in offers:
+        while len(offers):
             gains = (offers * inverse.sum(axis=0)).sum(axis=1) - 1
             if gains.max() < (best - 1) / 4:
                 break
-            _pivot(basis, inverse, usage, offers[gains.argmax()])
+            _pivot(basis, inverse, usage, offers[gains.argmax()], _MAX_INVERSE)
+            offers = np.delete(offers, gains.argmax(), axis=0)
     return basis, usage
 
 
-def _pivot(basis: np.ndarray, inverse: np.ndarray, usage: np.ndarray, entering: np.ndarray) -> None:
-    """Use the ``entering`` pattern until another falls out of use, and update the three arrays in place."""
+def _pivot(basis: np.ndarray, inverse: np.ndarray, usage: np.ndarray, entering: np.ndarray, limit: float) -> None:
+    """Use the ``entering`` pattern until another falls out of use, and update the three arrays in place.
+
+    The pattern is passed over if an entry of the inverse would exceed ``limit``.
+    """
     used = np.flatnonzero(entering)
     direction = (inverse[:, used] * entering[used]).sum(axis=1)
     steps = np.where(direction > _LEAST_PIVOT, usage / np.maximum(direction, _LEAST_PIVOT), np.inf)
     leaving = steps.argmin()
     pivot_row = inverse[leaving] / direction[leaving]
-    inverse -= np.outer(direction, pivot_row)
-    np.maximum(usage - steps[leaving] * direction, 0, out=usage)
-    basis[leaving], inverse[leaving], usage[leaving] = entering, pivot_row, steps[leaving]
+    updated = inverse - np.outer(direction, pivot_row)
+    updated[leaving] = pivot_row
+    if np.abs(updated).max() <= limit:
+        np.maximum(usage - steps[leaving] * direction, 0, out=usage)
+        basis[leaving], inverse[:], usage[leaving] = entering, updated, steps[leaving]
 
 
 def price_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -157,15 +165,16 @@ def price_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np
 
 
 def _first_basis(lengths: np.ndarray, wanted: np.ndarray, capacity: int) -> np.ndarray:
-    """Use first-fit patterns until a length runs out. That gives one per length, and they are independent."""
-    left, patterns = wanted.copy(), []
-    is_open = np.ones(len(lengths), bool)
+    """Start with each length by itself, and pivot in first-fit patterns, each used until a length runs out."""
+    basis = np.diag(capacity // lengths)
+    inverse, usage = np.diag(1 / basis.diagonal()), wanted / basis.diagonal()
+    left, is_open = wanted.copy(), np.ones(len(lengths), bool)
     while is_open.any():
         counts = _longest_first(lengths, np.maximum(left, 1).astype(np.int64) * is_open, capacity)
         lasts = np.where(counts > 0, left / np.maximum(counts, 1), np.inf)
         is_open[lasts.argmin()], left = False, np.maximum(left - lasts.min() * counts, 0)
-        patterns.append(counts)
-    return np.array(patterns)
+        _pivot(basis, inverse, usage, counts, _MAX_FIRST_INVERSE)
+    return basis
 
 
 def _longest_first(lengths: np.ndarray, left: np.ndarray, room: int) -> np.ndarray:

@@ -123,3 +123,14 @@ def test_pricing_finds_the_best_pattern_and_plans_meet_the_demand(seed):
     patterns = cutting_stock.plan_patterns(lengths, demand, 200)
     assert demand.sum() == sum(histogram.values()) and all(counts @ lengths <= 200 for counts, _ in patterns)
     assert list(sum(counts * sequences for counts, sequences in patterns)) == list(demand)
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_many_lengths_with_few_pieces_each_keep_the_basis_far_from_singular(seed):
+    rng = random.Random(seed)
+    sizes = [min(int(rng.lognormvariate(5 + seed / 12, 1)) + 1, 4_096) for _ in range(1_000)]
+    lengths, demand = cutting_stock.merge_lengths(Counter(sizes), 256)
+    basis, usage = cutting_stock.solve_relaxation(lengths, demand, 4_096)
+    assert np.linalg.cond(basis) < 1e11
+    assert usage @ basis == pytest.approx(demand, abs=1e-3)
+    assert usage.sum() <= demand @ lengths / 4_096 + 1
