@@ -28,7 +28,9 @@ _STRUCTURED = regex.compile(
     )(?![0-9])""",
     regex.VERBOSE,
 )
-_NAME_WORD = regex.compile(r"(?<![\p{L}\p{N}])(?:(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]{0,39}|\p{Arabic}{2,20})(?!\w)")
+_NAME_WORD = regex.compile(
+    r"(?<![\p{L}\p{N}])(?:(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]{0,39}|[\p{Arabic}&&\p{L}]{2,20})(?!\w)", regex.VERSION1
+)
 _WITHIN_NAME, _AFTER_ABBREVIATION = (" ", "-"), (" ", ". ", ".")
 _MOST_SURNAMES = 2
 _CARD_WORD = regex.compile(r"(?i)\b(?:card|visa|mastercard|amex)\b")

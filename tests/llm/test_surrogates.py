@@ -111,3 +111,7 @@ def test_the_corpus_loses_its_personal_data_and_nothing_else(spark, medium_dir):
         assert text == doc["text"] or values or re.search(r"\d{16}", doc["text"])
         planted += len(values)
     assert planted > 20
+
+
+def test_digits_of_the_arabic_script_are_no_surname():
+    assert [mention.kind for mention in find_mentions("John ٣٣")] == ["given_name"]
