@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.arrays import bind, constant
-from logtally.llm.corpus import whole_text
+from logtally.llm.corpus import constant_table, whole_text
 from logtally.operators.ranking import top_per_group
 from logtally.sources.scratch import stage
 
@@ -38,11 +38,15 @@ _MOST_COPIED = 1_000
 
 @dataclass(frozen=True)
 class Reference:
-    """Prose in one language: the shares of ``CLASS_NAMES`` among characters, and of common words among words."""
+    """Prose in one language: the shares of ``CLASS_NAMES`` among characters, and of common words among words.
+
+    A reference that is not ``general`` would let texts without common words pass, so it serves only its own label.
+    """
 
     language: str | None
     characters: Sequence[float]
     words: Mapping[str, float]
+    general: bool = True
 
 
 @dataclass(frozen=True)
@@ -66,19 +70,26 @@ class Fitting:
 
     A language with fewer than ``min_documents``, or outside the ``max_languages`` largest, gets no reference of
     its own. That bounds the references, which every task holds.
+
+    Some words *cover* a label if they are ``min_coverage`` of all words in three quarters of its texts.
     """
 
     common_words: int = 16
     min_words: int = 50
     min_documents: int = 5
     max_languages: int = 128
+    min_coverage: float = 0.1
 
 
 def fit_references(docs: DataFrame, fitting: Fitting = Fitting()) -> list[Reference]:
-    """Learn a reference per ``lang``. Null is a language like any other, and an empty table gives no reference.
+    """Learn a reference per ``lang``. An empty table gives no reference.
 
     The corpus may be dirty. Character shares are medians over documents, a common word is a lower-case word
     that most documents of the language use, and the most copied texts count once.
+
+    A label that its own common words cover gives a general reference; null does so only if no other label does.
+    Any other label that the general references' words cover is a mix of their languages, and needs no reference.
+    The remaining labels get one for their own texts.
     """
     texts = _with_copy_flag(docs)
     common = _common_words(texts, fitting)
@@ -97,14 +108,16 @@ def judge_quality(
     - ``n_repeat_words``: words inside any three-word window that occurs twice or more.
     - ``base_failed``: there are too few words, or too many of them repeat.
     - ``reference_lang``, ``character_distance``, ``word_distance``: the nearest reference, the first one on a tie,
-      and the distances to it from 0 to 1. The text's own language label is not trusted. A distance is null,
+      and the distances to it from 0 to 1. The text's label is not trusted to rule out a general reference. It
+      only admits that label's own, and a text with neither is compared with all. A distance is null,
       and counts as 0, if the text is too short for it or there is no reference.
     - ``kept``: the base rules and the limit on distance are met.
 
     Every row is judged by itself, repeated ones too. A null or empty text has no words and fails.
     """
-    measures = _measures(_vocabulary(reference.words for reference in references))
-    verdict = F.inline(F.array(bind(measures, lambda measured: _verdict(measured, references, limits))))
+    vocabulary = _vocabulary(reference.words for reference in references)
+    fields = bind(_measures(vocabulary), lambda found: _verdict(found, vocabulary, _label(docs), references, limits))
+    verdict = F.inline(F.array(fields))
     # Behind a generator, a later filter on the verdict cannot make Spark compute it a second time.
     judged = docs.select(verdict).columns
     return docs.drop(*judged).select("*", verdict)
@@ -118,7 +131,8 @@ def judge_corpus(docs: DataFrame, fitting: Fitting = Fitting(), limits: QualityL
     texts = _with_copy_flag(docs)
     common = _common_words(texts, fitting)
     measured = stage(texts.withColumn("measured", _measures(_vocabulary(common.values()))).drop("text"))
-    verdict = _verdict(F.col("measured"), _references(measured, common, fitting), limits)
+    references = _references(measured, common, fitting)
+    verdict = _verdict(F.col("measured"), _vocabulary(common.values()), F.col("lang"), references, limits)
     return measured.select("doc_id", F.inline(F.array(verdict)))
 
 
@@ -126,8 +140,8 @@ def drop_low_quality(
     docs: DataFrame, references: Sequence[Reference], limits: QualityLimits = QualityLimits()
 ) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with their columns unchanged."""
-    judged = judge_quality(docs.select(F.struct("*").alias("row"), "text"), references, limits)
-    return judged.where("kept").select("row.*")
+    texts = docs.select(F.struct("*").alias("row"), "text", _label(docs).alias("lang"))
+    return judge_quality(texts, references, limits).where("kept").select("row.*")
 
 
 def jensen_shannon_distance(shares: Column, others: Column) -> Column:
@@ -140,6 +154,10 @@ def jensen_shannon_distance(shares: Column, others: Column) -> Column:
     return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 
+def _label(docs: DataFrame) -> Column:
+    return F.col("lang") if "lang" in docs.columns else F.lit(None)
+
+
 def _with_copy_flag(docs: DataFrame) -> DataFrame:
     """``is_copy`` marks all but the first of each of the most copied texts."""
     texts, digest = docs.select("doc_id", "lang", whole_text().alias("text")), F.xxhash64("text")
@@ -172,19 +190,34 @@ def _common_words(texts: DataFrame, fitting: Fitting) -> dict[str | None, set[st
 
 
 def _references(texts: DataFrame, common: Mapping[str | None, set[str]], fitting: Fitting) -> list[Reference]:
-    measured, vocabulary = F.col("measured"), _vocabulary(common.values())
-    has_reference = F.col("lang").isin([*common]) | (F.col("lang").isNull() & F.lit(None in common))
-    prose = texts.where(has_reference & ~F.col("is_copy") & (measured["words"] >= max(fitting.min_words, 1)))
-    # Rounding leaves an exact median at most 10,001 values to count.
+    measured, lang, places = F.col("measured"), F.col("lang"), _places(_vocabulary(common.values()))
+    own = ((language, [places[word] for word in sorted(words)]) for language, words in common.items())
+    labels = F.broadcast(constant_table(texts.sparkSession, own, "language string, places array<int>"))
+    prose = texts.where(~F.col("is_copy") & (measured["words"] >= max(fitting.min_words, 1)))
+
+    # Rounding leaves an exact median or quartile at most 10,001 values to count.
+    def covered_by(words: Column) -> Column:
+        return F.percentile(F.round(_sum(_word_shares(measured, words)), 4), 0.25) >= fitting.min_coverage
+
     medians = [F.median(F.round(measured["classes"][i] / measured["characters"], 4)) for i in range(len(CLASS_NAMES))]
-    means = [F.round(F.avg(measured["common"][i] / measured["words"]), 6) for i in range(len(vocabulary))]
-    profiles = prose.groupBy("lang").agg(F.array(*medians), F.array(*means)).collect()
+    counts = (F.get(measured["common"], F.get("places", i)) for i in range(fitting.common_words))
+    means = [F.round(F.avg(count / measured["words"]), 6) for count in counts]
+    by_label = prose.join(labels, lang.eqNullSafe(F.col("language"))).groupBy("lang")
+    profiles = by_label.agg(F.array(*medians), F.array(*means), covered_by(F.col("places"))).collect()
+
+    covered = {language for language, *_, is_covered in profiles if is_covered}
+    general, mixed = covered - {None} or covered, set()
+    if general and (others := common.keys() - general):
+        known = constant([places[word] for word in _vocabulary(common[language] for language in general)], "array<int>")
+        rest = prose.where(lang.isin([*others]) | (lang.isNull() & F.lit(None in others)))
+        mixed = {language for language, is_mix in rest.groupBy("lang").agg(covered_by(known)).collect() if is_mix}
 
     def reference(language: str | None, characters: list[float], shares: list[float]) -> Reference:
-        words = {word: share for word, share in zip(vocabulary, shares) if word in common[language]}
-        return Reference(language, [share / sum(characters) for share in characters], words)
+        words = dict(zip(sorted(common[language]), shares))
+        return Reference(language, [share / sum(characters) for share in characters], words, language in general)
 
-    return sorted((reference(*row) for row in profiles), key=lambda found: found.language or "")
+    references = (reference(*row[:3]) for row in profiles if row.lang not in mixed)
+    return sorted(references, key=lambda found: found.language or "")
 
 
 def _words(text: Column | str) -> Column:
@@ -244,6 +277,14 @@ def _vocabulary(word_lists: Iterable[Iterable[str]]) -> list[str]:
     return sorted(set().union(*word_lists))
 
 
+def _places(vocabulary: list[str]) -> dict[str, int]:
+    return {word: place for place, word in enumerate(vocabulary)}
+
+
+def _word_shares(measured: Column, places: Column) -> Column:
+    return F.transform(places, lambda place: measured["common"][place] / measured["words"])
+
+
 def _common_word_counts(words: Column, vocabulary: list[str]) -> Column:
     """How often each word of the sorted ``vocabulary`` occurs: the lengths of runs, with one of each added."""
 
@@ -277,37 +318,41 @@ def _measures(vocabulary: list[str]) -> Column:
     )
 
 
-def _nearest(measured: Column, references: Sequence[Reference]) -> Column:
-    places = {word: place for place, word in enumerate(_vocabulary(reference.words for reference in references))}
+def _nearest(measured: Column, vocabulary: list[str], label: Column, references: Sequence[Reference]) -> Column:
+    places = _places(vocabulary)
     table = [
         {
             "language": reference.language,
+            "general": reference.general,
             "characters": list(reference.characters),
             "places": [places[word] for word in reference.words],
             "words": [*reference.words.values(), 1 - sum(reference.words.values())],
         }
         for reference in references
     ]
-    fields = "language: string, characters: array<double>, places: array<int>, words: array<double>"
+    fields = "language: string, general: boolean, characters: array<double>, places: array<int>, words: array<double>"
 
     def compared(reference: Column, number: Column) -> Column:
         characters = F.transform(measured["classes"], lambda count: count / measured["characters"])
-        common = F.transform(reference["places"], lambda place: measured["common"][place] / measured["words"])
+        common = _word_shares(measured, reference["places"])
         words = bind(common, lambda shares: F.concat(shares, F.array(1 - _sum(shares))))
         distances = F.array(
             jensen_shannon_distance(characters, reference["characters"]),
             jensen_shannon_distance(words, reference["words"]),
         )
+        foreign = ~reference["general"] & ~reference["language"].eqNullSafe(label)
         return bind(
             distances,
-            lambda d: F.struct(F.hypot(d[0], d[1]), number, d.alias("distances"), reference.alias("reference")),
+            lambda d: F.struct(foreign, F.hypot(d[0], d[1]), number, d.alias("distances"), reference.alias("reference")),
         )
 
     comparisons = F.transform(constant(table, f"array<struct<{fields}>>"), compared)
     return F.when(measured["words"] > 0, F.array_min(comparisons))
 
 
-def _verdict(measured: Column, references: Sequence[Reference], limits: QualityLimits) -> Column:
+def _verdict(
+    measured: Column, vocabulary: list[str], label: Column, references: Sequence[Reference], limits: QualityLimits
+) -> Column:
     words, characters, classes = measured["words"], measured["characters"], measured["classes"]
     base_failed = (words < limits.min_words) | (100 * measured["repeat_words"] > limits.max_repeat_percent * words)
 
@@ -334,4 +379,4 @@ def _verdict(measured: Column, references: Sequence[Reference], limits: QualityL
             word_distance.alias("word_distance"),
         )
 
-    return bind(_nearest(measured, references), judged)
+    return bind(_nearest(measured, vocabulary, label, references), judged)

@@ -31,6 +31,23 @@ def base_of(row):
     return tuple(row[name] for name in BASE)
 
 
+def prose_in(language, seed):
+    return prose(f"{language}{seed}", common=[language + word for word in PLAIN.words])
+
+
+def without_common_words(seed):
+    return " ".join(word for word in prose(seed, 250).split() if word not in PLAIN.words)
+
+
+def three_languages_and_junk(spark):
+    """Made-up prose with ids below 100, and junk with ids from 100 that only the common words give away."""
+    docs = documents(spark, [without_common_words(seed) for seed in range(2)], [100, 101], lang="en")
+    for n, language in enumerate(["de", "en", "fr"]):
+        ids = range(20 * n, 20 * n + 20)
+        docs = docs.union(documents(spark, [prose_in(language, seed) for seed in ids], ids, lang=language))
+    return docs
+
+
 def test_measures_of_odd_texts(spark):
     rng = random.Random(0)
     texts = [None, "", " \n\t\n \n", "a b", "a a a a", "x\n\nx\n x\nx\r\n", "😀\u00a0é\x85 <#>", prose(0, 100_000)]
@@ -73,6 +90,22 @@ def test_junk_goes_even_if_its_copies_outnumber_the_prose(spark):
     assert by_id(quality.judge_corpus(docs)) == by_id(in_two_steps)
 
 
+@pytest.mark.parametrize("label, mix", [(None, "de en fr " * 3), ("und", "en " * 6 + "fr " * 3)])
+def test_a_label_of_mixed_languages_changes_no_other_verdict(spark, label, mix):
+    docs = three_languages_and_junk(spark)
+    texts = [prose_in(language, 200 + n) for n, language in enumerate(mix.split())] + [without_common_words(9)]
+    found = by_id(quality.judge_corpus(docs.union(documents(spark, texts, range(200, 210), lang=label))))
+    assert {n for n, row in found.items() if not row["kept"]} == {100, 101, 209}
+    assert {row["reference_lang"] for row in found.values()} <= {"de", "en", "fr"}
+    assert {n: row for n, row in found.items() if n < 200} == by_id(quality.judge_corpus(docs))
+
+
+def test_a_language_with_few_common_words_keeps_its_texts_and_admits_no_others(spark):
+    terse = documents(spark, [without_common_words(seed) for seed in range(200, 210)], range(200, 210), lang="terse")
+    docs = three_languages_and_junk(spark).union(terse)
+    assert set(by_id(drop_low_quality(docs, fit_references(docs)))) == {*range(60), *range(200, 210)}
+
+
 def test_ties_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = with_clashing(documents(spark, [prose(1)] * 3, [7, 7, None]), "kept n_words")
     found = records(judge_quality(docs, [PLAIN, Reference("twin", PLAIN.characters, PLAIN.words)]))
