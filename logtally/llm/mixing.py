@@ -6,16 +6,17 @@ Every slot takes the released block with the earliest deadline. That meets all d
 in every prefix of the mix each source is less than one block away from its share.
 
 Weights are whole quotas of a period, after which the schedule repeats. One period is scheduled, and every block
-finds its slot from that by arithmetic. So nothing sequential grows with the corpus.
+finds its slot from that by arithmetic. So nothing sequential grows with the corpus. The rounding to quotas only
+shapes the order: how much of a source is in the mix follows from its unrounded weight.
 """
 
 from collections.abc import Mapping
-from math import gcd
+from math import ceil, gcd
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.arrays import bind, integer_array
+from logtally.functions.arrays import bind, constant
 from logtally.llm.corpus import by_document, constant_table
 from logtally.operators.ordering import with_running_sum
 from logtally.sources.scratch import stage
@@ -23,18 +24,21 @@ from logtally.sources.scratch import stage
 # Whole percentages, and halves to tenths but for sevenths, are exact quotas of this many slots.
 PERIOD = 3_600
 
+# Unless a period is given, it is the least multiple of PERIOD that has this many slots per source.
+_SLOTS_PER_SOURCE = 100
+
+# A period is scheduled in stretches of this many slots, each of which needs only as many of the waiting blocks.
+_STRETCH = 128
+
 Weights = Mapping[str | None, float]
 
 
-def damped_targets(
-    docs: DataFrame, exponent: float = 0.5, size: Column | None = None, period: int = PERIOD
-) -> dict[str | None, float]:
+def damped_targets(docs: DataFrame, exponent: float = 0.5, size: Column | None = None) -> dict[str | None, float]:
     """How much to take of each ``source`` so that none drowns the others and none needs repeating.
 
     A source up to the mean size is taken whole. A larger one gives ``mean * (size / mean) ** exponent``.
     """
-    sizes = docs.groupBy("source").agg(F.sum(_size(size))).limit(period + 1).collect()
-    _require_a_slot_each(len(sizes), period)
+    sizes = docs.groupBy("source").agg(F.sum(_size(size))).collect()
     mean = sum(amount for _, amount in sizes) / max(len(sizes), 1)
     return {source: min(amount, mean * (amount / mean) ** exponent) for source, amount in sizes}
 
@@ -46,16 +50,18 @@ def schedule_sources(
     budget: float | None = None,
     size: Column | None = None,
     seed: int = 0,
-    period: int = PERIOD,
+    period: int | None = None,
 ) -> DataFrame:
     """Place every row in the mix. Returns ``doc_id``, ``source`` and
 
-    - ``weight``: the source's target share, rounded to whole slots of ``period`` and at least one.
+    - ``weight``: the source's target share, rounded to whole slots of ``period`` and at least one. By default
+      the period grows with the number of sources.
     - ``block``, ``offset``: where the document starts in its source, which is shuffled by ``seed``. A block holds
       ``block_size`` documents, or that much of ``size``, such as a count of tokens. A size counts as 1 at least.
     - ``release``, ``deadline``, ``slot``: the block's window and its place. Equal deadlines go by source name.
-    - ``in_mix``: whether the block is released within ``budget``, in the units of ``block_size``. A source that
-      runs out before leaves its slots empty. Without a budget the mix ends where the first source runs out.
+    - ``in_mix``: whether the document starts within its source's unrounded share of ``budget``, which has the units
+      of ``block_size``. A source that runs out before leaves its slots empty. Without a budget the mix ends where
+      the first source runs out.
 
     Null is a source like any other. Rows of a source without a positive weight have no place and are not in the
     mix. Repeated rows, and rows without an id, each get a place. Other columns are not read.
@@ -81,11 +87,12 @@ def schedule_sources(
     start = F.col("before") - F.col("first")
     block = _floor_div(start, F.lit(block_size))
     release = _release(block, F.col("quota"), cycle)
+    total = sum(weights[source] for source in quotas)
+    shares = [weights[source] / total for source in quotas]
     if budget is None:
-        (end,) = plan.agg(F.min(slot_of(_floor_div(F.col("supply") + block_size - 1, F.lit(block_size))))).first()
-        in_mix = slot_of(block) < F.lit(end)
-    else:
-        in_mix = release * block_size < budget
+        budget = min((supply / shares[lane] for lane, supply in plan.select("lane", "supply").collect()), default=0)
+    # Rounding takes off the floating-point error that would carry a whole target over to the next document.
+    in_mix = start < F.get(constant([round(share * budget, 6) for share in shares], "array<double>"), "lane")
     return rows.join(F.broadcast(plan.drop("source")), "lane", "left").select(
         "doc_id",
         "source",
@@ -112,9 +119,11 @@ def apply_schedule(docs: DataFrame, schedule: DataFrame) -> DataFrame:
     return placed.orderBy("place").select("row.*")
 
 
-def whole_quotas(weights: Weights, period: int = PERIOD) -> dict[str | None, int]:
+def whole_quotas(weights: Weights, period: int | None = None) -> dict[str | None, int]:
     """Round positive weights to slots of a period, by largest remainder and one at least, in lowest terms."""
     sources = sorted((s for s, weight in weights.items() if weight > 0), key=lambda s: (s is not None, s))
+    if period is None:
+        period = PERIOD * ceil(_SLOTS_PER_SOURCE * len(sources) / PERIOD)
     _require_a_slot_each(len(sources), period)
     total = sum(weights[source] for source in sources)
     exact = {source: weights[source] * period / total for source in sources}
@@ -128,25 +137,44 @@ def whole_quotas(weights: Weights, period: int = PERIOD) -> dict[str | None, int
 
 def _one_period(spark: SparkSession, quotas: Mapping[str | None, int]) -> DataFrame:
     """Run earliest-deadline-first over one period: each source's ``lane`` number, ``quota`` and ``slots``."""
-    cycle, quota = sum(quotas.values()), integer_array([*quotas.values()])
+    cycle, width = sum(quotas.values()), max(len(quotas), 1)
+    numbered = ((source, lane, count) for lane, (source, count) in enumerate(quotas.items()))
+    lanes = constant_table(spark, numbered, "source string, lane int, quota bigint")
+    block, quota = F.col("block"), F.col("quota")
+    # A block's claim is one number that sorts by deadline and then by lane.
+    claims = lanes.withColumn("block", F.explode(F.sequence(F.lit(0), quota - 1))).select(
+        _release(block, quota, cycle).alias("slot"),
+        (_deadline(block, quota, cycle) * width + F.col("lane")).alias("claim"),
+    )
+    every_slot = spark.range(cycle, numPartitions=1).select("id", F.lit(None))
+
+    def in_order_of(key: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(key, "released")))["released"].alias("released")
+
+    def state(waiting: Column, order: Column) -> Column:
+        return F.struct(waiting.alias("waiting"), order.alias("order"))
+
+    def after(queue: Column, count: int) -> Column:
+        return F.slice(queue, count + 1, F.size(queue))
 
-    def take_slot(state: Column, slot: Column) -> Column:
-        def next_block(served: Column, lane: Column) -> Column:
-            claim = F.struct(_deadline(served, quota[lane], cycle).alias("deadline"), lane.alias("lane"))
-            return F.when(_release(served, quota[lane], cycle) <= slot, claim)
+    def take_slot(before: Column, released: Column) -> Column:
+        waiting = F.sort_array(F.concat(before["waiting"], released))
+        return bind(waiting, lambda queue: state(after(queue, 1), F.concat(before["order"], F.slice(queue, 1, 1))))
 
-        def after(winner: Column) -> Column:
-            served = F.transform(state["served"], lambda count, lane: count + (lane == winner).cast("bigint"))
-            return F.struct(served.alias("served"), F.concat(state["order"], F.array(winner)).alias("order"))
+    def take_stretch(before: Column, released: Column) -> Column:
+        def joined(done: Column) -> Column:
+            waiting = F.sort_array(F.concat(done["waiting"], after(before["waiting"], _STRETCH)))
+            return state(waiting, F.concat(before["order"], F.array(done["order"])))
 
-        return bind(F.array_min(F.transform(state["served"], next_block))["lane"], after)
+        return F.aggregate(released, state(F.slice(before["waiting"], 1, _STRETCH), nothing), take_slot, joined)
 
-    idle = F.struct(integer_array([0] * len(quotas)).alias("served"), F.array().cast("array<int>").alias("order"))
-    order = F.aggregate(integer_array(range(cycle)), idle, take_slot)["order"]
-    turns = spark.range(1, numPartitions=1).select(F.posexplode_outer(order).alias("slot", "lane"))
-    lanes = ((source, lane, count) for lane, (source, count) in enumerate(quotas.items()))
-    slots = turns.groupBy("lane").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
-    return constant_table(spark, lanes, "source string, lane int, quota bigint").join(F.broadcast(slots), "lane")
+    nothing = constant([], "array<bigint>")
+    by_slot = claims.union(every_slot).groupBy("slot").agg(F.collect_list("claim").alias("released"))
+    stretches = by_slot.groupBy(_floor_div(F.col("slot"), F.lit(_STRETCH)).alias("stretch")).agg(in_order_of("slot"))
+    order = F.aggregate("released", state(nothing, constant([], "array<array<bigint>>")), take_stretch)["order"]
+    turns = stretches.agg(in_order_of("stretch")).select(F.posexplode_outer(F.flatten(order)).alias("slot", "claim"))
+    by_lane = turns.groupBy((F.col("claim") % width).cast("int").alias("lane"))
+    return lanes.join(F.broadcast(by_lane.agg(F.sort_array(F.collect_list("slot")).alias("slots"))), "lane")
 
 
 def _release(block: Column, quota: Column, cycle: int) -> Column:

@@ -57,6 +57,33 @@ def test_an_oversized_source_is_cut_and_the_others_stay_whole(spark):
     assert [row["doc_id"] for row in mixed] == [doc_id for *_, doc_id in places]
 
 
+@pytest.mark.parametrize("others", [1_000, 4_000])
+def test_every_source_gives_its_whole_target_however_many_there_are(spark, others):
+    source = F.when(F.col("id") < 40 * others, (F.col("id") % others).cast("string")).otherwise("hot")
+    docs = spark.range(60 * others).select(F.col("id").alias("doc_id"), source.alias("source"))
+    rows = records(mixing.balance_sources(docs))
+    taken = Counter(row["source"] for row in rows if row["in_mix"])
+    hot = taken.pop("hot")
+    assert sum(taken.values()) == 40 * others
+    assert hot == ceil((20 * others * 60 * others / (others + 1)) ** 0.5)
+    assert len({(row["slot"], row["offset"]) for row in rows}) == 60 * others
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
+
+
+@pytest.mark.parametrize("budget", [None, 1_000])
+def test_rounded_quotas_do_not_decide_what_is_in_the_mix(spark, budget):
+    docs = sources_of(spark, {"a": 900, "b": 340, "c": 900})
+    schedule = mixing.schedule_sources(docs, {"a": 0.59, "b": 0.34, "c": 0.07}, budget=budget, period=10)
+    assert rows_of(schedule.where("in_mix").groupBy("source").count()) == [("a", 590), ("b", 340), ("c", 70)]
+
+
+def test_a_long_queue_is_served_by_earliest_deadline(spark):
+    weights = {"heavy": 150, **{f"light{n}": 1 + n % 3 for n in range(150)}}
+    shares = {source: Fraction(weight, 450) for source, weight in weights.items()}
+    schedule = mixing.schedule_sources(sources_of(spark, weights), weights)
+    assert dict(rows_of(schedule.select("slot", "source"))) == dict(enumerate(earliest_deadline_first(shares, 450)))
+
+
 def test_sizes_repeated_rows_null_ids_and_sources_without_weight(spark):
     rows = [(1, "a", 10), (1, "a", 10), (None, "a", 10), (2, "b", None), (3, "other", 5), (4, "zero", 5)]
     docs = frame(spark, rows, "doc_id bigint, source string, tokens int")
