@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.arrays import bind, constant
 from logtally.llm.corpus import constant_table, whole_text
+from logtally.operators.joins import bloom_filtered
 from logtally.operators.ranking import top_per_group
 from logtally.sources.scratch import stage
 
@@ -32,9 +33,6 @@ CLASS_NAMES = ("space", *CHARACTER_CLASSES, "other")
 
 _PLAIN_WORD = r"^[\p{Ll}\p{Lo}\p{M}]+$"
 
-# A text outside the thousand most copied ones fills less than a thousandth of the rows.
-_MOST_COPIED = 1_000
-
 
 @dataclass(frozen=True)
 class Reference:
@@ -85,13 +83,14 @@ def fit_references(docs: DataFrame, fitting: Fitting = Fitting()) -> list[Refere
     """Learn a reference per ``lang``. An empty table gives no reference.
 
     The corpus may be dirty. Character shares are medians over documents, a common word is a lower-case word
-    that most documents of the language use, and the most copied texts count once.
+    that most documents of the language use, and every text counts once, under the label of its lowest id.
 
     A label that its own common words cover gives a general reference; null does so only if no other label does.
     Any other label that the general references' words cover is a mix of their languages, and needs no reference.
     The remaining labels get one for their own texts.
     """
-    texts = _with_copy_flag(docs)
+    texts = _with_digest(docs)
+    texts = _once_each(texts, _copied_digests(texts))
     common = _common_words(texts, fitting)
     histograms = bind(_words("text"), lambda words: F.struct(*_histograms(words, _vocabulary(common.values()))))
     return _references(texts.withColumn("measured", F.explode(F.array(histograms))), common, fitting)
@@ -128,10 +127,11 @@ def judge_corpus(docs: DataFrame, fitting: Fitting = Fitting(), limits: QualityL
 
     The texts are measured once, for both the references and the verdicts.
     """
-    texts = _with_copy_flag(docs)
-    common = _common_words(texts, fitting)
+    texts = _with_digest(docs)
+    copied = _copied_digests(texts)
+    common = _common_words(_once_each(texts, copied), fitting)
     measured = stage(texts.withColumn("measured", _measures(_vocabulary(common.values()))).drop("text"))
-    references = _references(measured, common, fitting)
+    references = _references(_once_each(measured, copied), common, fitting)
     verdict = _verdict(F.col("measured"), _vocabulary(common.values()), F.col("lang"), references, limits)
     return measured.select("doc_id", F.inline(F.array(verdict)))
 
@@ -158,13 +158,19 @@ def _label(docs: DataFrame) -> Column:
     return F.col("lang") if "lang" in docs.columns else F.lit(None)
 
 
-def _with_copy_flag(docs: DataFrame) -> DataFrame:
-    """``is_copy`` marks all but the first of each of the most copied texts."""
-    texts, digest = docs.select("doc_id", "lang", whole_text().alias("text")), F.xxhash64("text")
-    copies = texts.groupBy(digest.alias("digest")).agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"))
-    most = stage(copies.where(F.col("copies") > 1).orderBy(F.desc("copies"), "digest").limit(_MOST_COPIED))
-    is_copy = F.coalesce(F.col("doc_id") != F.col("first"), F.lit(False)).alias("is_copy")
-    return texts.join(F.broadcast(most), digest == F.col("digest"), "left").select(*texts.columns, is_copy)
+def _with_digest(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "lang", whole_text().alias("text"), F.xxhash64(whole_text()).alias("digest"))
+
+
+def _copied_digests(texts: DataFrame) -> DataFrame:
+    return stage(texts.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
+
+
+def _once_each(rows: DataFrame, copied: DataFrame) -> DataFrame:
+    """The first row of each ``digest``. Only the rows that may be among the ``copied`` ones are shuffled."""
+    order = [F.asc_nulls_last("doc_id"), F.asc_nulls_last("lang")]
+    firsts = top_per_group(bloom_filtered(rows, copied, "digest"), ["digest"], order, 1, "place").drop("place")
+    return bloom_filtered(rows, copied, "digest", "left_anti").unionByName(firsts)
 
 
 def _common_words(texts: DataFrame, fitting: Fitting) -> dict[str | None, set[str]]:
@@ -174,7 +180,7 @@ def _common_words(texts: DataFrame, fitting: Fitting) -> dict[str | None, set[st
         # Every document is given the empty word, which thereby counts the documents.
         return F.when(F.size(words) >= fitting.min_words, F.array_append(F.array_distinct(words), ""))
 
-    uses = texts.where("NOT is_copy").select("lang", F.explode(bind(_words("text"), used)).alias("word"))
+    uses = texts.select("lang", F.explode(bind(_words("text"), used)).alias("word"))
     users = stage(uses.groupBy("lang", "word").count().where(2 * F.col("count") > fitting.min_documents))
     sizes = users.where((F.col("word") == "") & (F.col("count") >= fitting.min_documents)).drop("word")
     languages = sizes.orderBy(F.desc("count"), "lang").limit(fitting.max_languages).toDF("language", "documents")
@@ -193,7 +199,7 @@ def _references(texts: DataFrame, common: Mapping[str | None, set[str]], fitting
     measured, lang, places = F.col("measured"), F.col("lang"), _places(_vocabulary(common.values()))
     own = ((language, [places[word] for word in sorted(words)]) for language, words in common.items())
     labels = F.broadcast(constant_table(texts.sparkSession, own, "language string, places array<int>"))
-    prose = texts.where(~F.col("is_copy") & (measured["words"] >= max(fitting.min_words, 1)))
+    prose = texts.where(measured["words"] >= max(fitting.min_words, 1))
 
     # Rounding leaves an exact median or quartile at most 10,001 values to count.
     def covered_by(words: Column) -> Column:

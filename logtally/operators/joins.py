@@ -54,11 +54,11 @@ def join_evenly(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return _null_safe_join(rows, lookup.hint("broadcast" if fits_broadcast(lookup) else "merge"), keys, how)
 
 
-def bloom_filtered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def bloom_filtered(rows: DataFrame, wanted: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
     """All ``rows`` whose ``key`` the staged table ``wanted`` has, and a few more, without a shuffle.
 
     Before a selective join, this keeps most rows where they are. The filter has a bounded size, so with very
-    many keys it only lets more rows through.
+    many keys it only lets more rows through. ``how="left_anti"`` gives all the other rows.
     """
     words = min(staged_size(wanted).rows // 4 + 1, _MAX_FILTER_WORDS)
     key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
@@ -68,7 +68,7 @@ def bloom_filtered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
     bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(bloom), may_match, "left_semi")
+    return rows.join(F.broadcast(bloom), may_match, how)
 
 
 def hot_keys(counts: DataFrame) -> DataFrame:

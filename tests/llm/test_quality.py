@@ -90,6 +90,15 @@ def test_junk_goes_even_if_its_copies_outnumber_the_prose(spark):
     assert by_id(quality.judge_corpus(docs)) == by_id(in_two_steps)
 
 
+def test_every_text_counts_once_however_many_are_copied(spark):
+    clean, junk = [prose(seed) for seed in range(6)], prose(100).upper()
+    notes = [f"note {n}" for n in range(1_001)] * 10
+    ids = [*range(6), 6, 6, None, *range(7, 13 + len(notes))]
+    docs = documents(spark, clean + [junk] * 9 + notes, ids)
+    assert set(by_id(quality.judge_corpus(docs).where("kept"))) == set(range(6))
+    assert fit_references(docs) == fit_references(documents(spark, [*clean, junk]))
+
+
 @pytest.mark.parametrize("label, mix", [(None, "de en fr " * 3), ("und", "en " * 6 + "fr " * 3)])
 def test_a_label_of_mixed_languages_changes_no_other_verdict(spark, label, mix):
     docs = three_languages_and_junk(spark)
