@@ -26,17 +26,17 @@ _NO_PREDICTION = (UNDETERMINED, 0.0, None)
 
 
 def train_language_model(
-    labelled: DataFrame, examples_per_language: int = 1_000, max_examples: int = 10_000, max_languages: int = 200
+    labelled: DataFrame, examples_per_language: int = 1_000, max_examples: int = 10_000
 ) -> LanguageModel:
     """Fit a model to ``text`` and ``lang``. Rows without a label or a letter are ignored, and copies count once.
 
-    The sample is the texts of lowest hash: ``examples_per_language`` of each of the ``max_languages`` most frequent
-    labels, or fewer to stay within ``max_examples``. Only their profiles of 8 KB each leave the executors.
+    The sample is the texts of lowest hash: ``examples_per_language`` of every label, or fewer to stay within
+    ``max_examples``, but one at least. Only their profiles of 8 KB each leave the executors.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     labelled = labelled.select("lang", F.xxhash64("text").alias("digest"), F.make_valid_utf8("text").alias("text"))
     digests = stage(labelled.select("lang", "digest").distinct())
-    languages = stage(digests.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages))
+    languages = stage(digests.groupBy("lang").count())
     each = max(min(examples_per_language, max_examples // max(languages.count(), 1)), 1)
     # Hashes are uniform, so a text's rank is known nearly enough to sort only a few texts of even the largest language.
     likely_rank = (F.col("digest") / 2.0**64 + 0.5) * F.col("count")

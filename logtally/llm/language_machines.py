@@ -115,9 +115,13 @@ def group_into_families(examples: Mapping[str, np.ndarray]) -> list[list[str]]:
     languages = sorted(examples)
     centres = [examples[language].mean(axis=0, dtype=np.float64) for language in languages]
     centres = np.array([centre / np.linalg.norm(centre) for centre in centres]).reshape(-1, FEATURES)
-    likeness, families = centres @ centres.T, [[number] for number in range(len(languages))]
+    sums, families = centres @ centres.T, [[number] for number in range(len(languages))]
     while len(families) > ceil(sqrt(len(languages))):
-        one, other = max(combinations(families, 2), key=lambda pair: likeness[np.ix_(*pair)].mean())
-        families.remove(other)
-        one.extend(other)
+        sizes = [len(family) for family in families]
+        likeness = np.where(np.tri(len(families), dtype=bool), -np.inf, sums / np.outer(sizes, sizes))
+        one, other = np.unravel_index(likeness.argmax(), likeness.shape)
+        sums[one] += sums[other]
+        sums[:, one] += sums[:, other]
+        sums = np.delete(np.delete(sums, other, axis=0), other, axis=1)
+        families[one].extend(families.pop(other))
     return [[languages[number] for number in sorted(family)] for family in families]

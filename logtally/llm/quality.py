@@ -66,8 +66,8 @@ class QualityLimits:
 class Fitting:
     """How references are learned: from all texts of ``min_words`` or more, with up to ``common_words`` each.
 
-    A language with fewer than ``min_documents``, or outside the ``max_languages`` largest, gets no reference of
-    its own. That bounds the references, which every task holds.
+    A language with fewer than ``min_documents`` gets no reference of its own. Every task holds all references, so
+    the work per text grows with the number of languages.
 
     Some words *cover* a label if they are ``min_coverage`` of all words in three quarters of its texts.
     """
@@ -75,7 +75,6 @@ class Fitting:
     common_words: int = 16
     min_words: int = 50
     min_documents: int = 5
-    max_languages: int = 128
     min_coverage: float = 0.1
 
 
@@ -174,7 +173,7 @@ def _once_each(rows: DataFrame, copied: DataFrame) -> DataFrame:
 
 
 def _common_words(texts: DataFrame, fitting: Fitting) -> dict[str | None, set[str]]:
-    """For each of the largest languages, the plain words that the most of its documents use, if over half do."""
+    """For each language, the plain words that the most of its documents use, if over half do."""
 
     def used(words: Column) -> Column:
         # Every document is given the empty word, which thereby counts the documents.
@@ -183,7 +182,7 @@ def _common_words(texts: DataFrame, fitting: Fitting) -> dict[str | None, set[st
     uses = texts.select("lang", F.explode(bind(_words("text"), used)).alias("word"))
     users = stage(uses.groupBy("lang", "word").count().where(2 * F.col("count") > fitting.min_documents))
     sizes = users.where((F.col("word") == "") & (F.col("count") >= fitting.min_documents)).drop("word")
-    languages = sizes.orderBy(F.desc("count"), "lang").limit(fitting.max_languages).toDF("language", "documents")
+    languages = sizes.toDF("language", "documents")
     usual = (
         users.where((F.col("word") == "") | F.col("word").rlike(_PLAIN_WORD))
         .join(F.broadcast(languages), F.col("lang").eqNullSafe(F.col("language")))

@@ -53,6 +53,15 @@ def test_odd_rows_and_the_far_end_of_a_long_text(spark, model):
     assert [row["score"] for row in found[:3]] == [0, 0, 0]
 
 
+def test_every_label_is_learned_however_many_there_are(spark):
+    labels = [f"lang{n:03}" for n in range(210)]
+    texts = [f"{chr(0x4E00 + n // 14) * 9} {chr(0x5000 + n) * 4}" for n in range(210)]
+    model = train_language_model(frame(spark, list(zip(texts, labels)), "text string, lang string"))
+    assert sum(map(len, model.families)) == 210
+    found = identify_languages(documents(spark, texts), model)
+    assert rows_of(found.select("doc_id", "lang_pred")) == list(enumerate(labels))
+
+
 def test_training_on_nothing_on_one_language_and_on_a_tie(spark):
     def predicted(rows):
         model = train_language_model(frame(spark, rows, "text string, lang string"))

@@ -115,6 +115,12 @@ def test_a_language_with_few_common_words_keeps_its_texts_and_admits_no_others(s
     assert set(by_id(drop_low_quality(docs, fit_references(docs)))) == {*range(60), *range(200, 210)}
 
 
+def test_every_language_gets_a_reference_however_many_there_are(spark):
+    docs = documents(spark, [prose(seed, 100) for seed in range(5 * 130)])
+    references = fit_references(docs.withColumn("lang", (F.col("doc_id") % 130).cast("string")))
+    assert sorted(int(reference.language) for reference in references) == list(range(130))
+
+
 def test_ties_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = with_clashing(documents(spark, [prose(1)] * 3, [7, 7, None]), "kept n_words")
     found = records(judge_quality(docs, [PLAIN, Reference("twin", PLAIN.characters, PLAIN.words)]))
