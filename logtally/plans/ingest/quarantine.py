@@ -4,9 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.log_fields import COMBINED_FIELDS, COMMON_FIELDS
+from logtally.session import unless_set
 from logtally.sources.filesystem import FileSystem
 from logtally.sources.reports import new_output
 
+# Spark sorts all rows of a task by folder, unless the task may keep more files open than there are folders: two.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 def fault() -> Column:
     """The first check that a parsed line fails, or null. Extra fields at the end are no fault."""
@@ -33,7 +37,8 @@ def split_log(log: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
         {"line": F.when(~is_clean, F.col("line")), "state": F.when(is_clean, "clean").otherwise("quarantine")}
     )
     with new_output(spark, folder) as draft:
-        rows.write.partitionBy("state").parquet(draft)
+        with unless_set(spark, _UNSORTED_WRITE):
+            rows.write.partitionBy("state").parquet(draft)
         parts = [f"{draft}/{name}" for name in FileSystem(spark, draft).names(draft)]
         read, written = log.count(), spark.read.schema(rows.schema).parquet(*parts).count()
         if read != written:

@@ -1,7 +1,11 @@
 """Quarantine and repair. The damage to these lines is made up for the test."""
 
+import json
 import random
+import subprocess
+import sys
 from datetime import date
+from pathlib import Path
 
 from logtally.catalog import QUERIES
 from logtally.plans.ingest.quarantine import split_log
@@ -12,6 +16,20 @@ from tests.invented import SITE, line, log_of
 
 FIELDS = "client_ip user_name request_time method path protocol status bytes referrer agent".split()
 
+# Only a session that starts with an event log can keep one, so this runs in a process of its own.
+SPLIT_WITH_EVENT_LOG = """
+import sys
+from logtally.plans.ingest.quarantine import split_log
+from logtally.session import build_session
+from logtally.sources.access_log import read_log
+
+data_dir, folder = sys.argv[1:]
+events = {"enabled": "true", "dir": folder, "compress": "false", "rolling.enabled": "false"}
+settings = {f"spark.eventLog.{key}": value for key, value in events.items()}
+with build_session(settings={"spark.master": "local[1]", **settings}) as spark:
+    split_log(read_log(spark, data_dir), f"{folder}/out")
+"""
+
 
 def repaired(spark, lines, *columns):
     return [row[2:] for row in rows_of(repair_lines(log_of(spark, lines)).select("line_id", "piece", *columns))]
@@ -25,6 +43,15 @@ def test_clean_and_bad_rows_make_up_the_input(spark, awkward_dir, tmp_path):
     assert {path.name for path in (tmp_path / "out").glob("state=*")} == {"state=clean", "state=quarantine"}
 
 
+def test_clean_and_bad_rows_are_written_without_being_held_in_memory(awkward_dir, tmp_path):
+    command = [sys.executable, "-c", SPLIT_WITH_EVENT_LOG, awkward_dir, tmp_path]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
+    (event_log,) = tmp_path.glob("local-*")
+    events = map(json.loads, event_log.read_bytes().splitlines())
+    tasks = [event["Task Metrics"] for event in events if event["Event"] == "SparkListenerTaskEnd"]
+    assert {task["Peak Execution Memory"] for task in tasks if task["Output Metrics"]["Records Written"]} == {0}
+
+
 def test_intact_and_hopeless_lines_give_nothing(spark):
     refused = line().replace("GET / HTTP/1.1", "-")
     lines = [line(), line("2001:db8::1"), line("a-1.example") + ' "-" 42', refused, "", "  ", "[warn] pool is full"]
