@@ -27,6 +27,9 @@ class _Search:
 
     A position tries a few lengths, a ``step`` apart. If all are frequent the step grows by that factor, and
     otherwise it shrinks, until it is 0. ``verdicts`` are the frequent fingerprints of the passes so far.
+
+    No frequent string is longer than the ``room`` at its position, since it holds neither a line break nor a rare
+    string. Only the first miss of a position proves a string rare: until then, all occurrences take the same steps.
     """
 
     def __init__(self, batch: pa.RecordBatch, verdicts: Sequence[np.ndarray]):
@@ -38,6 +41,7 @@ class _Search:
         self.room = np.repeat(breaks, np.diff(breaks, prepend=-1)) - places
         self._sums = [_prefix_sums(points + np.uint64(1), *pair) for pair in (*_PRIMES_AND_BASES, (1 << 64, _ODD_BASE))]
         self.known, self.step = np.zeros(len(points), np.int64), np.minimum(self.room, 1)
+        growing = self.step > 0
         for frequent in verdicts:
             starts, steps = np.flatnonzero(self.step), self.step // LENGTHS_PER_PASS
             for _ in range(LENGTHS_PER_PASS):
@@ -46,8 +50,16 @@ class _Search:
                 starts = starts[_places_in(frequent, tried) >= 0]
                 self.known[starts] += self.step[starts]
             steps[starts] = self.step[starts] * LENGTHS_PER_PASS
+            first_miss = growing & (steps < self.step)
+            growing &= ~first_miss
+            room = np.where(first_miss, np.minimum(self.room, self.known + self.step - 1), self.room)
+            self.room = np.minimum.accumulate((places + room)[::-1])[::-1] - places
             self.step = steps * (self.known < self.room)
 
+    def unfinished(self) -> np.ndarray:
+        """The rows of the texts in which some position is still searching."""
+        return np.flatnonzero(np.bincount(self.owner[self.step > 0]))
+
     def fingerprints(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """Two signed 64-bit numbers per string, as two rows."""
         ends, parts = starts + lengths, []
@@ -57,7 +69,7 @@ class _Search:
 
 
 def count_next_lengths(batches: Iterable[pa.RecordBatch], verdicts: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """The weight of the texts that try each fingerprint next and, without a fingerprint, the texts still searching."""
+    """The weight of the texts that try each fingerprint next and, without one, the bytes of the unfinished texts."""
     for batch in _slices(batches):
         search = _Search(batch, verdicts)
         starts = np.flatnonzero(search.step)
@@ -69,9 +81,16 @@ def count_next_lengths(batches: Iterable[pa.RecordBatch], verdicts: Sequence[np.
         once = once.group_by(once.column_names, use_threads=False).aggregate([])
         weighed = once.append_column("weight", batch["weight"].take(once["owner"]))
         counts = weighed.group_by(["high", "low"], use_threads=False).aggregate([("weight", "sum")])
-        searching = pa.table(batch.take(np.unique(search.owner[starts])))
-        both = pa.concat_tables([counts.rename_columns({"weight_sum": "weight"}), searching], promote_options="default")
-        yield from both.select(["high", "low", "weight", "text"]).to_batches()
+        sizes = pc.binary_length(batch["text"]).take(search.unfinished())
+        left = pa.table({"bytes_left": [pc.sum(sizes, min_count=0).as_py()]})
+        both = pa.concat_tables([counts.rename_columns({"weight_sum": "weight"}), left], promote_options="default")
+        yield from both.select(["high", "low", "weight", "bytes_left"]).to_batches()
+
+
+def unfinished_texts(batches: Iterable[pa.RecordBatch], verdicts: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The texts that further passes have to read."""
+    for batch in _slices(batches):
+        yield batch.take(_Search(batch, verdicts).unfinished())
 
 
 def longest_strings(batches: Iterable[pa.RecordBatch], verdicts: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:

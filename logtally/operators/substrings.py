@@ -3,7 +3,8 @@
 Every position searches for the longest frequent string that starts there, first in growing steps and then in
 shrinking ones. Each pass counts the fingerprints of the strings that are being tried. So a position costs a few
 fixed-size rows per pass at any length, passes are logarithmic in the longest result, and text is cut out only for
-the result. Positions are never shuffled; only partial counts are.
+the result. Positions are never shuffled or stored; only each task's sums are shuffled. A string that holds one known
+to be rare is not tried, which spares counting the many long strings that occur only once.
 
 All occurrences of a string that has no frequent extension take the same steps, so its count is exact. Other strings
 may be undercounted and end a search early, but they begin a longer result and are dropped for that.
@@ -17,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.operators.substring_tasks import count_next_lengths, longest_strings, spell_out
-from logtally.sources.scratch import stage, staged_size
+from logtally.operators.substring_tasks import count_next_lengths, longest_strings, spell_out, unfinished_texts
+from logtally.sources.scratch import stage
 
 _FINGERPRINT = ["high", "low"]
+_FINGERPRINT_SCHEMA = "high bigint, low bigint"
 
 
 def maximal_frequent_substrings(texts: DataFrame, min_weight: int) -> DataFrame:
@@ -31,21 +33,28 @@ def maximal_frequent_substrings(texts: DataFrame, min_weight: int) -> DataFrame:
     times the mean length of a text, however many texts there are.
     """
     texts = searching = texts.where(F.col("text") != "").select(F.make_valid_utf8("text").alias("text"), "weight")
-    verdicts, counted = [], []
+    verdicts, counted, bytes_searched = [], [], None
     while True:
-        tried = stage(_in_tasks(searching, count_next_lengths, "weight bigint, text string", verdicts))
-        weights = tried.dropna(subset="high").groupBy(_FINGERPRINT).agg(F.sum("weight").alias("weight"))
-        frequent = weights.where(F.col("weight") >= min_weight).toArrow()
-        counted.append(texts.sparkSession.createDataFrame(frequent, weights.schema))
-        if not staged_size(tried).rows:
+        schema = f"{_FINGERPRINT_SCHEMA}, weight bigint, bytes_left bigint"
+        tried = _in_tasks(searching, count_next_lengths, schema, verdicts)
+        sums = tried.groupBy(_FINGERPRINT).agg(*(F.sum(name).alias(name) for name in ("weight", "bytes_left")))
+        kept = stage(sums.where((F.col("weight") >= min_weight) | (F.col("bytes_left") > 0)))
+        counted.append(kept.dropna(subset="high").drop("bytes_left"))
+        found = kept.toArrow()
+        bytes_left = sum(found["bytes_left"].drop_null().to_pylist())
+        if not bytes_left:
             break
-        verdicts.append(_in_order(frequent))
-        searching = tried.dropna(subset="text").select("text", "weight")
+        verdicts.append(_in_order(found.drop_columns("bytes_left").drop_null()))
+        bytes_searched = bytes_searched or bytes_left
+        # Each copy is at most half of the one before, so together they are smaller than the input.
+        if 2 * bytes_left <= bytes_searched:
+            searching = stage(_in_tasks(searching, unfinished_texts, "text string, weight bigint", verdicts))
+            bytes_searched = bytes_left
 
-    ends = _in_tasks(texts, longest_strings, "length bigint, covered_any boolean", verdicts)
+    ends = _in_tasks(texts, longest_strings, f"{_FINGERPRINT_SCHEMA}, length bigint, covered_any boolean", verdicts)
     uncovered = ends.groupBy(*_FINGERPRINT, "length").agg(F.max("covered_any").alias("covered")).where("NOT covered")
     wanted = _in_order(uncovered.drop("covered").toArrow())
-    spelt = _in_tasks(texts, spell_out, "substring string, extends boolean", verdicts, wanted)
+    spelt = _in_tasks(texts, spell_out, f"{_FINGERPRINT_SCHEMA}, substring string, extends boolean", verdicts, wanted)
     return (
         reduce(DataFrame.union, counted)
         .unionByName(spelt, allowMissingColumns=True)
@@ -56,9 +65,9 @@ def maximal_frequent_substrings(texts: DataFrame, min_weight: int) -> DataFrame:
     )
 
 
-def _in_tasks(texts: DataFrame, task: Callable, columns: str, *arguments: object) -> DataFrame:
+def _in_tasks(texts: DataFrame, task: Callable, schema: str, *arguments: object) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(arguments)
-    return texts.mapInArrow(lambda batches: task(batches, *shared.value), f"high bigint, low bigint, {columns}")
+    return texts.mapInArrow(lambda batches: task(batches, *shared.value), schema)
 
 
 def _in_order(table: pa.Table) -> np.ndarray:

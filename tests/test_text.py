@@ -4,10 +4,12 @@ import random
 from collections import Counter
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 
 from logtally.catalog import QUERIES
 from logtally.operators import substrings
+from logtally.operators.substring_tasks import count_next_lengths
 from logtally.plans.text import counts
 from logtally.plans.text.similarity import corpus_similarity
 from logtally.sources.scratch import stage, staged_size
@@ -87,6 +89,40 @@ def test_a_long_ruler_costs_rows_of_linear_size(spark, monkeypatch):
     assert len(staged) <= 17 and max(staged_size(table).bytes for table in staged) < 40 * 50_000
 
 
+def lines_of_common_words(count):
+    """Made-up prose in which the words are frequent and their sequences are rare."""
+    rng = random.Random(count)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(50)]
+    return [" ".join(rng.choices(words, k=12)) for _ in range(count)]
+
+
+def test_the_search_stores_neither_rare_strings_nor_a_copy_of_the_texts_per_pass(spark, monkeypatch):
+    texts, staged = lines_of_common_words(400) + [f"{n % 10}{'=' * 90}{n}" for n in range(40)], []
+    monkeypatch.setattr(substrings, "stage", lambda rows: staged.append(stage(rows)) or staged[-1])
+    assert_same_rows(counts.frequent_substrings(lines_of(spark, texts), min_lines=40), maximal_substrings(texts, 40))
+    assert sum(staged_size(table).rows for table in staged) < sum(map(len, texts)) / 20
+    assert [staged_size(table).rows for table in staged if "text" in table.columns] == [40]
+
+
+@pytest.mark.parametrize(
+    "texts, min_lines, rows_per_character",
+    [(lines_of_common_words(1_000), 100, 0.1), (["=" * 50_000], 1, 1)],
+    ids=["prose", "ruler"],
+)
+def test_tasks_hand_over_few_counts(spark, monkeypatch, texts, min_lines, rows_per_character):
+    in_tasks, handed_over = substrings._in_tasks, []
+    batch = pa.record_batch({"text": texts, "weight": [1] * len(texts)})
+
+    def recording(rows, task, schema, *arguments):
+        if task is count_next_lengths:
+            handed_over.append(sum(map(len, task([batch], *arguments))))
+        return in_tasks(rows, task, schema, *arguments)
+
+    monkeypatch.setattr(substrings, "_in_tasks", recording)
+    counts.frequent_substrings(lines_of(spark, texts), min_lines=min_lines)
+    assert max(handed_over) < rows_per_character * sum(map(len, texts))
+
+
 def test_collections_with_nothing_in_common_are_paired_too(spark):
     rows = [("a", "abcd"), ("b", "abc"), ("b", "abc"), ("c", "xyz"), ("short", "ab"), (None, "abc")]
     found = corpus_similarity(frame(spark, rows, "corpus string, line string")).collect()
